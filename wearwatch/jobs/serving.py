@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from wearwatch.functions import risk
 from wearwatch.functions.records import record
 from wearwatch.models.releases import VERSION, current_release, score_parsed
-from wearwatch.runtime import checkpointed, side_by_side
-from wearwatch.schema import ADVICE, PROBABILITY, REASON, RISK_LEVEL, SERVED_CLASS
+from wearwatch.models.trained import TrainedModel
+from wearwatch.runtime import checkpointed, together
+from wearwatch.schema import ADVICE, PREDICTED, PROBABILITY, REASON, RISK_LEVEL, SERVED_CLASS
 from wearwatch.sources import calls
 from wearwatch.sources.calls import REQUEST_ID
-from wearwatch.sources.tables import write_routed, write_table
+from wearwatch.sources.tables import Routed, write_routed, write_table
 
 _ANSWER = (SERVED_CLASS, PROBABILITY, RISK_LEVEL, ADVICE)
 _LEVEL_COUNTS = dict(zip(risk.LEVELS, ("n_baixo", "n_medio", "n_alto")))
@@ -30,9 +31,9 @@ def validate_calls(requests: DataFrame, output_dir: str) -> DataFrame:
     )
 
 
-def _answered_items(judged: DataFrame, release: Row) -> DataFrame:
+def _with_answer(scored: DataFrame) -> DataFrame:
     probability = F.col(PROBABILITY)
-    return score_parsed(calls.items_of_valid_calls(judged), release).withColumns(
+    return scored.withColumns(
         {
             SERVED_CLASS: risk.predicted_class(probability),
             RISK_LEVEL: risk.risk_level(probability),
@@ -42,6 +43,10 @@ def _answered_items(judged: DataFrame, release: Row) -> DataFrame:
     )
 
 
+def _answered_items(judged: DataFrame, release: Row) -> DataFrame:
+    return _with_answer(score_parsed(calls.items_of_valid_calls(judged), release))
+
+
 def _with_status(rows: DataFrame, status: str, *columns: Column | str) -> DataFrame:
     return rows.select(REQUEST_ID, F.lit(status).alias("status"), *columns)
 
@@ -49,11 +54,10 @@ def _with_status(rows: DataFrame, status: str, *columns: Column | str) -> DataFr
 def _write_outputs(responses: DataFrame, rejected: DataFrame, output_dir: str, prefix: str) -> None:
     """Write one JSON line per response, and the rejected calls with body and reason."""
     quarantine = rejected.select(REQUEST_ID, "received_at", "endpoint", "body", REASON)
-    writes = [
+    together(
         lambda: responses.write.mode("overwrite").text(f"{output_dir}/{prefix}_responses"),
         lambda: write_table(quarantine, output_dir, f"{prefix}_quarantine"),
-    ]
-    side_by_side(lambda write: write(), writes)
+    )
 
 
 def serve_single_calls(requests: DataFrame, releases: DataFrame, output_dir: str) -> DataFrame:
@@ -110,3 +114,13 @@ def serve_batch_calls(requests: DataFrame, releases: DataFrame, output_dir: str)
         .unionByName(empty, allowMissingColumns=True)
         .unionByName(_with_status(rejected, "rejected"), allowMissingColumns=True)
     )
+
+
+def serve_with_model(requests: DataFrame, model: TrainedModel, output_dir: str) -> Routed:
+    """Answer every item of the valid calls with a trained model, into the table ``answers``.
+
+    The model brings its own fitted preparation, so a call gets the score that the same reading gets in a
+    batch. Calls that are not valid, and machine types that the model never saw, are quarantined.
+    """
+    items = calls.screen_items(_judged(requests), whole_calls=True)
+    return write_routed(_with_answer(model.score(items).drop(PREDICTED)), output_dir, "answers")

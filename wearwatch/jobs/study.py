@@ -10,7 +10,7 @@ from wearwatch.models.training_set import TrainingSet
 from wearwatch.operators import evaluation, history, profiling, reports
 from wearwatch.operators.imputation import clean_labelled
 from wearwatch.operators.splits import random_split
-from wearwatch.schema import FAILURE, LABELLED_LAYOUT, LABELS, MODES, READINGS_LAYOUT, REASON, TYPE
+from wearwatch.schema import FAILURE, LABELLED_LAYOUT, LABELS, MODES, READINGS_LAYOUT, TYPE
 from wearwatch.sources.csv_files import Source, read_source
 from wearwatch.sources.tables import write_table, write_tables
 
@@ -92,6 +92,6 @@ def run_study(
     mode_model = _study_modes(data.resplit(random_split), recipe, output_dir)
     mode_model.save(f"{output_dir}/mode_model")
 
-    predictions = write_predictions(mode_model.score(winner.model.score(readings).drop(REASON)), output_dir)
+    predictions = write_predictions(mode_model.score(winner.model.score(readings)), output_dir)
     _write_findings(predictions, output_dir)
     return predictions

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.models import trees
 from wearwatch.operators.splits import SEED
+from wearwatch.runtime import side_by_side
 from wearwatch.schema import FAILURE, FEATURES, PROBABILITY
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,8 @@ class Settings(ABC):
     description: ClassVar[str]
     model_class: ClassVar[type]
     has_importances: ClassVar[bool] = True
+    # How many MLlib fits run at once to make one model.
+    parts: ClassVar[int] = 1
 
     @abstractmethod
     def _fit(self, sample: Sample) -> mllib.ProbabilisticClassificationModel:
@@ -92,20 +95,27 @@ class Forest(Settings):
 
     description = "random forest"
     model_class = mllib.RandomForestClassificationModel
+    parts = 8
 
     def _fit(self, sample: Sample) -> mllib.RandomForestClassificationModel:
-        grown = mllib.RandomForestClassifier(
-            labelCol=sample.label,
-            numTrees=self.trees,
-            maxDepth=trees.DEEPEST,
-            minInstancesPerNode=self.min_leaf,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            bootstrap=True,
-            maxBins=TREE_BINS,
-            cacheNodeIds=True,
-            seed=SEED,
-        ).fit(sample.rows)
+        """Grow the forest in groves, side by side, which is several times faster for deep trees."""
+
+        def grow(grove: int) -> mllib.RandomForestClassificationModel:
+            return mllib.RandomForestClassifier(
+                labelCol=sample.label,
+                numTrees=len(range(grove, self.trees, self.parts)),
+                maxDepth=trees.DEEPEST,
+                minInstancesPerNode=self.min_leaf,
+                impurity="gini",
+                featureSubsetStrategy="sqrt",
+                bootstrap=True,
+                maxBins=TREE_BINS,
+                cacheNodeIds=True,
+                # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
+                seed=SEED + (grove << 32),
+            ).fit(sample.rows)
+
+        grown = trees.joined(side_by_side(grow, range(min(self.parts, self.trees)), self.parts))
         stops_early = self.max_depth is not None or self.min_split > 2 * self.min_leaf
         return trees.cut_forest(grown, self._cut) if stops_early else grown
 
@@ -143,7 +153,6 @@ class Boosting(Settings):
             maxDepth=self.max_depth,
             subsamplingRate=self.subsample,
             maxBins=TREE_BINS,
-            checkpointInterval=5,
             seed=SEED,
         ).fit(sample.rows)
 

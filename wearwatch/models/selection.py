@@ -15,7 +15,7 @@ from wearwatch.models.classifiers import CANDIDATES, Classifier, Sample, Setting
 from wearwatch.models.training_set import TrainingSet, with_predictions
 from wearwatch.operators.evaluation import roc_auc
 from wearwatch.operators.splits import fold_number
-from wearwatch.runtime import checkpointed, side_by_side
+from wearwatch.runtime import checkpointed, side_by_side, together
 from wearwatch.schema import FAILURE, PROBABILITY
 
 Grid = Mapping[str, Sequence[Any]]
@@ -100,15 +100,15 @@ def cross_validate(
         kin = [other for other in candidates if type(other) is type(candidate)]
         enclosed[candidate.enclosing(kin)].append(candidate)
 
-    def validate(task: tuple[Settings, Fold]) -> dict[Settings, float | None]:
-        settings, fold = task
-        return _fold_areas(data, settings, enclosed[settings], fold, folds)
-
-    results = {candidate: FoldAreas([]) for candidate in candidates}
-    for areas in side_by_side(validate, itertools.product(enclosed, folds), data.concurrent_fits):
-        for candidate, area in areas.items():
-            results[candidate].areas.append(area)
-    return results
+    areas = data.run_fits(
+        lambda settings, fold: _fold_areas(data, settings, enclosed[settings], fold, folds),
+        list(itertools.product(enclosed, folds)),
+    )
+    return {
+        candidate: FoldAreas([areas[settings, fold][candidate] for fold in folds])
+        for settings, variants in enclosed.items()
+        for candidate in variants
+    }
 
 
 def _fold_areas(
@@ -155,8 +155,10 @@ class Comparison:
 
 def compare(data: TrainingSet, candidates: Mapping[str, Settings] = CANDIDATES, folds: int = 5) -> Comparison:
     """Cross-validate, fit and evaluate every candidate on one and the same split."""
-    validation = cross_validate(data, list(candidates.values()), stratified_folds(data, folds))
-    fitted = data.fit_each(candidates, [FAILURE])
+    validation, fitted = together(
+        lambda: cross_validate(data, list(candidates.values()), stratified_folds(data, folds)),
+        lambda: data.fit_each(candidates, [FAILURE]),
+    )
     scores = holdout_scores(data, fitted)
     areas = areas_by_model(scores)
     return Comparison(

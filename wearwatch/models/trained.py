@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearwatch.errors import ModelUnavailableError
 from wearwatch.models.classifiers import Boosting, Classifier, Forest, Logistic, Settings
@@ -62,12 +63,19 @@ class TrainedModel:
     def score(self, readings: DataFrame) -> DataFrame:
         """Raw readings as they came, with each label's class and probability. Works on a stream too.
 
-        Rows of a missing or unseen machine type have a ``reason``, and their scores mean nothing.
+        A row gets no scores if it has a ``reason``: its own, or a missing or unseen machine type.
         """
-        prepared = self.preparation.scoring_table(keeping_raw(readings)).select("raw", *FEATURES, REASON)
+        earlier_reason = F.col(f"raw.{REASON}") if REASON in readings.columns else F.lit(None)
+        prepared = self.preparation.scoring_table(keeping_raw(readings)).select(
+            "raw", *FEATURES, F.coalesce(earlier_reason, REASON).alias(REASON)
+        )
         scored = with_predictions(with_feature_vector(prepared, self.scaler), self.classifiers)
         outputs = [column for label in self.classifiers for column in prediction_columns(label)]
-        return scored.select("raw.*", *outputs, REASON)
+        return scored.select(
+            *[F.col("raw")[column].alias(column) for column in readings.columns if column not in (*outputs, REASON)],
+            *[F.when(F.isnull(REASON), F.col(column)).alias(column) for column in outputs],
+            REASON,
+        )
 
     def describe(self) -> dict[str, Any]:
         """What kind of model this is, and how much each feature matters to each label where that is known."""

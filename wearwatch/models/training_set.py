@@ -1,8 +1,10 @@
 """Labelled readings prepared, split and standardized once, for any number of fits."""
 
+import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -19,10 +21,12 @@ from wearwatch.runtime import checkpointed, side_by_side
 from wearwatch.schema import FAILURE, FEATURES, MODE_FLAGS, PREDICTED, PROBABILITY
 
 Splitter = Callable[[DataFrame], DataFrame]
+# Settings to fit, and what to fit them on, such as a label or a fold.
+Task = tuple[Settings, Hashable]
 
 # A fit makes hundreds of passes, so a task should have enough rows to outweigh the cost of starting it.
 MIN_ROWS_PER_TASK = 50_000
-MAX_CONCURRENT_FITS = 12
+MAX_CONCURRENT_FITS = 18
 
 
 def with_feature_vector(prepared: DataFrame, scaler: Scaler) -> DataFrame:
@@ -101,11 +105,18 @@ class TrainingSet:
         """The rows that no model learns from."""
         return self.rows.where(F.col(SPLIT) == HOLDOUT)
 
-    @property
-    def concurrent_fits(self) -> int:
-        """How many fits keep the cores busy. Each caches its own copy of the rows, so large data runs two."""
+    def run_fits(self, work: Callable[[Settings, Any], Any], tasks: Sequence[Task]) -> dict[Task, Any]:
+        """Call ``work`` on every task, as many at a time as keeps the cores busy.
+
+        Each running fit caches its own copy of the rows, so data that fills the cluster runs two at a time.
+        """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(2, min(MAX_CONCURRENT_FITS, 3 * cores // _task_count(self.counts[TRAIN]["rows"])))
+        room = min(MAX_CONCURRENT_FITS, 6 * cores // _task_count(self.counts[TRAIN]["rows"]))
+        results = {}
+        for parts in sorted({settings.parts for settings, _ in tasks}):
+            alike = [task for task in tasks if task[0].parts == parts]
+            results.update(zip(alike, side_by_side(lambda task: work(*task), alike, max(2, room // parts))))
+        return results
 
     def fit(self, settings: Settings, label: str = FAILURE) -> Classifier:
         """Learn one label from all training rows."""
@@ -114,10 +125,8 @@ class TrainingSet:
 
     def fit_each(self, families: Mapping[str, Settings], labels: Sequence[str]) -> dict[str, dict[str, Classifier]]:
         """Learn each label separately with each family, side by side."""
-        pairs = [(name, label) for name in families for label in labels]
-        fitted = side_by_side(lambda pair: self.fit(families[pair[0]], pair[1]), pairs, self.concurrent_fits)
-        by_pair = dict(zip(pairs, fitted))
-        return {name: {label: by_pair[name, label] for label in labels} for name in families}
+        fitted = self.run_fits(self.fit, list(itertools.product(families.values(), labels)))
+        return {name: {label: fitted[settings, label] for label in labels} for name, settings in families.items()}
 
 
 def _task_count(rows: int) -> int:

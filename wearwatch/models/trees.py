@@ -1,11 +1,12 @@
-"""Smaller tree models taken out of a larger fitted one.
+"""Fitted tree models put together, and smaller ones taken out of a larger one.
 
 A boosted model holds every shorter run as its first trees. A fully grown forest holds every forest with
 fewer trees, less depth or a higher row minimum for a split, since those only stop growing sooner. Using
 that, a parameter search needs far fewer fits, and forests gain the minimum split size that MLlib lacks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,18 @@ class Cut(NamedTuple):
         return F.expr(f"depth >= {self.max_depth} OR nodeData.rawCount < {self.min_split}")
 
 
+def joined(groves: Sequence[RandomForestClassificationModel]) -> RandomForestClassificationModel:
+    """One forest with the trees of all groves, taken in turn."""
+    context = SparkSession.active().sparkContext
+    classes = context._jvm.org.apache.spark.ml.classification
+    in_turn = [tree for turn in zip_longest(*[grove._java_obj.trees() for grove in groves]) for tree in turn if tree]
+    all_trees = context._gateway.new_array(classes.DecisionTreeClassificationModel, len(in_turn))
+    all_trees[:] = in_turn
+    first = groves[0]
+    forest = classes.RandomForestClassificationModel(first.uid, all_trees, first.numFeatures, first.numClasses)
+    return RandomForestClassificationModel(forest.set(forest.numTrees(), len(in_turn)))
+
+
 def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
     """The model as it stood after ``rounds`` boosting rounds."""
     if rounds >= model.getNumTrees:
@@ -111,7 +124,14 @@ def cut_scores(forest: RandomForestClassificationModel, rows: DataFrame, cuts: M
     reached = forest.transform(rows, {forest.leafCol: "leaves"}).select(
         ID, FAILURE, F.posexplode(leaves).alias("treeID", "leaf")
     )
-    means = [
-        F.expr(f"avg({vote_of[name]}) FILTER (WHERE treeID < {cut.trees})").alias(name) for name, cut in cuts.items()
-    ]
-    return reached.join(broadcast_if_small(votes), ["treeID", "leaf"]).groupBy(ID, FAILURE).agg(*means).drop(ID)
+    # Each tree is summed once, under the smallest of the cut forests that it belongs to.
+    sizes = sorted({cut.trees for cut in cuts.values()})
+    smallest = F.coalesce(*[F.when(F.col("treeID") < size, size) for size in sizes]).alias("size")
+    sums = (
+        reached.join(broadcast_if_small(votes), ["treeID", "leaf"])
+        .groupBy(ID, FAILURE, smallest)
+        .agg(F.count("*").alias("voters"), *[F.sum(vote).alias(vote) for vote in set(vote_of.values())])
+    )
+    mean = "sum({0}) FILTER (WHERE size <= {1}) / sum(voters) FILTER (WHERE size <= {1})"
+    means = [F.expr(mean.format(vote_of[name], cut.trees)).alias(name) for name, cut in cuts.items()]
+    return sums.groupBy(ID, FAILURE).agg(*means).drop(ID)

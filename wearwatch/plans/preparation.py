@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.jobs import preparation
-from wearwatch.operators import cleaning, features, scaling, splits
+from wearwatch.operators import cleaning, features, profiling, scaling, splits
 from wearwatch.operators.imputation import SensorStatistics, clean_labelled, fill_by_type, fill_with
 from wearwatch.operators.preparation import Preparation, serving_gap
 from wearwatch.runtime import broadcast_if_small, new_folder
@@ -120,6 +120,14 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.prepare_for_training(spark, _labelled(spark, data_dir), new_folder(spark, "training-table"))
 
 
+def describe_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of each derived feature of the training table."""
+    labelled = _labelled(spark, data_dir)
+    table = Preparation.fit(labelled).training_table(labelled)
+    summary = profiling.describe(profiling.sensor_distribution(table, DERIVED_FEATURES))
+    return summary.withColumnRenamed("sensor", "feature")
+
+
 def prepare_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features of new readings, from training statistics only. Unknown types are quarantined."""
     fitted = Preparation.fit(_labelled(spark, data_dir))

@@ -3,6 +3,7 @@
 from wearwatch.plans.shared_sql import (
     BAD_FIELDS,
     DERIVED,
+    DESCRIPTION,
     FEATURES,
     LABELLED,
     LABELS,
@@ -87,6 +88,11 @@ FROM scoring_readings LEFT JOIN known_types USING (tipo)"""
 
 PREPARE_TRAINING_TABLE = f"WITH {_PREPARED} SELECT * FROM training"
 
+DESCRIBE_DERIVED_FEATURES = f"""
+WITH {_PREPARED}
+SELECT feature, {DESCRIPTION}
+FROM ({each("SELECT '@' AS feature, @::DOUBLE AS x FROM training", DERIVED, " UNION ALL ")}) GROUP BY feature"""
+
 PREPARE_SCORING_TABLE = f"WITH {_PREPARED} SELECT * FROM scoring"
 
 STANDARDIZE_FEATURES = f"""

@@ -1,6 +1,17 @@
 """The results of :mod:`wearwatch.plans.profiling` in DuckDB SQL."""
 
-from wearwatch.plans.shared_sql import LABELLED, LABELS, MODES, READING, SENSORS, each, number, parsed, sensor_values
+from wearwatch.plans.shared_sql import (
+    DESCRIPTION,
+    LABELLED,
+    LABELS,
+    MODES,
+    READING,
+    SENSORS,
+    each,
+    number,
+    parsed,
+    sensor_values,
+)
 
 _TABLE_COLUMNS = {"labelled_readings": (*READING, *LABELS), "scoring_readings": READING}
 _COLUMN_COUNTS = " UNION ALL ".join(
@@ -17,11 +28,7 @@ SELECT *, CASE WHEN column_name = 'id' THEN 'integer' WHEN filled_cells = 0 THEN
     WHEN numeric_cells = filled_cells THEN 'number' ELSE 'text' END AS content_type
 FROM ({_COLUMN_COUNTS})"""
 
-DESCRIBE_SENSORS = f"""
-WITH {_RAW_VALUES}
-SELECT sensor, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
-    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-FROM cells GROUP BY sensor"""
+DESCRIBE_SENSORS = f"WITH {_RAW_VALUES} SELECT sensor, {DESCRIPTION} FROM cells GROUP BY sensor"
 
 MISSING_VALUE_REPORT = f"""
 SELECT column_name, row_count - filled_cells AS missing_count, 100 * missing_count / row_count AS missing_percent,

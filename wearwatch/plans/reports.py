@@ -77,6 +77,11 @@ def top_risk_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_risk(_predictions(spark, data_dir))
 
 
+def top_critical_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten riskiest predictions among those in the high band."""
+    return reports.top_critical(_predictions(spark, data_dir))
+
+
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten predictions by reading id."""
     return reports.preview(_predictions(spark, data_dir))

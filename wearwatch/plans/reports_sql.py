@@ -119,6 +119,8 @@ SELECT row_number() OVER ({_RISKIEST_FIRST})::INT AS risk_rank, id, id_produto,
     round_even(p * 10000, 0) / 100 AS risk_percent
 FROM predictions WHERE p IS NOT NULL QUALIFY risk_rank <= 10"""
 
+TOP_CRITICAL_READINGS = f"SELECT * FROM ({TOP_RISK_READINGS}) WHERE probabilidade_falha > 0.7::DOUBLE"
+
 PREVIEW_PREDICTIONS = f"""
 WITH {PREDICTIONS}
 SELECT row_number() OVER (ORDER BY id, scored_at)::INT AS row_no, id, tipo, falha_predita,

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.jobs import scoring, serving
-from wearwatch.models.releases import VERSION
-from wearwatch.operators import features
+from wearwatch.models.releases import VERSION, current_release, score_parsed
+from wearwatch.operators import features, reports
 from wearwatch.operators.validation import valid_readings
 from wearwatch.runtime import new_folder
-from wearwatch.schema import FEATURES, ID, MACHINE, PREDICTED, PROBABILITY, REASON, TYPE
+from wearwatch.schema import ADVICE, FEATURES, ID, MACHINE, PREDICTED, PROBABILITY, REASON, RISK_LEVEL, TYPE
 from wearwatch.sources import calls
 from wearwatch.sources.tables import load_table
 
@@ -69,6 +69,13 @@ def score_with_current_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.accepted.select(ID, MACHINE, TYPE, VERSION, PREDICTED, PROBABILITY)
 
 
+def quick_risk_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A what-if estimate for each valid new reading, which takes operating stress as neutral."""
+    release = current_release(_releases(spark, data_dir))
+    scored = score_parsed(valid_readings(_readings(spark, data_dir)), release, constant_stress=True)
+    return reports.with_risk_labels(scored).select(ID, VERSION, PROBABILITY, RISK_LEVEL, ADVICE)
+
+
 def rescore_risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived readings would change risk band under the current release."""
     archive = load_table(spark, data_dir, "past_predictions")

@@ -52,6 +52,11 @@ WITH {RELEASES}
 SELECT id, id_produto, tipo, model_version, (p > 0.5)::INT AS falha_predita, p AS probabilidade_falha
 FROM {scored(_VALID_READINGS)}"""
 
+QUICK_RISK_ESTIMATES = f"""
+WITH {RELEASES}
+SELECT id, model_version, p AS probabilidade_falha, {level("p")} AS nivel_risco, {advice("p")} AS recomendacao
+FROM {scored(_VALID_READINGS, stress="0.5::DOUBLE")}"""
+
 RESCORE_RISK_MIGRATION = f"""
 WITH {RELEASES},
 latest AS (SELECT * FROM past_predictions QUALIFY row_number() OVER (PARTITION BY id ORDER BY scored_at DESC) = 1),

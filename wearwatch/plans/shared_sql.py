@@ -100,6 +100,9 @@ PREDICTIONS = """
 predictions AS (
     SELECT *, CASE WHEN isfinite(probabilidade_falha) THEN probabilidade_falha END AS p FROM past_predictions)"""
 
+DESCRIPTION = """count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
+    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3, max(x) AS max_value"""
+
 PHYSICAL_FEATURES = """
     temperatura_processo - temperatura_ar AS temp_diff,
     torque * velocidade_rotacional AS potencia_estimada,
@@ -114,14 +117,16 @@ BAD_FIELDS = """nullif(concat_ws(',',
     CASE WHEN (torque BETWEEN 0 AND 100) IS NOT TRUE THEN 'torque' END,
     CASE WHEN (desgaste_da_ferramenta BETWEEN 0 AND 500) IS NOT TRUE THEN 'desgaste_da_ferramenta' END), '')"""
 
+_SERVICE_STRESS = """
+    (temperatura_processo / 313.8 + velocidade_rotacional / 2886 + torque / 76.6 + desgaste_da_ferramenta / 253) / 4"""
+
 
-def served(rows: str) -> str:
+def served(rows: str, stress: str = _SERVICE_STRESS) -> str:
     """A subquery: parsed ``rows`` with the service's features."""
     return f"""(
     SELECT *, {PHYSICAL_FEATURES},
         (desgaste_da_ferramenta > 155)::INT AS desgaste_alto,
-        (temperatura_processo / 313.8 + velocidade_rotacional / 2886 + torque / 76.6
-            + desgaste_da_ferramenta / 253) / 4 AS stress_operacional,
+        {stress} AS stress_operacional,
         CASE tipo WHEN 'L' THEN 0 WHEN 'M' THEN 1 WHEN 'H' THEN 2 END AS tipo_encoded
     FROM {rows})"""
 
@@ -136,7 +141,7 @@ loadable AS (
 newest AS (SELECT max(model_version) AS model_version FROM loadable)"""
 
 
-def scored(rows: str, version: str = "(SELECT model_version FROM newest)") -> str:
+def scored(rows: str, version: str = "(SELECT model_version FROM newest)", stress: str = _SERVICE_STRESS) -> str:
     """A subquery: parsed ``rows`` with ``model_version`` and that release's probability ``p``."""
     terms = " + ".join(
         f"coefficients[{place}] * ({feature} - scaler_mean[{place}]) / scaler_scale[{place}]"
@@ -144,7 +149,7 @@ def scored(rows: str, version: str = "(SELECT model_version FROM newest)") -> st
     )
     return f"""(
     SELECT *, 1 / (1 + exp(-(intercept + {terms}))) AS p
-    FROM (SELECT *, {version} AS model_version FROM {served(rows)}) LEFT JOIN loadable USING (model_version))"""
+    FROM (SELECT *, {version} AS model_version FROM {served(rows, stress)}) LEFT JOIN loadable USING (model_version))"""
 
 
 _ITEM_SENSOR = number("json_extract_string(item, '$.@')") + " AS @"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.records import record
-from wearwatch.jobs import publishing, study, training
+from wearwatch.jobs import publishing, serving, study, training
 from wearwatch.jobs.training import BY_MODEL
 from wearwatch.models import inspection, selection
 from wearwatch.models.classifiers import CANDIDATES
@@ -13,7 +13,7 @@ from wearwatch.models.training_set import TrainingSet, prediction_columns, with_
 from wearwatch.operators import evaluation
 from wearwatch.operators.splits import SPLIT, random_split
 from wearwatch.runtime import new_folder
-from wearwatch.schema import FAILURE, ID, MACHINE, MODES, PREDICTED, PROBABILITY, TYPE
+from wearwatch.schema import ADVICE, FAILURE, ID, MACHINE, MODES, PREDICTED, PROBABILITY, RISK_LEVEL, SERVED_CLASS, TYPE
 from wearwatch.sources.tables import load_table, write_routed
 
 
@@ -142,6 +142,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(ID, MACHINE, TYPE, PREDICTED, PROBABILITY, "probability_before_save")
 
 
+def score_requests_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of valid service calls answered by a logistic model that was trained, saved and loaded."""
+    output_dir, family = new_folder(spark, "model-service"), "logistic_regression"
+    TrainedModel.train(_labelled(spark, data_dir), family, CANDIDATES[family]).save(f"{output_dir}/model")
+    model = TrainedModel.load(spark, f"{output_dir}/model")
+    answers = serving.serve_with_model(load_table(spark, data_dir, "api_requests"), model, output_dir).accepted
+    return answers.select("request_id", "item_no", "machine_id", SERVED_CLASS, PROBABILITY, RISK_LEVEL, ADVICE)
+
+
 def describe_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training run as its saved manifest and description tell it."""
     model_dir = new_folder(spark, "described-model")

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,3 +75,8 @@ def side_by_side(work: Callable[[Item], Result], items: Iterable[Item], workers:
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(*steps: Callable[[], Any]) -> list[Any]:
+    """:func:`side_by_side` for steps that differ from each other."""
+    return side_by_side(lambda step: step(), steps, len(steps))

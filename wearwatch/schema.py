@@ -72,11 +72,12 @@ _PREDICTION = (
 READINGS_LAYOUT = _layout(*_READING)
 LABELLED_LAYOUT = _layout(*_READING, (T.StringType(), LABELS))
 PREDICTIONS_LAYOUT = _layout(*_READING, *_PREDICTION)
+ARCHIVE_LAYOUT = _layout(*_READING, *_PREDICTION, (T.TimestampNTZType(), (SCORED_AT,)))
 
 TABLES = {
     "labelled_readings": LABELLED_LAYOUT,
     "scoring_readings": READINGS_LAYOUT,
-    "past_predictions": _layout(*_READING, *_PREDICTION, (T.TimestampNTZType(), (SCORED_AT,))),
+    "past_predictions": ARCHIVE_LAYOUT,
     "holdout_scores": _layout(
         (T.LongType(), (ID,)),
         (T.StringType(), ("model_name", TYPE)),

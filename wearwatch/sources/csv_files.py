@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from wearwatch.errors import MissingInputError
 from wearwatch.functions.numbers import parse_number, whole_number
-from wearwatch.schema import MODE_FLAGS, MODES, csv_header
+from wearwatch.schema import MODE_FLAGS, MODES, SCORED_AT, csv_header
 from wearwatch.sources import files
 
 # Standard quoting with nothing trimmed, so that any cell survives a round trip.
@@ -24,7 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_OPTIONAL_COLUMNS = {*MODES, *MODE_FLAGS.values()}
+_OPTIONAL_COLUMNS = {*MODES, *MODE_FLAGS.values(), SCORED_AT}
 
 Source = DataFrame | str
 
@@ -73,7 +73,7 @@ def read_csv(spark: SparkSession, path: str, layout: T.StructType, multiline: bo
 def read_source(spark: SparkSession, source: Source, layout: T.StructType) -> DataFrame:
     """Take a job's input as a DataFrame, a path of CSV with header, or a path of Parquet.
 
-    The result has the columns of ``layout``. Only the failure-mode columns may be absent.
+    The result has the columns of ``layout``. Only the failure modes and the time of scoring may be absent.
     """
     if isinstance(source, DataFrame):
         frame = source

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wearwatch.errors import ModelUnavailableError
 from wearwatch.functions.risk import predicted_class, risk_level
 from wearwatch.models import releases
 from wearwatch.models.releases import VERSION
-from wearwatch.models.trained import TrainedModel
+from wearwatch.models.trained import TrainedModel, current_parts
 from wearwatch.operators.validation import screen_readings
-from wearwatch.schema import PROBABILITY, REASON, RISK_LEVEL, SERVED_CLASS, TABLES
+from wearwatch.schema import PREDICTED, PROBABILITY, REASON, RISK_LEVEL, SERVED_CLASS, TABLES
 from wearwatch.sources import calls, files
 from wearwatch.sources.calls import REQUEST_ID
 from wearwatch.sources.tables import ROUTE, Routed, split_routes, with_route, write_routed
@@ -56,9 +57,33 @@ def score_readings(
 ) -> StreamingQuery:
     """Score raw readings with a saved model, quarantining invalid ones and types that it never saw."""
     model = TrainedModel.load(readings.sparkSession, model_dir)
-    scored = model.score(screen_readings(readings).withColumnRenamed(REASON, "broken_fields"))
-    screened = scored.select(*readings.columns, PROBABILITY, F.coalesce("broken_fields", REASON).alias(REASON))
-    return _append(_with_answer(screened), output_dir, interval)
+    return _append(_answered_readings(readings, model), output_dir, interval)
+
+
+def _answered_readings(readings: DataFrame, model: TrainedModel) -> DataFrame:
+    scored = model.score(screen_readings(readings)).drop(PREDICTED)
+    return _with_answer(scored).withColumn("model_id", F.lit(model.manifest["model_id"]))
+
+
+def score_readings_with_reload(
+    readings: DataFrame, model_dir: str, output_dir: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """As :func:`score_readings`, but move on to a newly saved model, unless that one fails to load."""
+    spark = readings.sparkSession
+    in_use, model = current_parts(spark, model_dir), TrainedModel.load(spark, model_dir)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal in_use, model
+        try:
+            newest = current_parts(spark, model_dir)
+            if newest != in_use:
+                in_use, model = newest, TrainedModel.load(spark, model_dir)
+        except ModelUnavailableError as error:
+            log.warning("Staying on the model in %s. %s", in_use, error)
+        write_routed(_answered_readings(batch, model), output_dir, f"scores/batch={batch_id}")
+
+    _declare_layout(_answered_readings(readings, model), output_dir)
+    return start(readings.writeStream.foreachBatch(store_batch), output_dir, interval)
 
 
 def score_calls(
