@@ -14,6 +14,7 @@ from wearwatch.plans.shared_sql import (
     each,
     filled,
     parsed,
+    sensor_values,
     served,
 )
 
@@ -90,8 +91,7 @@ PREPARE_TRAINING_TABLE = f"WITH {_PREPARED} SELECT * FROM training"
 
 DESCRIBE_DERIVED_FEATURES = f"""
 WITH {_PREPARED}
-SELECT feature, {DESCRIPTION}
-FROM ({each("SELECT '@' AS feature, @::DOUBLE AS x FROM training", DERIVED, " UNION ALL ")}) GROUP BY feature"""
+SELECT sensor AS feature, {DESCRIPTION} FROM {sensor_values("training", DERIVED)} GROUP BY sensor"""
 
 PREPARE_SCORING_TABLE = f"WITH {_PREPARED} SELECT * FROM scoring"
 

@@ -55,9 +55,10 @@ def filled(rows: str) -> str:
     return f"(SELECT * REPLACE ({each(fill, SENSORS)}) FROM {rows})"
 
 
-def sensor_values(rows: str) -> str:
-    """A subquery: one (sensor, x) row per sensor cell."""
-    return "(" + each(f"SELECT '@' AS sensor, @ AS x FROM {rows}", SENSORS, " UNION ALL ") + ")"
+def sensor_values(rows: str, columns: Iterable[str] = SENSORS) -> str:
+    """A subquery: one (sensor, x) row per cell, and a null one that gives even an empty table each sensor."""
+    cells = f"SELECT '@' AS sensor, @::DOUBLE AS x FROM {rows} UNION ALL SELECT '@', NULL"
+    return f"({each(cells, columns, ' UNION ALL ')})"
 
 
 def band(probability: str) -> str:

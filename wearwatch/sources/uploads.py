@@ -45,7 +45,7 @@ def _without_carriage_return(line: Column) -> Column:
 
 def _with_header(frame: DataFrame, first_line: Column, columns: Sequence[str]) -> DataFrame:
     """Add the header's ``width`` and the ``places`` of ``columns`` in it, from 0, with -1 for an absent one."""
-    header = split_cells(F.regexp_replace(_without_carriage_return(first_line), "^﻿", ""))
+    header = split_cells(F.regexp_replace(_without_carriage_return(first_line), "^\ufeff", ""))
     wanted = F.lit([csv_header(column) for column in columns])
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     described = {"width": F.array_size("header"), "places": places}
