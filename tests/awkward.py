@@ -50,8 +50,9 @@ def _flags(draw, names):
 
 def _past_predictions(draw):
     outputs = ["falha_predita", *MODE_FLAGS.values()]
+    days = [0, 1, 2, 7, 8, 20]
     rows = [
-        prediction(7000 + n, _probability(draw), draw.choice([0, 1, 2, 7, 8, 20]), **_cells(draw), **_flags(draw, outputs))
+        prediction(7000 + n, _probability(draw), draw.choice(days), **_cells(draw), **_flags(draw, outputs))
         for n in range(200)
     ]
     rows += [prediction(7000 + n, _probability(draw), 30, **_cells(draw)) for n in range(20)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.operators import costs, estimates, evaluation
 from wearwatch.operators.cleaning import clean_sensors
-from wearwatch.operators.profiling import correlations
+from wearwatch.operators.correlation import correlations
 from wearwatch.schema import SENSORS
 from wearwatch.sources.tables import load_table
 
@@ -82,7 +82,8 @@ def test_machine_quantiles_keep_their_rank_error(spark, request, folder):
 
 def test_distinct_machines_are_close_by_day_and_to_date(spark):
     day = "TIMESTAMP_NTZ '2026-03-01 23:30:00' + make_dt_interval({}) AS scored_at"
-    fleet = spark.range(90_000).selectExpr("string(id % 30000 + id div 30000 * 5000) AS id_produto", day.format("id div 30000"))
+    machine = "string(id % 30000 + id div 30000 * 5000) AS id_produto"
+    fleet = spark.range(90_000).selectExpr(machine, day.format("id div 30000"))
     odd = spark.range(2).selectExpr("if(id = 0, '', NULL) AS id_produto", day.format("id - 2"))
     days = estimates.machines_monitored(fleet.union(odd)).orderBy("score_date").collect()
     assert [row.row_count for row in days] == [1, 1, 30_000, 30_000, 30_000]

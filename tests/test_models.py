@@ -164,7 +164,8 @@ def test_modes_are_learned_separately_and_a_mode_without_cases_is_constant(spark
     scored = with_predictions(mode_data.holdout_rows, fitted)
     assert scored.selectExpr("avg(int(fdf = fdf_predito AND fdc = fdc_predito))").first()[0] > 0.93
     TrainedModel.of(mode_data, "forest", fitted).save(str(tmp_path))
-    worn = TrainedModel.load(spark, str(tmp_path)).score(frame(spark, "scoring_readings", [reading(1, **{WEAR: "245"})]))
+    restored = TrainedModel.load(spark, str(tmp_path))
+    worn = restored.score(frame(spark, "scoring_readings", [reading(1, **{WEAR: "245"})]))
     assert tuple(worn.select("fdf_predito", "fdc_predito", "fa_probability").first()) == (1, 0, 0)
 
 

@@ -37,7 +37,8 @@ def test_the_training_job_from_csv_to_saved_model(spark, inputs, tmp_path):
     for name, rows in zip(("labelled", "readings"), inputs):
         write_csv(rows, str(tmp_path), name)
     output = tmp_path / "output"
-    _, predictions = training.train_and_score(spark, f"{tmp_path}/labelled", f"{tmp_path}/readings", str(output), RECIPE)
+    sources = f"{tmp_path}/labelled", f"{tmp_path}/readings"
+    _, predictions = training.train_and_score(spark, *sources, str(output), RECIPE)
 
     assert column(predictions, "falha_predita")[:3] == [0, 1, 1]
     assert column(predictions, WEAR)[1] == " 245"

@@ -1,6 +1,7 @@
 """The spellings that operators use for "failed" and "did not fail"."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,17 +13,23 @@ MODE_YES = ("sim", "true", "1")
 MODE_NO = ("não", "nao", "n", "false", "0", "-")
 
 
-def label_value(text: Column, yes: Sequence[str], no: Sequence[str]) -> Column:
+def _in_any_case(words: Sequence[str]) -> str:
+    """A SQL list of short words in every mix of letter case. Looking a cell up beats lower-casing it."""
+    spellings = {"".join(mix) for word in words for mix in product(*[(char, char.upper()) for char in word])}
+    return ", ".join(map(repr, sorted(spellings)))
+
+
+def label_value(column: str, yes: Sequence[str], no: Sequence[str]) -> Column:
     """1 or 0 for a listed spelling in any letter case; null for all else, padded text included."""
-    spelling = F.lower(text)
-    return F.when(spelling.isin(*no), 0).when(spelling.isin(*yes), 1)
+    text = f"string(`{column}`)"
+    return F.expr(f"CASE WHEN {text} IN ({_in_any_case(no)}) THEN 0 WHEN {text} IN ({_in_any_case(yes)}) THEN 1 END")
 
 
-def failure_label(text: Column) -> Column:
+def failure_label(column: str) -> Column:
     """Whether the machine failed at all."""
-    return label_value(text, FAILURE_YES, FAILURE_NO)
+    return label_value(column, FAILURE_YES, FAILURE_NO)
 
 
-def mode_label(text: Column) -> Column:
+def mode_label(column: str) -> Column:
     """Whether one particular failure mode occurred."""
-    return label_value(text, MODE_YES, MODE_NO)
+    return label_value(column, MODE_YES, MODE_NO)

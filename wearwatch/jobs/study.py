@@ -7,7 +7,7 @@ from wearwatch.models.inspection import importance_ranking
 from wearwatch.models.selection import holdout_scores
 from wearwatch.models.trained import TrainedModel
 from wearwatch.models.training_set import TrainingSet
-from wearwatch.operators import evaluation, history, profiling, reports
+from wearwatch.operators import correlation, evaluation, history, profiling, reports
 from wearwatch.operators.imputation import clean_labelled
 from wearwatch.operators.splits import random_split
 from wearwatch.schema import FAILURE, LABELLED_LAYOUT, LABELS, MODES, READINGS_LAYOUT, TYPE
@@ -31,7 +31,7 @@ def write_profile(labelled: DataFrame, cleaned: DataFrame, output_dir: str) -> d
         "label_audit": profiling.label_audit(labelled),
         "class_balance": profiling.class_balance(labelled),
         "histograms": profiling.sensor_histograms(cleaned),
-        "correlations": profiling.reading_correlations(cleaned),
+        "correlations": correlation.reading_correlations(cleaned),
         "modes_by_type": history.modes_by_type(cleaned),
     }
     return write_tables(profile, f"{output_dir}/profile")

@@ -22,7 +22,7 @@ def label_columns(readings: DataFrame) -> list[str]:
 
 def normalized_label(label: str) -> Column:
     """A raw label column as 0, 1 or null."""
-    return (failure_label if label == FAILURE else mode_label)(F.col(label))
+    return (failure_label if label == FAILURE else mode_label)(label)
 
 
 def normalize_labels(readings: DataFrame) -> DataFrame:

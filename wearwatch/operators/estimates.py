@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearwatch.functions.records import record
+from wearwatch.operators.aggregates import aggregate_rows
 from wearwatch.operators.cleaning import clean_sensors
 from wearwatch.operators.distributions import QUARTILES
 from wearwatch.operators.evaluation import class_counts, is_scored
@@ -30,14 +32,18 @@ def _named_quantiles(groups: DataFrame, quantiles: Mapping[str, float]) -> DataF
 
 def sensor_quartiles(readings: DataFrame) -> DataFrame:
     """Estimated quartiles of each cleaned sensor per machine type, with exact counts and extremes."""
-    values = clean_sensors(readings.where(F.isnotnull(TYPE))).unpivot(TYPE, list(SENSORS), "sensor", "value")
-    groups = values.groupBy(TYPE, "sensor").agg(
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        _sketched("value", QUARTILES),
-    )
-    return _named_quantiles(groups, QUARTILES)
+    sensors = [
+        record(
+            sensor=sensor,
+            value_count=F.count(sensor),
+            min_value=F.min(sensor),
+            max_value=F.max(sensor),
+            quantiles=_sketched(sensor, QUARTILES),
+        )
+        for sensor in SENSORS
+    ]
+    cleaned = clean_sensors(readings.where(F.isnotnull(TYPE)))
+    return _named_quantiles(aggregate_rows(cleaned, sensors, [TYPE]), QUARTILES)
 
 
 def risk_quantiles_by_machine(predictions: DataFrame) -> DataFrame:

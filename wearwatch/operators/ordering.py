@@ -42,22 +42,32 @@ def totals_across_blocks(
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
-    """:func:`running_totals` for rows that have a ``block`` number which never falls along ``order``."""
-    rows = frame.withColumn("_block", F.struct(block.alias("_number"), *by))
-    subtotals = rows.groupBy("_block").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    offsets = _window_totals(
-        subtotals, [f"_block.{key}" for key in by], ["_block._number"], {name: F.col(name) for name in amounts}
-    ).select(
-        "_block",
-        *[(F.col(f"{name}_so_far") - F.col(name)).alias(f"{name}_so_far") for name in amounts],
-        *[f"{name}_total" for name in amounts],
+    """:func:`running_totals` for rows that have a ``block`` number which never falls along ``order``.
+
+    Each group gets an opening row in each of its blocks, holding the sum of its earlier blocks and its total.
+    The running sum then carries both to the block's other rows, with no join and no broadcast.
+    """
+    rows = frame.withColumn("_block", block)
+    subtotals = rows.groupBy("_block", *by).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    openings = (
+        _window_totals(subtotals, by, ["_block"], {name: F.col(name) for name in amounts})
+        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") - F.col(name) for name in amounts})
+        .drop(*amounts)
+        .withColumn("_opens", F.lit(True))
+    )
+    in_block = (
+        Window.partitionBy("_block", *by)
+        .orderBy(F.desc("_opens"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    carried = [f"{name}_{suffix}" for name in amounts for suffix in ("so_far", "total")]
+    return (
+        rows.withColumns({f"{name}_so_far": amount for name, amount in amounts.items()})
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumns({column: F.sum(column).over(in_block) for column in carried})
+        .where(F.isnull("_opens"))
+        .drop("_block", "_opens")
     )
-    in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_block)
-        for name, amount in amounts.items()
-    }
-    return rows.join(offsets, "_block").withColumns(so_far).drop("_block")
 
 
 def _window_totals(

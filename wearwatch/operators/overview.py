@@ -11,9 +11,7 @@ from wearwatch.runtime import checkpointed
 from wearwatch.schema import ID, PROBABILITY, TYPE
 
 
-def _panel(
-    rows: DataFrame, name: str, item: str, value: str, reading_id: Column | None = None
-) -> DataFrame:
+def _panel(rows: DataFrame, name: str, item: str, value: str, reading_id: Column | None = None) -> DataFrame:
     return rows.select(
         F.lit(name).alias("panel"),
         F.col(item).cast("string").alias("item"),
@@ -32,7 +30,10 @@ def overview(predictions: DataFrame, bins: int = 50, top: int = 10) -> DataFrame
     )
     least, greatest = totals.agg(F.min("min_probability"), F.max("max_probability")).first()
     bounds = (0.0, 1.0) if least is None else (least, greatest)
-    histogram = histograms(reports.with_finite_probability(predictions), {PROBABILITY: bounds}, bins)
+    values = reports.with_finite_probability(predictions).selectExpr(
+        "'risk' AS measure", f"{PROBABILITY} AS value", "1 AS occurrences"
+    )
+    histogram = histograms(values, "measure", {"risk": bounds}, bins)
     panels = [
         _panel(metrics, "metric", "metric", "value"),
         _panel(totals.where(F.isnotnull(TYPE)), "mean_risk", TYPE, "mean_probability"),

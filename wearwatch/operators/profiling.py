@@ -1,21 +1,19 @@
-"""What a table of readings looks like: gaps, spellings, distributions, correlations and label quality."""
+"""What a table of readings looks like: gaps, spellings, distributions and label quality."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.functions.numbers import pearson
 from wearwatch.functions.records import record
 from wearwatch.operators import cleaning
 from wearwatch.operators.aggregates import aggregate_rows, grid
 from wearwatch.operators.distributions import QUARTILES, Distribution, sensor_counts
-from wearwatch.operators.features import fit_type_codes
 from wearwatch.operators.ordering import numbered
-from wearwatch.runtime import broadcast_if_small
-from wearwatch.schema import AIR, HUMIDITY, MACHINE, SENSORS, SPEED, TYPE, TYPE_CODE, WEAR
+from wearwatch.runtime import checkpointed
+from wearwatch.schema import AIR, HUMIDITY, MACHINE, SENSORS, SPEED, WEAR
 
 Bounds = tuple[float, float]
 
@@ -117,82 +115,41 @@ def impossible_values(readings: DataFrame) -> DataFrame:
     )
 
 
-def value_bounds(frame: DataFrame, columns: Sequence[str]) -> dict[str, Bounds]:
-    """The least and greatest value of each numeric column that has any."""
-    extremes = frame.agg(*[F.array(F.min(column), F.max(column)).alias(column) for column in columns]).first()
-    return {column: tuple(extremes[column]) for column in columns if extremes[column][0] is not None}
+def histograms(counts: DataFrame, key: str, bounds: Mapping[str, Bounds], bins: int = 50) -> DataFrame:
+    """Bin the ``occurrences`` of each ``value`` between the least and greatest value of its ``key``.
 
-
-def histograms(frame: DataFrame, bounds: Mapping[str, Bounds], bins: int = 50) -> DataFrame:
-    """Equal-width bins between each column's extremes, empty bins too. The last bin holds the maximum."""
-    if not bounds:
-        layout = "column_name string, bin int, bin_start double, bin_end double, row_count bigint"
-        return frame.sparkSession.createDataFrame([], layout)
-    spans = {
-        column: (low - 0.5, high + 0.5) if low == high else (low, high) for column, (low, high) in bounds.items()
-    }
-    bin_of = [F.floor(bins * (F.col(column) - low) / (high - low)) for column, (low, high) in spans.items()]
-    counts = (
-        frame.select(F.posexplode(F.array(*bin_of)).alias("position", "bin"))
-        .where(F.isnotnull("bin"))
-        .groupBy("position", F.least("bin", F.lit(bins - 1)).cast("int").alias("bin"))
-        .count()
-    )
-    axes = [
-        record(position=position, column_name=column, low=float(low), width=float(high - low))
-        for position, (column, (low, high)) in enumerate(spans.items())
-    ]
-    every_bin = frame.sparkSession.range(bins, numPartitions=1).select(
-        F.col("id").cast("int").alias("bin"), F.inline(F.array(*axes))
-    )
-    return every_bin.join(F.broadcast(counts), ["position", "bin"], "left").selectExpr(
-        "column_name",
-        "bin",
-        f"low + bin * width / {bins} AS bin_start",
-        f"low + (bin + 1) * width / {bins} AS bin_end",
-        "coalesce(count, 0) AS row_count",
-    )
-
-
-def sensor_histograms(cleaned: DataFrame, bins: int = 50) -> DataFrame:
-    """The histogram of each sensor of a cleaned table."""
-    return histograms(cleaned, value_bounds(cleaned, SENSORS), bins).withColumnRenamed("column_name", "sensor")
-
-
-def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each ordered pair of numeric columns, over the rows that have both.
-
-    Only the upper triangle is aggregated, inside the scan, and then mirrored.
+    The bins have equal width, empty ones are shown, and the last one holds the maximum.
     """
-    last = len(columns) - 1
-    triangle = (
-        frame.select(F.array(*columns).cast("array<double>").alias("cells"))
-        .select("cells", F.posexplode_outer("cells").alias("first", "x"))
-        .where(F.isnotnull("x"))
-        .withColumn("second", F.explode(F.sequence("first", F.lit(last))))
-        .withColumn("y", F.get("cells", "second"))
-        .groupBy("first", "second")
-        .agg(F.count("y").alias("pair_rows"), pearson(F.col("x"), F.col("y")).alias("coefficient"))
+    spans = []
+    for name, (least, greatest) in bounds.items():
+        low, high = (least - 0.5, greatest + 0.5) if least == greatest else (least, greatest)
+        spans.append(record(**{key: name}, low=low, width=high - low))
+    axes = grid(counts.sparkSession).select(
+        F.inline(F.array(*spans).cast(f"array<struct<{key}: string, low: double, width: double>>"))
     )
-    names = F.lit(list(columns))
-    cells = grid(frame.sparkSession, row=range(last + 1), column=range(last + 1)).select(
-        F.get(names, "row").alias("variable_a"),
-        F.get(names, "column").alias("variable_b"),
-        F.least("row", "column").alias("first"),
-        F.greatest("row", "column").alias("second"),
-    )
-    return cells.join(F.broadcast(triangle), ["first", "second"], "left").selectExpr(
-        "variable_a",
-        "variable_b",
-        "coalesce(pair_rows, 0) AS pair_rows",
-        "if(first = second OR abs(coefficient) > 1, signum(coefficient), coefficient) AS correlation",
+    bin_number = F.expr(f"int(least(floor(try_divide({bins} * (value - low), width)), {bins - 1})) AS bin")
+    binned = counts.where(F.isnotnull("value")).join(F.broadcast(axes), key)
+    empty_bins = axes.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
+    return (
+        binned.select(*axes.columns, bin_number, "occurrences")
+        .union(empty_bins)
+        .groupBy(*axes.columns, "bin")
+        .agg(F.sum("occurrences").alias("row_count"))
+        .selectExpr(
+            key,
+            "bin",
+            f"low + bin * width / {bins} AS bin_start",
+            f"low + (bin + 1) * width / {bins} AS bin_end",
+            "row_count",
+        )
     )
 
 
-def reading_correlations(cleaned: DataFrame) -> DataFrame:
-    """Correlations among the sensors, the labels and the coded machine type of a cleaned table."""
-    coded = cleaned.join(broadcast_if_small(fit_type_codes(cleaned)), TYPE, "left")
-    return correlations(coded, [*SENSORS, *cleaning.label_columns(cleaned), TYPE_CODE])
+def sensor_histograms(cleaned: DataFrame, bins: int = 50) -> DataFrame:
+    """The histogram of each sensor that has values. One scan gives both the bounds and the bins."""
+    counts = checkpointed(sensor_counts(cleaned).where(F.isnotnull("value")))
+    bounds = dict(counts.groupBy("sensor").agg(F.array(F.min("value"), F.max("value"))).collect())
+    return histograms(counts, "sensor", bounds, bins)
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:

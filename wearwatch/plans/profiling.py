@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.operators import estimates, history, profiling
+from wearwatch.operators import correlation, estimates, history, profiling
 from wearwatch.operators.imputation import clean_labelled
 from wearwatch.schema import LABELS, TYPE
 from wearwatch.sources.tables import load_table
@@ -54,7 +54,7 @@ def sensor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the cleaned sensors, the machine type and the labels move together."""
-    return profiling.reading_correlations(clean_labelled(_labelled(spark, data_dir)))
+    return correlation.reading_correlations(clean_labelled(_labelled(spark, data_dir)))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

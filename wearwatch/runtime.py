@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -72,6 +72,8 @@ def side_by_side(work: Callable[[Item], Result], items: Iterable[Item], workers:
     pool = ThreadPoolExecutor(workers)
     try:
         futures = [pool.submit(inherit(work), item) for item in items]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -15,6 +15,8 @@ SINGLE = "/predict"
 BATCH = "/predict/batch"
 REQUEST_ID = "request_id"
 _ITEM_PLACE = (REQUEST_ID, "item_no", "machine_id", "received_at")
+# A sensor is taken as text, whether it came as a number or a string. The type must prove to be a string.
+_ITEM_FIELDS = f"struct<{TYPE}: variant, {', '.join(f'{sensor}: string' for sensor in SENSORS)}>"
 
 
 def distinct_calls(requests: DataFrame) -> DataFrame:
@@ -39,18 +41,16 @@ def _with_document(calls: DataFrame) -> DataFrame:
 
 
 def _typed_item(item: Column) -> Column:
-    machine_type = F.try_variant_get(item, f"$.{TYPE}", "variant")
-    fields = {TYPE: F.when(F.schema_of_variant(machine_type) == "STRING", machine_type.cast("string"))}
-    fields |= {sensor: parse_number(F.try_variant_get(item, f"$.{sensor}", "string")) for sensor in SENSORS}
-    return record(**fields)
+    machine_type = F.when(F.schema_of_variant(item[TYPE]) == "STRING", item[TYPE].cast("string"))
+    return record(**{TYPE: machine_type}, **{sensor: parse_number(item[sensor]) for sensor in SENSORS})
 
 
 def parse_calls(calls: DataFrame) -> DataFrame:
     """Add ``items``, the call's readings with typed fields; null if the call cannot be read at all."""
     endpoint = F.col("endpoint")
-    elements = F.when((endpoint == SINGLE) & F.isnotnull("document"), F.array("document")).when(
-        endpoint == BATCH, F.try_variant_get("document", "$.machines", "array<variant>")
-    )
+    single = F.array(F.try_variant_get("document", "$", _ITEM_FIELDS))
+    batch = F.try_variant_get("document", "$.machines", f"array<{_ITEM_FIELDS}>")
+    elements = F.when((endpoint == SINGLE) & F.isnotnull("document"), single).when(endpoint == BATCH, batch)
     return _with_document(calls).withColumn("items", F.transform(elements, _typed_item)).drop("document")
 
 

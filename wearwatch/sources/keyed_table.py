@@ -64,6 +64,7 @@ class KeyedTable:
             return
         if version < max(changes, default=snapshot):
             raise ValueError(f"Version {version} is older than what {self.path} already holds.")
-        write_table(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), self.path, f"changes/{snapshot}/{version}")
+        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        write_table(stamped, self.path, f"changes/{snapshot}/{version}")
         if version > snapshot and len({*changes, version}) >= self.changes_per_snapshot:
             write_table(self.read(), self.path, f"snapshots/{version}")
