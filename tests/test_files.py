@@ -111,7 +111,7 @@ def test_upserts_survive_repeats_stops_and_snapshots(spark, tmp_path):
         table.upsert(spark.range(version, version + 3).selectExpr("id", f"{version} AS value"), version)
         expected |= dict.fromkeys(range(version, version + 3), version)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(os.listdir(tmp_path / "snapshots")) > 1
+    assert sorted(os.listdir(tmp_path / "snapshots")) == ["0", "9"]
 
     with pytest.raises(Exception, match="stopped halfway"):
         table.upsert(spark.range(3).selectExpr("id", "if(id = 2, raise_error('stopped halfway'), 12) AS value"), 12)
@@ -119,3 +119,12 @@ def test_upserts_survive_repeats_stops_and_snapshots(spark, tmp_path):
     assert dict(table.read().collect()) == expected
     with pytest.raises(ValueError, match="older"):
         table.upsert(table.read(), 3)
+
+
+def test_a_writer_clears_away_only_its_own_old_folders(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1), 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], changes_per_snapshot=1)
+    for version in range(1, 5):
+        table.upsert(spark.range(version, version + 1), version)
+    assert sorted(os.listdir(tmp_path / "snapshots")) == ["0", "3", "4"]
+    assert column(table.read(), "id") == [0, 1, 2, 3, 4]

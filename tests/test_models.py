@@ -96,7 +96,7 @@ def test_holdout_labels_do_not_reach_the_model(data, comparison, name):
     "variants",
     [
         [Boosting(rounds=2, subsample=0.8), Boosting(rounds=5, subsample=0.8)],
-        [Forest(3, max_depth=2), Forest(6, min_split=40), Forest(6, max_depth=4, min_split=10), Forest(6)],
+        [Forest(25, max_depth=2), Forest(30, min_split=40), Forest(30, max_depth=4, min_split=10), Forest(30)],
     ],
     ids=["boosting", "forest"],
 )
@@ -105,15 +105,16 @@ def test_a_variant_inside_a_larger_model_equals_its_own_fit(data, variants):
     named = {f"variant_{number}": variant for number, variant in enumerate(variants)}
     shared = larger.variant_scores(data.fit(larger).model, data.holdout_rows, named).toPandas()
     for name, variant in named.items():
-        assert sorted(shared[name]) == pytest.approx(sorted(probabilities(data.fit(variant), data.holdout_rows)))
+        own = data.fit(variant.as_validated(variants))
+        assert sorted(shared[name]) == pytest.approx(sorted(probabilities(own, data.holdout_rows)))
     assert not np.allclose(shared["variant_0"], shared["variant_1"])
 
 
 def test_a_forest_keeps_its_limits(spark, data, tmp_path):
-    forest = data.fit(Forest(trees=11, max_depth=5, min_leaf=2, min_split=30)).model
+    forest = data.fit(Forest(trees=30, max_depth=5, min_leaf=2, min_split=30)).model
     forest.save(f"{tmp_path}/forest")
     nodes = spark.read.parquet(f"{tmp_path}/forest/data").select("treeID", "nodeData.*")
-    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 11
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 30
     assert max(tree.depth for tree in forest.trees) == 5
     assert nodes.where("leftChild >= 0").agg(F.min("rawCount")).first()[0] >= 30
     assert nodes.agg(F.min("rawCount")).first()[0] >= 2
@@ -212,3 +213,18 @@ def test_an_incomplete_model_is_refused(spark, data, comparison, tmp_path, part,
     Path(current_parts(spark, str(tmp_path)), part).unlink()
     with pytest.raises(ModelUnavailableError, match=message):
         TrainedModel.load(spark, str(tmp_path))
+
+
+def test_a_save_that_stopped_leaves_the_earlier_model_in_use(spark, data, comparison, tmp_path):
+    def save_as(name):
+        TrainedModel.of(data, name, {FAILURE: comparison.classifiers["logistic"]}).save(str(tmp_path))
+        return Path(current_parts(spark, str(tmp_path)))
+
+    def name_in_use():
+        return inspection.saved_model_summary(spark, str(tmp_path)).first().best_model_name
+
+    save_as("first")
+    (save_as("stopped") / "_SUCCESS").unlink()
+    assert name_in_use() == "first"
+    save_as("third")
+    assert name_in_use() == "third"

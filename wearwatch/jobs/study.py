@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.jobs.training import BY_MODEL, Graded, Recipe, holdout_report, pick_winner, write_predictions
+from wearwatch.errors import MissingInputError
+from wearwatch.jobs.training import BY_MODEL, Recipe, holdout_report, pick_winner, write_predictions
 from wearwatch.models.inspection import importance_ranking
 from wearwatch.models.selection import holdout_scores
 from wearwatch.models.trained import TrainedModel
@@ -10,6 +11,7 @@ from wearwatch.models.training_set import TrainingSet
 from wearwatch.operators import correlation, evaluation, history, profiling, reports
 from wearwatch.operators.imputation import clean_labelled
 from wearwatch.operators.splits import random_split
+from wearwatch.runtime import together
 from wearwatch.schema import FAILURE, LABELLED_LAYOUT, LABELS, MODES, READINGS_LAYOUT, TYPE
 from wearwatch.sources.csv_files import Source, read_source
 from wearwatch.sources.tables import write_table, write_tables
@@ -37,7 +39,9 @@ def write_profile(labelled: DataFrame, cleaned: DataFrame, output_dir: str) -> d
     return write_tables(profile, f"{output_dir}/profile")
 
 
-def _write_winner_report(spark: SparkSession, winner: Graded, output_dir: str) -> None:
+def _study_failures(data: TrainingSet, recipe: Recipe, output_dir: str) -> TrainedModel:
+    """Compare the candidates, report on the winner, and save and return it."""
+    winner = pick_winner(data, output_dir, recipe.candidates)
     scores = winner.holdout_scores
     sections = {
         "holdout_metrics": holdout_report(scores),
@@ -46,12 +50,14 @@ def _write_winner_report(spark: SparkSession, winner: Graded, output_dir: str) -
     }
     classifier = winner.model.classifiers[FAILURE]
     if classifier.settings.has_importances:
-        sections["feature_importances"] = importance_ranking(spark, classifier)
+        sections["feature_importances"] = importance_ranking(scores.sparkSession, classifier)
     write_tables(sections, f"{output_dir}/reports")
+    winner.model.save(f"{output_dir}/model")
+    return winner.model
 
 
 def _study_modes(data: TrainingSet, recipe: Recipe, output_dir: str) -> TrainedModel:
-    """Fit and grade every failure-mode family, and return the model that will score."""
+    """Fit and grade every failure-mode family, and save and return the model that will score."""
     fitted = data.fit_each(recipe.mode_candidates, MODES)
     outcomes = evaluation.mode_outcomes(holdout_scores(data, fitted), BY_MODEL)
     sections = {
@@ -59,7 +65,9 @@ def _study_modes(data: TrainingSet, recipe: Recipe, output_dir: str) -> TrainedM
         "mode_metrics": evaluation.class_report(outcomes),
     }
     write_tables(sections, f"{output_dir}/reports")
-    return TrainedModel.of(data, SCORING_FAMILY, fitted[SCORING_FAMILY])
+    model = TrainedModel.of(data, SCORING_FAMILY, fitted[SCORING_FAMILY])
+    model.save(f"{output_dir}/mode_model")
+    return model
 
 
 def _write_findings(predictions: DataFrame, output_dir: str) -> None:
@@ -82,16 +90,15 @@ def run_study(
     """
     labelled = read_source(spark, labelled, LABELLED_LAYOUT)
     readings = read_source(spark, readings, READINGS_LAYOUT)
+    if absent := [mode for mode in MODES if mode not in labelled.columns]:
+        raise MissingInputError(f"The study needs every failure mode, but {', '.join(absent)} is absent.")
     cleaned = write_table(clean_labelled(labelled), output_dir, "cleaned")
-    write_profile(labelled, cleaned, output_dir)
-
     data = TrainingSet.build(cleaned, stress_method="minmax")
-    winner = pick_winner(data, output_dir, recipe.candidates)
-    _write_winner_report(spark, winner, output_dir)
-    winner.model.save(f"{output_dir}/model")
-    mode_model = _study_modes(data.resplit(random_split), recipe, output_dir)
-    mode_model.save(f"{output_dir}/mode_model")
-
-    predictions = write_predictions(mode_model.score(winner.model.score(readings)), output_dir)
+    failure_model, mode_model, _ = together(
+        lambda: _study_failures(data, recipe, output_dir),
+        lambda: _study_modes(data.resplit(random_split), recipe, output_dir),
+        lambda: write_profile(labelled, cleaned, output_dir),
+    )
+    predictions = write_predictions(mode_model.score(failure_model.score(readings)), output_dir)
     _write_findings(predictions, output_dir)
     return predictions

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.models import trees
+from wearwatch.models.trees import DEEPEST, Cut, cut_forest, cut_scores, first_rounds, joined
 from wearwatch.operators.splits import SEED
 from wearwatch.runtime import side_by_side
 from wearwatch.schema import FAILURE, FEATURES, PROBABILITY
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 # Failures lie in the tails of the sensors, which MLlib's default of 32 candidate splits resolves poorly.
 TREE_BINS = 128
+# A forest is grown in groves of this many trees. Its first groves are the same however many follow.
+GROVE_SIZE = 25
 
 
 class Sample(NamedTuple):
@@ -78,6 +80,10 @@ class Settings(ABC):
         """The settings of a larger model that holds this one and as many of ``others`` as it can."""
         return self
 
+    def as_validated(self, others: list["Settings"]) -> "Settings":
+        """The settings that make this variant on its own the way :meth:`enclosing` made it."""
+        return self
+
     def variant_scores(self, model, rows: DataFrame, variants: Mapping[str, "Settings"]) -> DataFrame:
         """The label of ``rows``, and one probability column per named variant that ``model`` encloses."""
         scored = Classifier(self, model).with_probability(rows)
@@ -86,25 +92,30 @@ class Settings(ABC):
 
 @dataclass(frozen=True)
 class Forest(Settings):
-    """Bootstrapped Gini trees that try the square root of the feature count per split."""
+    """Bootstrapped Gini trees that try the square root of the feature count per split.
+
+    Without a ``max_depth`` the model grows with the data, so very large inputs need one. With a greater
+    ``grown_depth``, trees grow that deep first and are then cut back to ``max_depth``.
+    """
 
     trees: int = 100
     max_depth: int | None = None
     min_leaf: int = 1
     min_split: int = 2
+    grown_depth: int = 0
 
     description = "random forest"
     model_class = mllib.RandomForestClassificationModel
-    parts = 8
+    parts = 4
 
     def _fit(self, sample: Sample) -> mllib.RandomForestClassificationModel:
         """Grow the forest in groves, side by side, which is several times faster for deep trees."""
 
-        def grow(grove: int) -> mllib.RandomForestClassificationModel:
+        def grow(first_tree: int) -> mllib.RandomForestClassificationModel:
             return mllib.RandomForestClassifier(
                 labelCol=sample.label,
-                numTrees=len(range(grove, self.trees, self.parts)),
-                maxDepth=trees.DEEPEST,
+                numTrees=min(GROVE_SIZE, self.trees - first_tree),
+                maxDepth=max(self._cut.max_depth, self.grown_depth),
                 minInstancesPerNode=self.min_leaf,
                 impurity="gini",
                 featureSubsetStrategy="sqrt",
@@ -112,24 +123,28 @@ class Forest(Settings):
                 maxBins=TREE_BINS,
                 cacheNodeIds=True,
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-                seed=SEED + (grove << 32),
+                seed=SEED + (first_tree << 32),
             ).fit(sample.rows)
 
-        grown = trees.joined(side_by_side(grow, range(min(self.parts, self.trees)), self.parts))
-        stops_early = self.max_depth is not None or self.min_split > 2 * self.min_leaf
-        return trees.cut_forest(grown, self._cut) if stops_early else grown
+        grown = joined(side_by_side(grow, range(0, self.trees, GROVE_SIZE), self.parts))
+        stops_early = self.grown_depth > self._cut.max_depth or self.min_split > 2 * self.min_leaf
+        return cut_forest(grown, self._cut) if stops_early else grown
 
     @property
-    def _cut(self) -> "trees.Cut":
-        return trees.Cut(self.trees, trees.DEEPEST if self.max_depth is None else self.max_depth, self.min_split)
+    def _cut(self) -> Cut:
+        return Cut(self.trees, DEEPEST if self.max_depth is None else self.max_depth, self.min_split)
 
     def enclosing(self, others: list["Forest"]) -> "Forest":
-        return Forest(trees=max(other.trees for other in others), min_leaf=self.min_leaf)
+        deepest = max(others, key=lambda other: other._cut.max_depth)
+        return Forest(max(other.trees for other in others), deepest.max_depth, self.min_leaf)
+
+    def as_validated(self, others: list["Forest"]) -> "Forest":
+        return replace(self, grown_depth=self.enclosing(others)._cut.max_depth)
 
     def variant_scores(self, model, rows: DataFrame, variants: Mapping[str, "Forest"]) -> DataFrame:
         if set(variants.values()) == {self}:
             return super().variant_scores(model, rows, variants)
-        return trees.cut_scores(model, rows, {name: variant._cut for name, variant in variants.items()})
+        return cut_scores(model, rows, {name: variant._cut for name, variant in variants.items()})
 
 
 @dataclass(frozen=True)
@@ -161,7 +176,7 @@ class Boosting(Settings):
 
     def variant_scores(self, model, rows: DataFrame, variants: Mapping[str, "Boosting"]) -> DataFrame:
         for name, variant in variants.items():
-            rows = Classifier(variant, trees.first_rounds(model, variant.rounds)).with_probability(rows, name)
+            rows = Classifier(variant, first_rounds(model, variant.rounds)).with_probability(rows, name)
         return rows.select(FAILURE, *variants)
 
 

@@ -194,4 +194,4 @@ def grid_search(data: TrainingSet, family: str, grid: Grid | None = None, folds:
     validation = cross_validate(data, candidates, stratified_folds(data, folds))
     areas = [validation[candidate].mean for candidate in candidates]
     best = best_of(dict(enumerate(areas)))
-    return Search(points, areas, best, data.fit(candidates[best]))
+    return Search(points, areas, best, data.fit(candidates[best].as_validated(candidates)))

@@ -6,6 +6,8 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from wearwatch.schema import FAILURE, FEATURES, REASON
 from wearwatch.sources import files
 
 _SETTINGS_BY_KIND = {kind.__name__: kind for kind in (Forest, Boosting, Logistic)}
+_VERSIONS = "v" + "[0-9]" * 6
 
 
 @dataclass(frozen=True)
@@ -96,12 +99,12 @@ class TrainedModel:
     def save(self, folder: str) -> None:
         """Make this the model of ``folder``, in place of any earlier one.
 
-        The parts go to a new subfolder, and ``current.json`` is pointed at it last. Until then readers keep
+        The parts go to the next numbered subfolder, which is marked complete last. Until then readers keep
         getting the earlier model whole.
         """
         spark = self.preparation.types.sparkSession
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        parts = f"{folder}/{version}"
+        earlier = [int(path.rpartition("/v")[2]) for path in files.matching(spark, f"{folder}/{_VERSIONS}")]
+        parts = f"{folder}/v{max(earlier, default=0) + 1:06}"
         self.preparation.save(parts)
         entries = side_by_side(
             lambda label: _save_classifier(self.classifiers[label], f"{parts}/classifiers/{label}"), self.classifiers
@@ -114,7 +117,7 @@ class TrainedModel:
         }
         for name, document in documents.items():
             files.write_json(spark, f"{parts}/{name}.json", document)
-        files.write_json(spark, f"{folder}/current.json", {"version": version})
+        files.mark_complete(spark, parts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TrainedModel":
@@ -130,10 +133,10 @@ class TrainedModel:
 
 def current_parts(spark: SparkSession, folder: str) -> str:
     """The subfolder that holds the parts of the model saved last."""
-    pointer = files.read_json(spark, f"{folder}/current.json")
-    if pointer is None:
+    markers = files.matching(spark, f"{folder}/{_VERSIONS}/_SUCCESS")
+    if not markers:
         raise ModelUnavailableError(f"No saved model found in {folder}. Train one first.")
-    return f"{folder}/{pointer['version']}"
+    return f"{folder}/{markers[-1].split('/')[-2]}"
 
 
 def read_part(spark: SparkSession, parts: str, name: str) -> dict[str, Any]:
@@ -158,4 +161,7 @@ def _load_classifier(spark: SparkSession, entry: dict[str, Any], path: str) -> C
         return Classifier(settings, entry["constant"])
     if not all(files.is_complete(spark, f"{path}/{part}") for part in ("metadata", "data")):
         raise ModelUnavailableError(f"The classifier is missing from {path}. Train it again.")
-    return Classifier(settings, settings.model_class.load(path))
+    try:
+        return Classifier(settings, settings.model_class.load(path))
+    except (Py4JJavaError, PySparkException) as error:
+        raise ModelUnavailableError(f"The classifier in {path} cannot be read. Train it again.") from error

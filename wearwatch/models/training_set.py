@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import ChainMap
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -26,7 +27,7 @@ Task = tuple[Settings, Hashable]
 
 # A fit makes hundreds of passes, so a task should have enough rows to outweigh the cost of starting it.
 MIN_ROWS_PER_TASK = 50_000
-MAX_CONCURRENT_FITS = 18
+MAX_CONCURRENT_FITS = 20
 
 
 def with_feature_vector(prepared: DataFrame, scaler: Scaler) -> DataFrame:
@@ -108,15 +109,16 @@ class TrainingSet:
     def run_fits(self, work: Callable[[Settings, Any], Any], tasks: Sequence[Task]) -> dict[Task, Any]:
         """Call ``work`` on every task, as many at a time as keeps the cores busy.
 
-        Each running fit caches its own copy of the rows, so data that fills the cluster runs two at a time.
+        Each running fit caches its own copy of the rows, so fewer run at once as the data grows.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         room = min(MAX_CONCURRENT_FITS, 6 * cores // _task_count(self.counts[TRAIN]["rows"]))
-        results = {}
-        for parts in sorted({settings.parts for settings, _ in tasks}):
+
+        def run_alike(parts: int) -> dict[Task, Any]:
             alike = [task for task in tasks if task[0].parts == parts]
-            results.update(zip(alike, side_by_side(lambda task: work(*task), alike, max(2, room // parts))))
-        return results
+            return dict(zip(alike, side_by_side(lambda task: work(*task), alike, max(2, room // parts))))
+
+        return dict(ChainMap(*side_by_side(run_alike, {settings.parts for settings, _ in tasks})))
 
     def fit(self, settings: Settings, label: str = FAILURE) -> Classifier:
         """Learn one label from all training rows."""

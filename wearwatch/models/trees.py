@@ -6,7 +6,6 @@ that, a parameter search needs far fewer fits, and forests gain the minimum spli
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -41,15 +40,15 @@ class Cut(NamedTuple):
 
 
 def joined(groves: Sequence[RandomForestClassificationModel]) -> RandomForestClassificationModel:
-    """One forest with the trees of all groves, taken in turn."""
+    """One forest with the trees of all groves, in order."""
     context = SparkSession.active().sparkContext
     classes = context._jvm.org.apache.spark.ml.classification
-    in_turn = [tree for turn in zip_longest(*[grove._java_obj.trees() for grove in groves]) for tree in turn if tree]
-    all_trees = context._gateway.new_array(classes.DecisionTreeClassificationModel, len(in_turn))
-    all_trees[:] = in_turn
+    members = [tree for grove in groves for tree in grove._java_obj.trees()]
+    all_trees = context._gateway.new_array(classes.DecisionTreeClassificationModel, len(members))
+    all_trees[:] = members
     first = groves[0]
     forest = classes.RandomForestClassificationModel(first.uid, all_trees, first.numFeatures, first.numClasses)
-    return RandomForestClassificationModel(forest.set(forest.numTrees(), len(in_turn)))
+    return RandomForestClassificationModel(forest.set(forest.numTrees(), len(members)))
 
 
 def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
@@ -84,26 +83,24 @@ def _node_table(spark: SparkSession, saved_forest: str) -> DataFrame:
 def cut_forest(forest: RandomForestClassificationModel, cut: Cut) -> RandomForestClassificationModel:
     """The forest with each tree shortened by ``cut``, made by unlinking children in its saved node table."""
     spark = SparkSession.active()
-    grown, shortened = new_folder(spark, "forest"), new_folder(spark, "cut-forest")
-    forest.save(grown)
     node = F.col("nodeData")
     as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-    nodes = _node_table(spark, grown).withColumn("nodeData", F.when(cut.ends_at_node(), as_leaf).otherwise(node))
-    nodes.select("treeID", "nodeData").write.parquet(f"{shortened}/data")
-    for part in ("metadata", "treesMetadata"):
-        files.copy(spark, f"{grown}/{part}", f"{shortened}/{part}")
-    return RandomForestClassificationModel.load(shortened)
+    cut_node = F.when(cut.ends_at_node(), as_leaf).otherwise(node).alias("nodeData")
+    with files.OwnFolders(spark) as scratch:
+        grown, shortened = (scratch.claim(new_folder(spark, "forest")) for _ in range(2))
+        forest.save(grown)
+        _node_table(spark, grown).select("treeID", cut_node).write.parquet(f"{shortened}/data")
+        for part in ("metadata", "treesMetadata"):
+            files.copy(spark, f"{grown}/{part}", f"{shortened}/{part}")
+        return RandomForestClassificationModel.load(shortened)
 
 
-def _leaf_votes(forest: RandomForestClassificationModel, cuts: Mapping[str, Cut]) -> DataFrame:
+def _leaf_votes(nodes: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
     """Per tree and leaf, the probability that its rows get under each cut.
 
     Nodes are numbered depth first, so the ancestor that takes over from a leaf which is cut away is the
     last node before it that stays.
     """
-    spark = SparkSession.active()
-    grown = new_folder(spark, "forest")
-    forest.save(grown)
     classes = F.col("nodeData.impurityStats")
     failing_share = F.coalesce(F.try_divide(classes[1], classes[0] + classes[1]), F.lit(0.0))
     is_leaf = F.col("nodeData.leftChild") < 0
@@ -113,13 +110,17 @@ def _leaf_votes(forest: RandomForestClassificationModel, cuts: Mapping[str, Cut]
         for name, cut in cuts.items()
     ]
     leaf_number = F.when(is_leaf, F.count_if(is_leaf).over(depth_first) - 1).cast("int")
-    return _node_table(spark, grown).select("treeID", leaf_number.alias("leaf"), *votes).dropna(subset="leaf")
+    return nodes.select("treeID", leaf_number.alias("leaf"), *votes).dropna(subset="leaf")
 
 
 def cut_scores(forest: RandomForestClassificationModel, rows: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
     """The label of ``rows`` and their probability under each named cut, from one walk down each tree."""
     vote_of = {name: f"vote_{cut.max_depth}_{cut.min_split}" for name, cut in cuts.items()}
-    votes = checkpointed(_leaf_votes(forest, {vote_of[name]: cut for name, cut in cuts.items()}))
+    with files.OwnFolders(rows.sparkSession) as scratch:
+        grown = scratch.claim(new_folder(rows.sparkSession, "forest"))
+        forest.save(grown)
+        nodes = _node_table(rows.sparkSession, grown)
+        votes = checkpointed(_leaf_votes(nodes, {vote_of[name]: cut for name, cut in cuts.items()}))
     leaves = vector_to_array(F.col("leaves")).cast("array<int>")
     reached = forest.transform(rows, {forest.leafCol: "leaves"}).select(
         ID, FAILURE, F.posexplode(leaves).alias("treeID", "leaf")

@@ -53,8 +53,12 @@ class SensorStatistics:
     def filled(self) -> dict[str, SensorSummary]:
         """Each sensor's statistics after filling by type; the deviation is the population's."""
         value = F.coalesce("value", F.try_element_at(TYPE_MEDIANS, F.col("sensor")))
-        counts = self._by_type.counts.join(self.type_lookup, TYPE, "left")
-        overall = Distribution(counts.select("sensor", value.alias("value"), "occurrences"), ["sensor"])
+        counts = (
+            self._by_type.counts.join(self.type_lookup, TYPE, "left")
+            .groupBy("sensor", value.alias("value"))
+            .agg(F.sum("occurrences").alias("occurrences"))
+        )
+        overall = Distribution(counts, ["sensor"])
         summaries = dict.fromkeys(SENSORS, SensorSummary())
         for row in overall.summary(q2=0.5, q3=0.75).where("value_count > 0").collect():
             deviation = math.sqrt(row.squared_deviations / row.value_count)

@@ -12,7 +12,7 @@ from wearwatch.operators.aggregates import aggregate_rows
 from wearwatch.operators.imputation import SensorStatistics, fill_by_type, fill_with
 from wearwatch.operators.scaling import Scaler, scaler_from_json, scaler_to_json
 from wearwatch.operators.validation import valid_readings
-from wearwatch.runtime import broadcast_if_small
+from wearwatch.runtime import broadcast_if_small, together
 from wearwatch.schema import FEATURES, HIGH_WEAR, ID, REASON, SENSORS, STRESS, TYPE, TYPE_CODE, WEAR
 from wearwatch.sources import files
 from wearwatch.sources.tables import write_table
@@ -38,11 +38,13 @@ class Preparation:
     def fit(cls, readings: DataFrame, stress_method: str = "zscore") -> "Preparation":
         """Learn from every row of ``readings``, labelled or not."""
         statistics = SensorStatistics(readings)
+        types = statistics.types
+        coded, filled = together(lambda: broadcast_if_small(features.with_type_codes(types)), lambda: statistics.filled)
         return cls(
-            types=broadcast_if_small(features.with_type_codes(statistics.types)),
+            types=coded,
             overall_medians=statistics.overall_medians,
-            wear_threshold=statistics.filled[WEAR].upper_quartile,
-            stress=features.fit_stress(statistics.filled, stress_method),
+            wear_threshold=filled[WEAR].upper_quartile,
+            stress=features.fit_stress(filled, stress_method),
         )
 
     def training_table(self, labelled: DataFrame) -> DataFrame:

@@ -120,20 +120,25 @@ def histograms(counts: DataFrame, key: str, bounds: Mapping[str, Bounds], bins:
 
     The bins have equal width, empty ones are shown, and the last one holds the maximum.
     """
-    spans = []
+    entries = []
     for name, (least, greatest) in bounds.items():
         low, high = (least - 0.5, greatest + 0.5) if least == greatest else (least, greatest)
-        spans.append(record(**{key: name}, low=low, width=high - low))
-    axes = grid(counts.sparkSession).select(
-        F.inline(F.array(*spans).cast(f"array<struct<{key}: string, low: double, width: double>>"))
+        entries += [F.lit(name), record(low=low, width=high - low)]
+    spans = F.create_map(*entries).cast("map<string, struct<low: double, width: double>>")
+    bin_number = f"int(least(floor(try_divide({bins} * (value - span.low), span.width)), {bins - 1})) AS bin"
+    binned = (
+        counts.where(F.isnotnull("value"))
+        .withColumn("span", F.try_element_at(spans, key))
+        .selectExpr(key, "span.*", bin_number, "occurrences")
+    )
+    empty_bins = (
+        grid(counts.sparkSession, bin=range(bins), occurrences=[0])
+        .select("*", F.explode(spans).alias(key, "span"))
+        .select(key, "span.*", "bin", "occurrences")
     )
-    bin_number = F.expr(f"int(least(floor(try_divide({bins} * (value - low), width)), {bins - 1})) AS bin")
-    binned = counts.where(F.isnotnull("value")).join(F.broadcast(axes), key)
-    empty_bins = axes.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
     return (
-        binned.select(*axes.columns, bin_number, "occurrences")
-        .union(empty_bins)
-        .groupBy(*axes.columns, "bin")
+        binned.unionByName(empty_bins)
+        .groupBy(key, "low", "width", "bin")
         .agg(F.sum("occurrences").alias("row_count"))
         .selectExpr(
             key,

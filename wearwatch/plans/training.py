@@ -163,12 +163,13 @@ def publish_model_if_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, readings = _labelled(spark, data_dir), _readings(spark, data_dir)
     work_dir, publish_dir = new_folder(spark, "release-work"), new_folder(spark, "published")
     total = readings.count()
+    mean_in_any_order = F.avg(F.col(PROBABILITY).cast("decimal(21, 20)")).cast("double")
     attempts = []
     for attempt in (1, 2):
         trained, published = publishing.publish_if_missing(
             spark, labelled, readings, work_dir, publish_dir, family="logistic_regression"
         )
-        rows, mean_probability = published.agg(F.count("*"), F.avg(PROBABILITY)).first()
+        rows, mean_probability = published.agg(F.count("*"), mean_in_any_order).first()
         attempts.append((attempt, trained, rows, total - rows, mean_probability))
     layout = "attempt int, trained boolean, published_rows long, rejected_rows long, mean_probability double"
     return spark.createDataFrame(attempts, layout)

@@ -31,6 +31,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder that was filled by several writes the way Spark marks its own."""
+    system, location = _locate(spark, f"{path}/_SUCCESS")
+    system.create(location).close()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches anything."""
     system, location = _locate(spark, pattern)
@@ -80,3 +86,29 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small file or folder to a path that does not exist yet."""
     settings = spark._jsc.hadoopConfiguration()
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
+class OwnFolders:
+    """Remembers which folders this run created, so that it can clear those away and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: list[str] = []
+
+    def claim(self, path: str) -> str:
+        """Note a folder that is about to be written. One that is already there never becomes ours."""
+        if not exists(self._spark, path):
+            self._created.append(path)
+        return path
+
+    def clear(self) -> None:
+        """Remove the folders that were created since the last clearing."""
+        while self._created:
+            system, location = _locate(self._spark, self._created.pop())
+            system.delete(location, True)
+
+    def __enter__(self) -> "OwnFolders":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.clear()

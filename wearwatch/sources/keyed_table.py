@@ -6,7 +6,6 @@ stop at any point leaves the table as it was before or after a whole upsert.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +17,19 @@ from wearwatch.sources.tables import write_table
 _VERSION = "_version"
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per value of its non-null ``keys``, written by one job at a time.
 
-    Folders older than the latest snapshot are no longer read. They are left to the storage's retention rules.
+    A long-running writer clears away its own folders once two newer snapshots exist, which leaves readers
+    time to finish. What earlier runs wrote is never removed.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    changes_per_snapshot: int = 20
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], changes_per_snapshot: int = 20):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.changes_per_snapshot = changes_per_snapshot
+        self._superseded, self._current = files.OwnFolders(spark), files.OwnFolders(spark)
 
     def _versions(self, kind: str) -> list[int]:
         markers = files.matching(self.spark, f"{self.path}/{kind}/*/_SUCCESS")
@@ -37,7 +38,9 @@ class KeyedTable:
     def _state(self) -> tuple[int | None, list[int]]:
         """The version of the latest snapshot, and those of the changes made to it."""
         snapshot = max(self._versions("snapshots"), default=None)
-        return snapshot, [] if snapshot is None else self._versions(f"changes/{snapshot}")
+        if snapshot is None:
+            return None, []
+        return snapshot, [version for version in self._versions("changes") if version > snapshot]
 
     def latest_version(self) -> int | None:
         """The version of the last completed upsert; None for a table that was never written."""
@@ -52,19 +55,24 @@ class KeyedTable:
         rows = self.spark.read.parquet(f"{self.path}/snapshots/{snapshot}")
         if not changes:
             return rows
-        changed = self.spark.read.parquet(*[f"{self.path}/changes/{snapshot}/{version}" for version in changes])
+        changed = self.spark.read.parquet(*[f"{self.path}/changes/{version}" for version in changes])
         newest = changed.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row"))
-        return newest.select("row.*").unionByName(rows.join(changed, list(self.keys), "left_anti"))
+        return newest.select("row.*").unionByName(rows.join(changed, self.keys, "left_anti"))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, at most one per key. Repeating the latest version changes nothing."""
         snapshot, changes = self._state()
         if snapshot is None:
-            write_table(rows, self.path, f"snapshots/{version}")
+            self._write(rows, f"snapshots/{version}")
             return
         if version < max(changes, default=snapshot):
             raise ValueError(f"Version {version} is older than what {self.path} already holds.")
-        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        write_table(stamped, self.path, f"changes/{snapshot}/{version}")
+        self._write(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), f"changes/{version}")
         if version > snapshot and len({*changes, version}) >= self.changes_per_snapshot:
-            write_table(self.read(), self.path, f"snapshots/{version}")
+            expired, self._superseded, self._current = self._superseded, self._current, files.OwnFolders(self.spark)
+            self._write(self.read(), f"snapshots/{version}")
+            expired.clear()
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        self._current.claim(f"{self.path}/{name}")
+        write_table(rows, self.path, name)

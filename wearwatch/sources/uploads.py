@@ -64,13 +64,13 @@ def _lines_of_table(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _lines_of_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """Read files in splits, and number their lines from each split's size.
 
-    A file's id is a hash of its path, and its time of upload is when it was last modified.
+    A file counts as uploaded when it was last modified. Its id is a hash of that time and its path.
     """
     if not files.any_match(spark, folder):
         raise MissingInputError(f"The uploads are missing: nothing found at {folder}.")
     lines = checkpointed(
         spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,CSV,csv.gz}").select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
             F.col("_metadata.file_block_start").alias("split"),
