@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wearwatch.runtime import checkpointed
 
 # A block holds at most 2 ** BLOCK_BITS rows.
-BLOCK_BITS = 18
+BLOCK_BITS = 16
 
 
 def running_totals(
