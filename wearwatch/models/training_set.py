@@ -84,10 +84,12 @@ class TrainingSet:
     def _standardized(cls, preparation: Preparation, table: DataFrame) -> "TrainingSet":
         labels = label_columns(table)
         sizes = [F.count("*").alias("rows"), *[F.sum(label).alias(label) for label in labels]]
+        counted, scaler = together(
+            table.groupBy(SPLIT).agg(F.struct(*sizes)).collect,
+            lambda: fit_scaler(table.where(F.col(SPLIT) == TRAIN), FEATURES),
+        )
         counts = {split: dict.fromkeys(["rows", *labels], 0) for split in (TRAIN, HOLDOUT)}
-        for split, found in table.groupBy(SPLIT).agg(F.struct(*sizes)).collect():
-            counts[split] = found.asDict()
-        scaler = fit_scaler(table.where(F.col(SPLIT) == TRAIN), FEATURES)
+        counts |= {split: found.asDict() for split, found in counted}
         vectors = with_feature_vector(table, scaler).coalesce(_task_count(counts[TRAIN]["rows"]))
         return cls(preparation, scaler, table, checkpointed(vectors), counts)
 

@@ -4,100 +4,100 @@ Rows that lack the same columns count for the same pairs. So the scan only keeps
 per pattern of nulls, and each pair then adds up the patterns that have both of its columns.
 """
 
+import statistics
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.functions.numbers import finite, sum_or_zero
 from wearwatch.operators.aggregates import grid
 from wearwatch.operators.cleaning import label_columns
 from wearwatch.operators.features import fit_type_codes
 from wearwatch.runtime import checkpointed
 from wearwatch.schema import SENSORS, TYPE, TYPE_CODE
 
-# Sums of products lose precision far from zero, so each column is first shifted by a typical value of its own.
 _ROWS_FOR_A_TYPICAL_VALUE = 200
 
 
-def _moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and null pattern: ``rows``, and by column ``sums``, ``least``, ``greatest`` and ``products``."""
+def _near_zero(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Each column less a typical value of its own. That changes no correlation, but keeps large sums precise."""
     some_rows = frame.select(*columns).take(_ROWS_FOR_A_TYPICAL_VALUE)
-    shifted = []
-    for place, column in enumerate(columns):
-        values = sorted(row[place] for row in some_rows if row[place] is not None) or [0]
-        shifted.append((F.col(column) - float(values[len(values) // 2])).alias(f"x{place}"))
-    places = range(len(columns))
+    return [
+        F.col(column) - float(statistics.median([row[column] for row in some_rows if row[column] is not None] or [0]))
+        for column in columns
+    ]
 
-    def each(template: str) -> str:
-        return f"array({', '.join(template.format(f'x{place}') for place in places)})"
 
-    def products(row: int) -> str:
-        return f"array({', '.join(f'sum(x{min(row, place)} * x{max(row, place)})' for place in places)})"
+def _moments(frame: DataFrame, variables: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Partial sums for each pair of variable numbers ``a`` and ``b``, over rows that have both.
 
+    ``total``, ``squares``, ``least`` and ``greatest`` describe ``a``; ``product`` is the sum of ``a`` times ``b``.
+    """
+    names = [f"x{number}" for number in range(len(variables))]
+    null_pattern = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0L)" for bit, name in enumerate(names)))
     return (
-        frame.select(*by, *shifted)
-        .groupBy(*by, *[F.isnull(f"x{place}") for place in places])
+        frame.select(*by, *[variable.alias(name) for variable, name in zip(variables, names)])
+        .withColumn("null_pattern", null_pattern)
+        .select("*", F.posexplode(F.array(*names)).alias("a", "x"))
+        .groupBy(*by, "null_pattern", "a")
         .agg(
             F.count("*").alias("rows"),
-            F.expr(each("sum({})")).alias("sums"),
-            F.expr(each("min({})")).alias("least"),
-            F.expr(each("max({})")).alias("greatest"),
-            F.array(*[F.expr(products(row)) for row in places]).alias("products"),
+            F.sum("x").alias("total"),
+            F.min("x").alias("least"),
+            F.max("x").alias("greatest"),
+            F.array(*[F.expr(f"sum(x * {name})") for name in names]).alias("products"),
         )
-    )
-
-
-def _with_group_constant(moments: DataFrame, value: Column) -> DataFrame:
-    """Add one more variable, which is the same for all rows of a group."""
-    total = F.col("rows") * value
-    sums = F.array_append("sums", total)
-    widened = F.zip_with("products", "sums", lambda row, row_sum: F.array_append(row, row_sum * value))
-    return moments.select(
-        "rows",
-        sums.alias("sums"),
-        F.array_append("least", value).alias("least"),
-        F.array_append("greatest", value).alias("greatest"),
-        F.array_append(widened, F.transform(sums, lambda other: other * value)).alias("products"),
+        .select("*", F.get("products", "a").alias("squares"), F.posexplode("products").alias("b", "product"))
+        .where(F.isnotnull("product"))
+        .drop("null_pattern", "products")
     )
 
 
 def _pairwise(moments: DataFrame, names: Sequence[str]) -> DataFrame:
-    places = list(range(len(names)))
-    shared = (
-        moments.withColumn("a", F.explode(F.lit(places)))
-        .withColumn("b", F.explode(F.lit(places)))
-        .where("sums[a] IS NOT NULL AND sums[b] IS NOT NULL")
-    )
-    spread = "(sum(products[{0}][{1}]) - sum(sums[{0}]) * sum(sums[{1}]) / sum(rows))".format
-    varies = "min(least[{0}]) < max(greatest[{0}])".format
-    coefficient = f"try_divide({spread('a', 'b')}, sqrt({spread('a', 'a')}) * sqrt({spread('b', 'b')}))"
-    pairs = (
-        shared.unionByName(grid(moments.sparkSession, a=places, b=places), allowMissingColumns=True)
+    every_pair = grid(moments.sparkSession, a=range(len(names)), b=range(len(names)))
+    spread = F.sqrt(F.sum("squares") - F.sum("total") ** 2 / F.sum("rows"))
+    sides = (
+        moments.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("a", "b")
         .agg(
-            F.expr("coalesce(sum(rows), 0)").alias("pair_rows"),
-            F.expr(f"if({varies('a')} AND {varies('b')}, nanvl({coefficient}, NULL), NULL)").alias("r"),
+            sum_or_zero("rows").alias("pair_rows"),
+            F.sum("product").alias("product"),
+            F.sum("total").alias("total"),
+            F.when(F.min("least") < F.max("greatest"), spread).alias("spread"),
         )
     )
-    return pairs.select(
-        F.get(F.lit(list(names)), "a").alias("variable_a"),
-        F.get(F.lit(list(names)), "b").alias("variable_b"),
-        "pair_rows",
-        F.expr("if(a = b OR abs(r) > 1, signum(r), r)").alias("correlation"),
+    opposite = sides.selectExpr("b AS a", "a AS b", "total AS other_total", "spread AS other_spread")
+    coefficient = F.expr("try_divide(product - try_divide(total * other_total, pair_rows), spread * other_spread)")
+    return (
+        sides.join(opposite, ["a", "b"])
+        .withColumn("r", finite(coefficient))
+        .select(
+            F.get(F.lit(list(names)), "a").alias("variable_a"),
+            F.get(F.lit(list(names)), "b").alias("variable_b"),
+            "pair_rows",
+            F.expr("if(a = b OR abs(r) > 1, signum(r), r)").alias("correlation"),
+        )
     )
 
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The coefficient of each ordered pair of numeric columns; null if either is constant on their shared rows."""
-    return _pairwise(_moments(frame, columns), columns)
+    return _pairwise(checkpointed(_moments(frame, _near_zero(frame, columns))), columns)
 
 
 def reading_correlations(cleaned: DataFrame) -> DataFrame:
     """:func:`correlations` among the sensors, the labels and the coded machine type of a cleaned table.
 
-    The codes depend on which types occur, so they join in after the scan instead of costing one of their own.
+    The codes depend on which types occur. Rather than scan once more to find out, the sums are kept per
+    type with a code of 1, and multiplied by the true code afterwards.
     """
     columns = [*SENSORS, *label_columns(cleaned)]
-    moments = checkpointed(_moments(cleaned, columns, [TYPE]))
-    coded = moments.join(fit_type_codes(moments), TYPE, "left")
-    return _pairwise(_with_group_constant(coded, F.col(TYPE_CODE).cast("double")), [*columns, TYPE_CODE])
+    stand_in = F.when(F.isnotnull(TYPE), 1.0)
+    moments = checkpointed(_moments(cleaned, [*_near_zero(cleaned, columns), stand_in], [TYPE]))
+    of_a, of_b = (F.when(F.col(side) == len(columns), F.col(TYPE_CODE)).otherwise(1.0) for side in ("a", "b"))
+    factors = {"total": of_a, "least": of_a, "greatest": of_a, "squares": of_a * of_a, "product": of_a * of_b}
+    coded = moments.join(fit_type_codes(moments), TYPE, "left").withColumns(
+        {moment: F.col(moment) * factor for moment, factor in factors.items()}
+    )
+    return _pairwise(coded, [*columns, TYPE_CODE])

@@ -19,7 +19,7 @@ HOLDOUT = "holdout"
 CLASS_POSITION = "class_position"
 
 _HASH_BITS = 64
-_BLOCK_BITS = 16
+_BLOCKS_PER_TASK = 16
 
 
 def _draw(seed: int) -> Column:
@@ -51,7 +51,8 @@ def stratified_split(
     deals folds. The leading bits of the hash cut a class into even blocks, so no task ranks a whole class.
     """
     share = _checked_share(holdout_share)
-    block = F.shiftright(_draw(seed), _HASH_BITS - _BLOCK_BITS)
+    blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.shiftright(_draw(seed), _HASH_BITS - blocks.bit_length())
     ranked = totals_across_blocks(rows, [label], block, [_draw(seed), ID], {"rows": F.lit(1)})
     ranked = ranked.withColumnsRenamed({"rows_so_far": CLASS_POSITION, "rows_total": "class_rows"})
     held_out = (F.col(CLASS_POSITION) - 1) * share.denominator < F.col("class_rows") * share.numerator
