@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, whose time goes into compiling unless compiled code is reused.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -50,6 +50,16 @@ def test_a_plant_csv_is_read_by_header_name(spark, tmp_path):
     assert row.fp_predito == 1
 
 
+def test_a_csv_with_one_record_per_line_is_split_between_tasks(spark, tmp_path, setting):
+    lines = [f"\ufeff{HEADER}", *[f'{number},"a,""b",L,1,2,3,4,5,6' for number in range(300)]]
+    (tmp_path / "readings.csv").write_bytes("\r\n".join(lines).encode())
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    readings = read_source(spark, f"{tmp_path}/readings.csv", READINGS_LAYOUT)
+    assert column(readings, "id") == list(range(300))
+    assert set(column(readings, "id_produto")) == {'a,"b'}
+    assert readings.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nothing found at"):
         read_source(spark, f"{tmp_path}/absent.csv", READINGS_LAYOUT)

@@ -56,14 +56,16 @@ class Case:
         self.assert_reaches(scored[PROBABILITY][worn].mean() / scored[PROBABILITY].mean(), lift)
 
 
-@pytest.fixture(params=["tiny", pytest.param("full", marks=pytest.mark.full_models)])
-def case(request, spark, monkeypatch):
+@pytest.fixture(scope="module", params=["tiny", pytest.param("full", marks=pytest.mark.full_models)])
+def case(request, spark):
     if request.param == "full":
-        return Case(spark, request.getfixturevalue("larger_sample_dir"), full=True)
-    for table, tiny in ((CANDIDATES, TINY_CANDIDATES), (GRIDS, TINY_GRIDS)):
-        for family, value in tiny.items():
-            monkeypatch.setitem(table, family, value)
-    return Case(spark, request.getfixturevalue("awkward_dir"), full=False)
+        yield Case(spark, request.getfixturevalue("larger_sample_dir"), full=True)
+        return
+    with pytest.MonkeyPatch.context() as patch:
+        for table, tiny in ((CANDIDATES, TINY_CANDIDATES), (GRIDS, TINY_GRIDS)):
+            for family, value in tiny.items():
+                patch.setitem(table, family, value)
+        yield Case(spark, request.getfixturevalue("awkward_dir"), full=False)
 
 
 def roc_area(labels, scores):

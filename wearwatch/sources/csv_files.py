@@ -61,12 +61,15 @@ def with_types(cells: DataFrame, layout: T.StructType) -> DataFrame:
     return cells.withColumns(converted)
 
 
-def read_csv(spark: SparkSession, path: str, layout: T.StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: T.StructType, multiline: bool | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with one and the same header, by column name.
 
-    Cells may hold line breaks, which makes each file the work of one task. For very large files with one
-    record per line, ``multiline=False`` lets Spark split them.
+    Spark can split a file between tasks only if no cell holds a line break. Unless ``multiline`` says so, a
+    quick look for a line that ends inside quotes finds out whether any does.
     """
+    if multiline is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     cells = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     return with_types(cells.withColumnsRenamed({csv_header(name): name for name in layout.names}), layout)
 
