@@ -5,7 +5,8 @@ and grids on the larger sample, where they must also reach their quality floors.
 """
 
 import math
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.comparing import run_sql
 from wearwatch.models.classifiers import CANDIDATES, Boosting, Forest, Logistic
 from wearwatch.models.selection import GRIDS
 from wearwatch.plans import preparation_sql, service_sql, streams, training
+from wearwatch.plans.catalog import named_queries
 from wearwatch.schema import FEATURES, PREDICTED, PROBABILITY, SERVED_CLASS, WEAR
 
 HOLDOUT_FLOORS = {"random_forest": 0.87, "gradient_boosting": 0.87, "deep_boosting": 0.85, "logistic_regression": 0.77}
@@ -25,10 +27,14 @@ class Case:
     spark: object
     data_dir: str
     full: bool
+    started: dict = field(default_factory=dict)
 
-    def run(self, query):
+    def compute(self, query):
         return query(self.spark, self.data_dir).toPandas()
 
+    def run(self, query):
+        return self.started[query].result() if query in self.started else self.compute(query)
+
     def sql(self, statement):
         return run_sql(statement, self.data_dir).to_pandas()
 
@@ -61,11 +67,16 @@ def case(request, spark):
     if request.param == "full":
         yield Case(spark, request.getfixturevalue("larger_sample_dir"), full=True)
         return
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         for table, tiny in ((CANDIDATES, TINY_CANDIDATES), (GRIDS, TINY_GRIDS)):
             for family, value in tiny.items():
                 patch.setitem(table, family, value)
-        yield Case(spark, request.getfixturevalue("awkward_dir"), full=False)
+        case = Case(spark, request.getfixturevalue("awkward_dir"), full=False)
+        # Tiny fits leave most cores idle, so unless only a few tests are selected, all queries start at once.
+        if sum(test.module is request.module for test in request.session.items) > 10:
+            queries = [query for query in named_queries().values() if query.__module__ == training.__name__]
+            case.started.update({query: pool.submit(case.compute, query) for query in queries})
+        yield case
 
 
 def roc_area(labels, scores):
@@ -88,6 +99,12 @@ def test_each_family_scores_both_splits(case, family):
     case.assert_reaches(roc_area(holdout.falha_maquina, holdout[PROBABILITY]), HOLDOUT_FLOORS[family])
 
 
+def test_logistic_weights(case):
+    weights = case.run(training.fit_logistic_weights)
+    assert list(weights.term) == [*FEATURES, "intercept"] and set(weights.rows_used) == {len(case.usable)}
+    assert 0 < weights.objective.max() < len(case.usable) * math.log(2)
+
+
 def test_feature_importance(case):
     ranking = case.run(training.feature_importance).set_index("feature")
     assert set(ranking.index) == set(FEATURES) and ranking.importance.sum() == pytest.approx(1)
