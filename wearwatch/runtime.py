@@ -2,21 +2,33 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import wearwatch
 from wearwatch.errors import WearwatchError
 
+# Code that runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(wearwatch)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# Small row groups, measured from the first row on, keep tables with very wide rows splittable.
+_SCRATCH_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,6 +57,35 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block, and then put the caller's own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpointed` for large results: a compressed table whose columns can be read apart.
+
+    The shuffle files behind it are released as soon as it is written, so a job in several steps needs disk
+    for its largest step only.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, purpose)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.options(**_SCRATCH_TABLE_OPTIONS).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure a stored lookup table and mark it for broadcast only if it is small.
 
