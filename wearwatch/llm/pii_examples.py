@@ -60,11 +60,11 @@ def _corpus_phrases(docs: DataFrame, count: int) -> list[str]:
     return ["", *(phrase for _, phrase in drawn.collect())]
 
 
-def planted_examples(docs: DataFrame, count: int = 8000, phrases: int = 200) -> DataFrame:
+def planted_examples(docs: DataFrame, count: int = 8000, phrases: int = 200, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its ``spans`` of personal data, set in ``phrases`` stretches of ``docs``."""
 
     def draw(salt: Column | int, choices: Column) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(salt)), choices).cast("int")
+        return F.pmod(F.xxhash64(F.lit(seed), "id", F.lit(salt)), choices).cast("int")
 
     def one_of(salt: int, choices: Column) -> Column:
         return choices[draw(salt, F.size(choices))]

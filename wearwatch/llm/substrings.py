@@ -83,14 +83,14 @@ class RepeatedPassages:
         data, bounds = batches.bytes_of(texts)
         # Spaces between the texts keep each one's cuts independent of its neighbours in the batch.
         gap = max(GEAR_BYTES, self.reach)
-        spaced = np.insert(data, np.repeat(bounds[:-1], gap), 32)
+        spaced = np.insert(data, np.repeat(bounds, gap), 32)
         origins = bounds[:-1] + gap * np.arange(1, len(bounds))
         is_space = _IS_SPACE[spaced]
         cost = np.roll(gear_hashes(spaced), 1).astype(np.uint32)
         cost |= (is_space | ~np.roll(is_space, 1)) * np.uint32(_INSIDE_WORD)
         cost[spaced & 0xC0 == 0x80] = _INSIDE_CHARACTER
-        cost[origins[:, None] - np.arange(gap + 1)] = 0
-        cuts = local_minima(np.append(cost, np.uint32(0)), self.reach)
+        cost[origins[:, None] - np.arange(gap + 1)] = cost[-gap:] = 0
+        cuts = local_minima(cost, self.reach)
         cuts -= gap * np.searchsorted(origins, cuts, side="right")
         edges = np.union1d(cuts, bounds)
         of_text = np.searchsorted(edges, bounds)
