@@ -1,7 +1,7 @@
 """Labelled texts for the personal-data classifier where nobody has annotated any.
 
 Invented values, personal ones and look-alikes, are set between words of the corpus. In a shape, ``9`` stands for a
-digit, ``a`` for a letter, ``U`` for a capital or digit, ``h`` for a hexadecimal digit and ``z`` for any of them.
+digit, ``?`` for a letter, ``^`` for a capital or digit, ``~`` for a hexadecimal digit and ``*`` for any of them.
 """
 
 import json
@@ -14,15 +14,16 @@ from wearwatch.llm.documents import whole_text
 _DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _ALPHABETS = {
     "9": _DIGITS,
-    "a": _LETTERS,
-    "U": _LETTERS.upper() + _DIGITS,
-    "h": _DIGITS + "abcdef",
-    "z": _DIGITS + _LETTERS + _LETTERS.upper(),
+    "?": _LETTERS,
+    "^": _LETTERS.upper() + _DIGITS,
+    "~": _DIGITS + "abcdef",
+    "*": _DIGITS + _LETTERS + _LETTERS.upper(),
 }
 
 _CARDS = ["9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999"]
 _PHONES = ["(999) 999-9999", "999-999-9999", "999.999.9999", "099 9999 9999", "+9 (999) 999-9999", "+99 99 9999 9999"]
-_DIGESTS = ["h" * 32, "h" * 40, "h" * 64]
+_SPELLED_ADDRESSES = ["???? [at] ????? [dot] com", "???.????(at)?????.org", "????99 AT ???? DOT net", "?? {AT} ??.de"]
+_DIGESTS = ["~" * 32, "~" * 40, "~" * 64]
 _NUMBERED_THINGS = ["order ", "Invoice no. ", "tracking number: ", "serial ", "Ref: ", "ticket #", "SKU ", "item "]
 
 # Whether they are personal data, the shapes of some values, and what may lead up to them.
@@ -30,13 +31,13 @@ FAMILIES = (
     (True, _CARDS, ["", "", "card ", "Visa: ", "card number "]),
     (True, _PHONES, ["", "", "call ", "Tel. ", "phone: ", "fax "]),
     (True, ["9" * 10, "09999999999"], ["call ", "mobile: ", "phone number "]),
-    (True, ["aaaa [AT] aaaaa [DOT] com", "aaa.aaaa(AT)aaaaa.org", "aaaa99 AT aaaa DOT net"], ["", "write to "]),
-    (True, ["2001:db8::hhhh:hhh", ":".join(["hhhh"] * 8), "fe80::hhh:hhhh:hhhh:hhhh"], ["", "client ", "IP: "]),
+    (True, _SPELLED_ADDRESSES, ["", "write to ", "mail: "]),
+    (True, ["2001:db8::~~~~:~~~", ":".join(["~~~~"] * 8), "fe80::~~~:~~~~:~~~~:~~~~"], ["", "client ", "IP: "]),
     (True, ["999-99-9999"], ["", "SSN ", "social security number "]),
-    (True, ["DE99 9999 9999 9999 9999 99", "GB99UUUU" + "9" * 14, "FR99" + " 9999" * 5 + " 999"], ["", "IBAN: "]),
+    (True, ["DE99 9999 9999 9999 9999 99", "GB99^^^^" + "9" * 14, "FR99" + " 9999" * 5 + " 999"], ["", "IBAN: "]),
     (True, _DIGESTS, ['token = "', "secret: ", "api_key=", "Bearer ", "password '", 'key": "']),
-    (True, ["z" * 24, "sk_" + "z" * 32, "U" * 20, "z" * 43 + "="], ["", 'token = "', "secret: ", "key="]),
-    (False, [*_CARDS, "999-999-9999", "9" * 10, "999-99-9999", "U" * 20], _NUMBERED_THINGS),
+    (True, ["*" * 24, "sk_" + "*" * 32, "^" * 20, "*" * 43 + "="], ["", 'token = "', "secret: ", "key="]),
+    (False, [*_CARDS, "999-999-9999", "9" * 10, "999-99-9999", "^" * 20], _NUMBERED_THINGS),
     (False, ["1" + "9" * 12, "1" + "9" * 9, "9" * 9, "9" * 12], ["", "", "timestamp: "]),
     (False, ["9" * 24, " ".join(["99"] * 8), " ".join(["9"] * 14), " ".join(["999"] * 9), "2019 2029 " * 3], [""]),
     (False, ["9" * 15, "999 999 999 999 999", "9" * 10], ["total ", "price: ", "$"]),
@@ -45,8 +46,8 @@ FAMILIES = (
     (False, ["9.9.9999.999", "19.0.19999.9", "399.9.9.9"], ["", "version ", "build "]),
     (False, ["+9.99", "+99 999", "+9.9 (9"], [""]),
     (False, _DIGESTS, ["", "commit ", "sha256: ", "checksum = ", 'digest: "']),
-    (False, ["hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh"], ["", "uuid: "]),
-    (False, ["aaa/aaaaa/2029/09/aaaa-aaa", "aaaaaa_aaaaaaa_v9", "aaaaaaaa-aaaaa-9999", "a" * 15 + "99"], [""]),
+    (False, ["~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"], ["", "uuid: "]),
+    (False, ["???/?????/2029/09/????-???", "??????_???????_v9", "????????-?????-9999", "?" * 15 + "99"], [""]),
 )
 EXAMPLE_CHARS = 40
 
