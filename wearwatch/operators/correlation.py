@@ -1,10 +1,10 @@
 """Pearson correlations between many columns at once, with nulls dropped per pair.
 
-Rows that lack the same columns count for the same pairs. So the scan only keeps sums and sums of products
-per pattern of nulls, and each pair then adds up the patterns that have both of its columns.
+Rows that lack the same columns count for the same pairs. So the scan only keeps means and centred co-moments
+per pattern of nulls, and each pair then merges the patterns that have both of its columns. No raw squares are
+ever subtracted, so neither large values nor the order of the rows cost precision.
 """
 
-import statistics
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,64 +17,67 @@ from wearwatch.operators.features import fit_type_codes
 from wearwatch.runtime import checkpointed
 from wearwatch.schema import SENSORS, TYPE, TYPE_CODE
 
-_ROWS_FOR_A_TYPICAL_VALUE = 200
-
-
-def _near_zero(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Each column less a typical value of its own. That changes no correlation, but keeps large sums precise."""
-    some_rows = frame.select(*columns).take(_ROWS_FOR_A_TYPICAL_VALUE)
-    return [
-        F.col(column) - float(statistics.median([row[column] for row in some_rows if row[column] is not None] or [0]))
-        for column in columns
-    ]
-
 
 def _moments(frame: DataFrame, variables: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Partial sums for each pair of variable numbers ``a`` and ``b``, over rows that have both.
+    """Stored parts of each pair of variable numbers ``a`` and ``b``, over rows that have both.
 
-    ``total``, ``squares``, ``least`` and ``greatest`` describe ``a``; ``product`` is the sum of ``a`` times ``b``.
+    A part has its number of ``rows``. The structs ``left`` and ``right`` describe the two variables on them.
     """
     names = [f"x{number}" for number in range(len(variables))]
     null_pattern = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0L)" for bit, name in enumerate(names)))
-    return (
-        frame.select(*by, *[variable.alias(name) for variable, name in zip(variables, names)])
+    covariances = F.array(*[F.covar_pop("x", name) for name in names])
+    per_variable = (
+        frame.select(*by, *[variable.cast("double").alias(name) for variable, name in zip(variables, names)])
         .withColumn("null_pattern", null_pattern)
-        .select("*", F.posexplode(F.array(*names)).alias("a", "x"))
-        .groupBy(*by, "null_pattern", "a")
+        .select("*", F.posexplode(F.array(*names)).alias("number", "x"))
+        .groupBy(*by, "null_pattern", "number")
         .agg(
             F.count("*").alias("rows"),
-            F.sum("x").alias("total"),
+            F.avg("x").alias("mean"),
             F.min("x").alias("least"),
             F.max("x").alias("greatest"),
-            F.array(*[F.expr(f"sum(x * {name})") for name in names]).alias("products"),
+            covariances.alias("covariances"),
         )
-        .select("*", F.get("products", "a").alias("squares"), F.posexplode("products").alias("b", "product"))
-        .where(F.isnotnull("product"))
-        .drop("null_pattern", "products")
+        .where(F.isnotnull("mean"))
+    )
+    variable = F.struct("number", "mean", "least", "greatest", "covariances")
+    patterns = per_variable.groupBy(*by, "null_pattern", "rows").agg(F.collect_list(variable).alias("all"))
+    return (
+        checkpointed(patterns)
+        .withColumn("left", F.explode("all"))
+        .select(*by, "rows", "left", F.explode("all").alias("right"))
+        .withColumns({"a": F.col("left.number"), "b": F.col("right.number")})
+    )
+
+
+def _pairwise(parts: DataFrame, names: Sequence[str]) -> DataFrame:
+    sides = ("left", "right")
+    centres = parts.groupBy("a", "b").agg(
+        *[(F.sum(F.col("rows") * F.col(f"{side}.mean")) / F.sum("rows")).alias(f"{side}_centre") for side in sides]
     )
 
+    def co_moment(one: str, other: str) -> Column:
+        offsets = [F.col(f"{side}.mean") - F.col(f"{side}_centre") for side in (one, other)]
+        within = F.get(f"{one}.covariances", F.col(f"{other}.number"))
+        return F.sum(F.col("rows") * (within + offsets[0] * offsets[1]))
+
+    def spread(side: str) -> Column:
+        return F.when(F.min(f"{side}.least") < F.max(f"{side}.greatest"), F.sqrt(co_moment(side, side)))
 
-def _pairwise(moments: DataFrame, names: Sequence[str]) -> DataFrame:
-    every_pair = grid(moments.sparkSession, a=range(len(names)), b=range(len(names)))
-    spread = F.sqrt(F.sum("squares") - F.sum("total") ** 2 / F.sum("rows"))
-    sides = (
-        moments.unionByName(every_pair, allowMissingColumns=True)
+    every_pair = grid(parts.sparkSession, a=range(len(names)), b=range(len(names)))
+    return (
+        parts.join(F.broadcast(centres), ["a", "b"])
+        .unionByName(every_pair, allowMissingColumns=True)
         .groupBy("a", "b")
         .agg(
             sum_or_zero("rows").alias("pair_rows"),
-            F.sum("product").alias("product"),
-            F.sum("total").alias("total"),
-            F.when(F.min("least") < F.max("greatest"), spread).alias("spread"),
+            finite(F.try_divide(co_moment(*sides), spread("left") * spread("right"))).alias("r"),
         )
-    )
-    opposite = sides.selectExpr("b AS a", "a AS b", "total AS other_total", "spread AS other_spread")
-    coefficient = F.expr("try_divide(product - try_divide(total * other_total, pair_rows), spread * other_spread)")
-    return (
-        sides.join(opposite, ["a", "b"])
-        .withColumn("r", finite(coefficient))
+        .where("a <= b")
+        .select(F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))).alias("pair"), "*")
         .select(
-            F.get(F.lit(list(names)), "a").alias("variable_a"),
-            F.get(F.lit(list(names)), "b").alias("variable_b"),
+            F.get(F.lit(list(names)), F.col("pair")[0]).alias("variable_a"),
+            F.get(F.lit(list(names)), F.col("pair")[1]).alias("variable_b"),
             "pair_rows",
             F.expr("if(a = b OR abs(r) > 1, signum(r), r)").alias("correlation"),
         )
@@ -83,21 +86,22 @@ def _pairwise(moments: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The coefficient of each ordered pair of numeric columns; null if either is constant on their shared rows."""
-    return _pairwise(checkpointed(_moments(frame, _near_zero(frame, columns))), columns)
+    return _pairwise(_moments(frame, list(map(F.col, columns))), columns)
 
 
 def reading_correlations(cleaned: DataFrame) -> DataFrame:
     """:func:`correlations` among the sensors, the labels and the coded machine type of a cleaned table.
 
-    The codes depend on which types occur. Rather than scan once more to find out, the sums are kept per
-    type with a code of 1, and multiplied by the true code afterwards.
+    The codes depend on which types occur. Rather than scan once more to find out, the moments are kept per
+    type, where the code is a constant, and its true value is put in afterwards.
     """
     columns = [*SENSORS, *label_columns(cleaned)]
-    stand_in = F.when(F.isnotnull(TYPE), 1.0)
-    moments = checkpointed(_moments(cleaned, [*_near_zero(cleaned, columns), stand_in], [TYPE]))
-    of_a, of_b = (F.when(F.col(side) == len(columns), F.col(TYPE_CODE)).otherwise(1.0) for side in ("a", "b"))
-    factors = {"total": of_a, "least": of_a, "greatest": of_a, "squares": of_a * of_a, "product": of_a * of_b}
-    coded = moments.join(fit_type_codes(moments), TYPE, "left").withColumns(
-        {moment: F.col(moment) * factor for moment, factor in factors.items()}
-    )
-    return _pairwise(coded, [*columns, TYPE_CODE])
+    parts = _moments(cleaned, [*map(F.col, columns), F.when(F.isnotnull(TYPE), 0)], [TYPE])
+
+    def coded(side: Column) -> Column:
+        code = F.col(TYPE_CODE).cast("double")
+        constant = side.withField("mean", code).withField("least", code).withField("greatest", code)
+        return F.when(side.number == len(columns), constant).otherwise(side)
+
+    parts = parts.join(fit_type_codes(parts), TYPE, "left")
+    return _pairwise(parts.withColumns({side: coded(F.col(side)) for side in ("left", "right")}), [*columns, TYPE_CODE])
