@@ -10,10 +10,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.builders import column, frame, prediction, upload
-from wearwatch.errors import MissingInputError
+from wearwatch.errors import MissingInputError, UnreadableInputError
 from wearwatch.jobs.reporting import export_predictions
 from wearwatch.schema import LABELLED_LAYOUT, PREDICTIONS_LAYOUT, READING_COLUMNS, READINGS_LAYOUT
-from wearwatch.sources.csv_files import read_source
+from wearwatch.sources.csv_files import Input, read_source, write_csv
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.uploads import read_uploads
 
@@ -45,7 +45,7 @@ def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
 def test_a_plant_csv_is_read_by_header_name(spark, tmp_path):
     header = f"\ufeffprobabilidade_falha,FP (Falha Potencia)_predito,turno,falha_predita,{HEADER}"
     (tmp_path / "scores.csv").write_bytes(f'{header}\r\n0.25,1.0,B,0,7,"a\nb",L,1, 2,3,4,5,6\r\n'.encode())
-    row = read_source(spark, f"{tmp_path}/scores.csv", PREDICTIONS_LAYOUT).first()
+    row = read_source(spark, Input(f"{tmp_path}/scores.csv", multiline=True), PREDICTIONS_LAYOUT).first()
     assert tuple(row) == (7, "a\nb", "L", "1", " 2", "3", "4", "5", "6", 0, 0.25, 1)
     assert row.fp_predito == 1
 
@@ -60,6 +60,56 @@ def test_a_csv_with_one_record_per_line_is_split_between_tasks(spark, tmp_path,
     assert readings.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+# Deliberately corrupted lines, made up for the tests, and why each cannot be read.
+BAD_LINES = {
+    '10,"L1,L,1,2,3,4,5,6': "a quote stays open",
+    '11,L1,L,1,2,3,4,5,"6': "a quote stays open",
+    "12,L1,L,1,2,3,4,40,5,10": "cell count differs from the header",
+    "abc,L1,L,1,2,3,4,5,6": "id is no whole number",
+}
+
+
+def readings_file(folder, bad_lines):
+    good = [f"{number},L1,L,1,2,3,4,5,6" for number in range(100, 1100)]
+    (folder / "readings.csv").write_text("\n".join([HEADER, *good[:10], *bad_lines, *good[10:]]))
+    return f"{folder}/readings.csv"
+
+
+def test_every_line_is_accepted_or_set_aside(spark, tmp_path):
+    source = Input(readings_file(tmp_path, BAD_LINES), quarantine=f"{tmp_path}/unreadable")
+    assert column(read_source(spark, source, READINGS_LAYOUT), "id") == list(range(100, 1100))
+    assert dict(spark.read.parquet(f"{tmp_path}/unreadable/lines").select("line", "reason").collect()) == BAD_LINES
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("line", BAD_LINES)
+def test_without_a_quarantine_a_bad_record_is_an_error(spark, tmp_path, line, multiline):
+    with pytest.raises(UnreadableInputError, match="readings.csv"):
+        read_source(spark, Input(readings_file(tmp_path, [line]), multiline), READINGS_LAYOUT)
+
+
+def test_files_with_different_headers_are_an_error(spark, tmp_path):
+    readings_file(tmp_path, [])
+    (tmp_path / "other.csv").write_text(",".join(reversed(READING_COLUMNS)) + "\n1,2,3,4,5,6,L,L1,7")
+    with pytest.raises(UnreadableInputError, match="differs from that of"):
+        read_source(spark, Input(str(tmp_path), quarantine=f"{tmp_path}/_unreadable"), READINGS_LAYOUT)
+
+
+def test_written_predictions_have_long_headers_and_both_spellings_are_read(spark, tmp_path):
+    archive = frame(spark, "past_predictions", [prediction(1, 0.9, fdf_predito=1, fa_predito=None)])
+    write_csv(archive.drop("scored_at").coalesce(1), str(tmp_path), "predictions")
+    (written,) = tmp_path.glob("predictions/*.csv")
+    assert ",FDF (Falha Desgaste Ferramenta)_predito," in written.read_text()
+    short = upload(1, "predictions", "id,fdf_predito,fp_predito,fa_predito\n1,1,0,")
+    for loaded in (
+        read_source(spark, str(written.parent), PREDICTIONS_LAYOUT),
+        read_source(spark, str(written), PREDICTIONS_LAYOUT),
+        read_uploads(spark, str(written.parent), "predictions"),
+        read_uploads(spark, frame(spark, "uploaded_files", [short]), "predictions"),
+    ):
+        assert loaded.select("fdf_predito", "fp_predito", "fa_predito").collect() == [(1, 0, None)]
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nothing found at"):
         read_source(spark, f"{tmp_path}/absent.csv", READINGS_LAYOUT)

@@ -9,5 +9,9 @@ class MissingInputError(WearwatchError):
     """An input file or table is not where the job was told to look, or lacks a column."""
 
 
+class UnreadableInputError(WearwatchError):
+    """An input has records that cannot be read, and there is nowhere to set them aside."""
+
+
 class ModelUnavailableError(WearwatchError):
     """No complete, loadable model exists to score with."""

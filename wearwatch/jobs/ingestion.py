@@ -7,18 +7,18 @@ from wearwatch.schema import ID, LABELLED_LAYOUT
 from wearwatch.sources.csv_files import Source, read_source
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.tables import Routed, write_routed
-from wearwatch.sources.uploads import read_uploads
+from wearwatch.sources.uploads import Uploads, read_uploads
 
 # Where an uploaded row came from. Of two lines with one id, the greater origin wins.
 _ORIGIN = ("uploaded_at", "file_id", "line_no")
 
 
-def ingest_uploads(spark: SparkSession, uploads: Source, kind: str, output_dir: str) -> Routed:
+def ingest_uploads(spark: SparkSession, uploads: Uploads, kind: str, output_dir: str) -> Routed:
     """Load the uploaded files of one kind into the table ``<kind>_lines``, quarantining bad lines."""
     return write_routed(read_uploads(spark, uploads, kind), output_dir, f"{kind}_lines")
 
 
-def merge_uploads(spark: SparkSession, labelled: Source, uploads: Source, output_dir: str) -> DataFrame:
+def merge_uploads(spark: SparkSession, labelled: Source, uploads: Uploads, output_dir: str) -> DataFrame:
     """Upsert uploaded labelled lines by id into the stored table ``labelled``, and return its content.
 
     The first run starts the table as a copy of ``labelled``. Each row remembers which line it came from and

@@ -23,7 +23,7 @@ from wearwatch.schema import (
 from wearwatch.sources import files
 from wearwatch.sources.csv_files import Source, read_source, read_written_csv, write_csv
 from wearwatch.sources.tables import Routed, write_routed, write_table
-from wearwatch.sources.uploads import read_uploads
+from wearwatch.sources.uploads import Uploads, read_uploads
 
 NO_BAND = "none"
 
@@ -40,7 +40,7 @@ def score_table(spark: SparkSession, readings: Source, releases: DataFrame, outp
     return write_routed(scored, output_dir, "scores")
 
 
-def score_uploads(spark: SparkSession, uploads: Source, releases: DataFrame, output_dir: str) -> DataFrame:
+def score_uploads(spark: SparkSession, uploads: Uploads, releases: DataFrame, output_dir: str) -> DataFrame:
     """Score the uploaded files that no earlier run has finished, and return the predictions of all runs.
 
     Run ``n`` writes ``lines/n`` with its quarantine, then the CSV ``predictions/n``, and last the list of its

@@ -28,9 +28,8 @@ _QUOTED = '^"((?:[^"]|"")*)"(.*)'
 
 
 def _accepted_lines(kind: str, columns: tuple[str, ...]) -> str:
-    cells = ", ".join(
-        f"nullif(cells[list_position(header, '{_HEADERS.get(column, column)}')], '') AS {column}" for column in columns
-    )
+    cell = "nullif(cells[coalesce(list_position(header, '{0}'), list_position(header, '{1}'))], '') AS {1}"
+    cells = ", ".join(cell.format(_HEADERS.get(column, column), column) for column in columns)
     return f"""
     texts AS (
         SELECT file_id, uploaded_at, string_split(regexp_replace(csv_text, '^' || chr(65279), ''), chr(10)) AS parts

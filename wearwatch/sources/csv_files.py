@@ -1,19 +1,26 @@
-"""Well-formed CSV with a header: job inputs, predictions and exports.
+"""CSV with one header for all files: job inputs, predictions and exports.
 
-Files of doubtful quality go through :mod:`wearwatch.sources.uploads`, which judges them line by line.
+Every record of an input is accepted or set aside with a reason, or else reading fails. Uploads, whose files each
+have their own header, go through :mod:`wearwatch.sources.uploads`.
 """
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wearwatch.errors import MissingInputError
-from wearwatch.functions.numbers import parse_number, whole_number
-from wearwatch.schema import MODE_FLAGS, MODES, SCORED_AT, csv_header
+from wearwatch.errors import MissingInputError, UnreadableInputError
+from wearwatch.functions.numbers import finite, parse_number, whole_number
+from wearwatch.schema import ID, MODE_FLAGS, MODES, REASON, SCORED_AT, csv_header
 from wearwatch.sources import files
 
+log = logging.getLogger(__name__)
+
 # Standard quoting with nothing trimmed, so that any cell survives a round trip.
 _DIALECT = {
     "header": True,
@@ -26,23 +33,64 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _OPTIONAL_COLUMNS = {*MODES, *MODE_FLAGS.values(), SCORED_AT}
+# Lies beside the files that this library writes, and tells a reader that their cells may hold line breaks.
+_DIALECT_FILE = "_dialect.json"
+
+# A quote opens only at the start of a cell. Anywhere else it is ordinary text.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_CELL = f'"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+'
+
+
+@dataclass(frozen=True)
+class Input:
+    """A path, and how to read it if it holds CSV.
+
+    A record is one line unless ``multiline`` lets quoted cells hold line breaks; Spark cannot split such a file
+    between tasks. Bad lines go to the table ``lines`` in the folder ``quarantine``. Without that folder, and in
+    multi-line files, they are an error.
+    """
+
+    path: str
+    multiline: bool = False
+    quarantine: str | None = None
 
-Source = DataFrame | str
+
+Source = DataFrame | Input | str
+
+
+def split_cells(line: Column) -> Column:
+    """The cells of one CSV line without their quotes; null if a quote stays open."""
+    delimited = F.concat(F.lit(","), line)
+    quoted_cells = F.regexp_extract_all(delimited, F.lit(f",({_CELL})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        delimited.rlike(rf"\A(?:,(?:{_CELL}))++\z"), F.transform(quoted_cells, _unquoted)
+    )
+
+
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
 def write_csv(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Store ``frame`` as the CSV files ``name`` of a job's output folder and return what they hold.
 
-    They take the place of an earlier output of that name. An empty string comes back as null.
+    They take the place of an earlier output of that name, and have the plant's long headers for failure modes.
+    An empty string and a number that is not finite come back as null.
     """
     path = f"{output_dir}/{name}"
-    frame.write.options(**_DIALECT, lineSep="\n", emptyValue="").csv(path, mode="overwrite")
+    cells = frame.withColumns({column: finite(F.col(column)) for column, kind in frame.dtypes if kind == "double"})
+    writer = cells.toDF(*map(csv_header, frame.columns)).write.options(**_DIALECT, lineSep="\n", emptyValue="")
+    writer.csv(path, mode="overwrite")
+    files.write_json(frame.sparkSession, f"{path}/{_DIALECT_FILE}", {"multiLine": True, "lineSep": "\n"})
     return read_written_csv(frame.sparkSession, [path], frame.schema)
 
 
 def read_written_csv(spark: SparkSession, paths: Sequence[str], layout: T.StructType) -> DataFrame:
     """Read what :func:`write_csv` stored, given the schema that it was written from."""
-    return spark.read.schema(layout).options(**_DIALECT, lineSep="\n", multiLine=True).csv(list(paths))
+    headed = T.StructType([T.StructField(csv_header(field.name), field.dataType) for field in layout])
+    reader = spark.read.schema(headed).options(**_DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST")
+    return reader.csv(list(paths)).toDF(*layout.names)
 
 
 def with_types(cells: DataFrame, layout: T.StructType) -> DataFrame:
@@ -61,17 +109,80 @@ def with_types(cells: DataFrame, layout: T.StructType) -> DataFrame:
     return cells.withColumns(converted)
 
 
-def read_csv(spark: SparkSession, path: str, layout: T.StructType, multiline: bool | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of files with one and the same header, by column name.
-
-    Spark can split a file between tasks only if no cell holds a line break. Unless ``multiline`` says so, a
-    quick look for a line that ends inside quotes finds out whether any does.
-    """
-    if multiline is None:
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    cells = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    return with_types(cells.withColumnsRenamed({csv_header(name): name for name in layout.names}), layout)
+def _places(header: Sequence[str], columns: Sequence[str]) -> dict[str, int]:
+    """Where the columns stand in a header that has them, under their long name or else their short one."""
+    spellings = [(column, name) for column in columns for name in (column, csv_header(column))]
+    return {column: header.index(name) for column, name in spellings if name in header}
+
+
+def _read_lines(spark: SparkSession, source: Input, columns: Sequence[str]) -> DataFrame:
+    line, cells = F.col("line"), F.col("cells")
+    lines = (
+        spark.read.text(source.path)
+        .select(F.col("_metadata.file_path").alias("file"), F.ltrim("value", F.lit("\ufeff")).alias("line"))
+        .where(line != "")
+        .withColumn("cells", split_cells(line))
+    )
+    first = lines.first()
+    if first is None or first.cells is None:
+        raise UnreadableInputError(f"The CSV input {source.path} has no readable header.")
+    places = _places(first.cells, columns)
+    bad_id = F.isnull(F.get(cells, places[ID]).try_cast("bigint")) if ID in places else F.lit(False)
+    reason = (
+        F.when(F.isnull(cells), "a quote stays open")
+        .when(F.array_size(cells) != len(first.cells), "cell count differs from the header")
+        .when(bad_id, "id is no whole number")
+    )
+    is_header = cells.eqNullSafe(F.lit(first.cells))
+    fault = F.when(~is_header, F.concat(reason, F.lit(": "), F.left(line, F.lit(200))))
+    headless, bad_lines, example = (
+        lines.groupBy("file")
+        .agg(F.bool_or(is_header).alias("headed"), F.count(fault).alias("faults"), F.min(fault).alias("example"))
+        .agg(F.min(F.when(~F.col("headed"), F.col("file"))), F.sum("faults"), F.min("example"))
+        .first()
+    )
+    if headless:
+        raise UnreadableInputError(f"The header of {headless} differs from that of {first.file}.")
+    records = lines.where(~is_header).withColumn(REASON, reason)
+    if source.quarantine:
+        records.where(F.isnotnull(REASON)).drop("cells").write.parquet(f"{source.quarantine}/lines", mode="overwrite")
+    elif bad_lines:
+        raise UnreadableInputError(f"{bad_lines} lines of {source.path} cannot be read, such as this one; {example}")
+    if bad_lines:
+        log.warning("%d lines of %s cannot be read and lie in %s.", bad_lines, source.path, source.quarantine)
+    values = [F.nullif(F.get(cells, place), F.lit("")).alias(column) for column, place in places.items()]
+    return records.where(F.isnull(REASON)).select(*values)
+
+
+def _read_records(spark: SparkSession, path: str, columns: Sequence[str], line_end: str | None) -> DataFrame:
+    """Read files whose records may span lines. There is no telling where a bad record ends, so it is an error."""
+    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'))))
+    counted = spark.read.text(path).groupBy("_metadata.file_path").agg(quotes.alias("quotes"))
+    if unbalanced := counted.where("quotes % 2 = 1").first():
+        raise UnreadableInputError(f"A quote stays open in {unbalanced.file_path}.")
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    try:
+        cells = spark.read.options(**_DIALECT, **strict).csv(path, multiLine=True, lineSep=line_end)
+        places = _places(cells.columns, columns)
+        cells = cells.toDF(*[f"cell_{place}" for place in range(len(cells.columns))])
+        bad_id = F.isnull(cells[places[ID]].try_cast("bigint")) if ID in places else F.lit(False)
+        # Spark counts the cells of a record only when all columns are asked for.
+        bad_ids, _ = cells.agg(F.count_if(bad_id), F.max(F.hash(*cells.columns))).first()
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(sign in str(error) for sign in ("MALFORMED_", "TextParsingException", "header does not conform")):
+            raise
+        raise UnreadableInputError(f"A record of {path} has a stray quote or does not fit the header.") from error
+    if bad_ids:
+        raise UnreadableInputError(f"{bad_ids} records of {path} have an id that is no whole number.")
+    return cells.select(*[cells[place].alias(column) for column, place in places.items()])
+
+
+def read_csv(spark: SparkSession, source: Input, layout: T.StructType) -> DataFrame:
+    """Read a CSV file, or a folder of files with one and the same header, by column name."""
+    dialect = files.read_json(spark, f"{source.path}/{_DIALECT_FILE}") or {"multiLine": source.multiline}
+    if dialect["multiLine"]:
+        return with_types(_read_records(spark, source.path, layout.names, dialect.get("lineSep")), layout)
+    return with_types(_read_lines(spark, source, layout.names), layout)
 
 
 def read_source(spark: SparkSession, source: Source, layout: T.StructType) -> DataFrame:
@@ -79,14 +190,15 @@ def read_source(spark: SparkSession, source: Source, layout: T.StructType) -> Da
 
     The result has the columns of ``layout``. Only the failure modes and the time of scoring may be absent.
     """
+    source = Input(source) if isinstance(source, str) else source
     if isinstance(source, DataFrame):
         frame = source
-    elif not files.any_match(spark, source):
-        raise MissingInputError(f"An input is missing: nothing found at {source}.")
-    elif source.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{source}/*.{{csv,csv.gz}}"):
+    elif not files.any_match(spark, source.path):
+        raise MissingInputError(f"An input is missing: nothing found at {source.path}.")
+    elif source.path.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{source.path}/*.{{csv,csv.gz}}"):
         frame = read_csv(spark, source, layout)
     else:
-        frame = spark.read.parquet(source)
+        frame = spark.read.parquet(source.path)
     absent = [name for name in layout.names if name not in frame.columns]
     if required := [name for name in absent if name not in _OPTIONAL_COLUMNS]:
         raise MissingInputError(f"An input lacks the columns {', '.join(required)}.")

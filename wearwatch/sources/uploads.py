@@ -15,29 +15,13 @@ from wearwatch.errors import MissingInputError
 from wearwatch.runtime import broadcast_if_small, checkpointed
 from wearwatch.schema import ID, LABELLED_LAYOUT, PREDICTIONS_LAYOUT, READINGS_LAYOUT, REASON, csv_header
 from wearwatch.sources import files
-from wearwatch.sources.csv_files import Source, with_types
+from wearwatch.sources.csv_files import split_cells, with_types
 
 LAYOUTS = {"labelled": LABELLED_LAYOUT, "scoring": READINGS_LAYOUT, "predictions": PREDICTIONS_LAYOUT}
+# A table with one uploaded file per row, or the path of a folder of CSV files.
+Uploads = DataFrame | str
 FILE_COLUMNS = ("file_id", "file_name", "uploaded_at")
 
-# A quote opens only at the start of a cell. Anywhere else it is ordinary text.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_CELL = f'"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+'
-
-
-def split_cells(line: Column) -> Column:
-    """The cells of one CSV line without their quotes; null if a quote stays open."""
-    delimited = F.concat(F.lit(","), line)
-    quoted_cells = F.regexp_extract_all(delimited, F.lit(f",({_CELL})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        delimited.rlike(rf"\A(?:,(?:{_CELL}))++\z"), F.transform(quoted_cells, _unquoted)
-    )
-
-
-def _unquoted(cell: Column) -> Column:
-    inside, after = (F.regexp_extract(cell, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
-    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
-
 
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -46,9 +30,12 @@ def _without_carriage_return(line: Column) -> Column:
 def _with_header(frame: DataFrame, first_line: Column, columns: Sequence[str]) -> DataFrame:
     """Add the header's ``width`` and the ``places`` of ``columns`` in it, from 0, with -1 for an absent one."""
     header = split_cells(F.regexp_replace(_without_carriage_return(first_line), "^\ufeff", ""))
-    wanted = F.lit([csv_header(column) for column in columns])
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    described = {"width": F.array_size("header"), "places": places}
+
+    def place(column: str) -> Column:
+        long_name, short_name = (F.array_position("header", name) for name in (csv_header(column), column))
+        return F.when(long_name > 0, long_name).otherwise(short_name).cast("int") - 1
+
+    described = {"width": F.array_size("header"), "places": F.array(*map(place, columns))}
     return frame.withColumn("header", header).withColumns(described).drop("header")
 
 
@@ -117,10 +104,10 @@ def _parse_lines(lines: DataFrame, layout: T.StructType) -> DataFrame:
     return with_types(judged, layout).select(*FILE_COLUMNS, "line_no", *layout.names, rejected_text, REASON)
 
 
-def read_uploads(spark: SparkSession, source: Source, kind: str) -> DataFrame:
+def read_uploads(spark: SparkSession, source: Uploads, kind: str) -> DataFrame:
     """Every data line of the ``labelled``, ``scoring`` or ``predictions`` files of ``source``.
 
-    ``source`` is a table with one uploaded file per row, or a folder of CSV files of that one kind. Unknown
+    A folder must hold files of that one kind. A failure mode may have its long or its short header. Unknown
     columns are ignored and absent ones are null. A bad line has a ``reason`` and keeps its ``rejected_text``.
     """
     layout = LAYOUTS[kind]
