@@ -56,7 +56,7 @@ def test_box_statistics_match_numpy(spark, any_scale):
         box = boxes[name]
         inside = [value for value in values if box.lower_fence <= value <= box.upper_fence]
         assert [box.q1, box.q2, box.q3] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-14)
-        assert box.squared_deviations / box.value_count == pytest.approx(np.var(values))
+        assert box.spread**2 / box.value_count == pytest.approx(np.var(values))
         assert (box.lower_whisker, box.upper_whisker) == (min(inside), max(inside))
         assert box.outlier_count == len(values) - len(inside)
     assert (boxes["none"].value_count, boxes["none"].q2, boxes["none"].outlier_count) == (0, None, 0)

@@ -42,6 +42,26 @@ def test_only_strict_json_objects_are_read(spark):
     assert column(calls.judge_calls(requests), "verdict", "request_id") == list(verdicts.values())
 
 
+def test_size_and_depth_do_not_decide_the_verdict(spark):
+    def with_field(field):
+        return "{" + field + ", " + GOOD[1:]
+
+    large = [
+        with_field(f'"note": "{"x" * 21_000_000}"'),
+        with_field(f'"{"n" * 60_000}": 1'),
+        with_field('"deep": ' + '[{"a":' * 30_000 + '"]"' + "}]" * 30_000),
+        GOOD.replace("40.0", "40." + "0" * 1100),
+    ]
+    broken = [with_field('"deep": ' + "[" * 1100 + "1,," + "]" * 1100), large[1] + "x", large[3][:-1]]
+    log = [call(number, body) for number, body in enumerate(large + broken)]
+    log.append(call(9, '{"machines": [' + large[1] + ', {"tipo": 5, "torque": "4e1"}, 7]}', calls.BATCH))
+    judged = calls.judge_calls(frame(spark, "api_requests", log)).drop("body").collect()
+    *singles, batch = sorted(judged, key=lambda row: row.request_id)
+    assert [row.verdict for row in singles] == ["valid"] * 4 + ["malformed"] * 3
+    assert [(item.tipo, item.torque) for item in batch["items"]] == [("L", 40), (None, 40), (None, None)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_json_inside_a_string_is_neither_an_item_nor_a_list(spark):
     requests = frame(spark, "api_requests", [batch_call(1, [GOOD]), batch_call(2, f"[{GOOD}]")])
     assert column(calls.judge_calls(requests), "verdict", "request_id") == ["invalid", "malformed"]

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.operators import cleaning, features, scaling
+from wearwatch.operators.imputation import SensorStatistics, fill_by_type, fill_with
 from wearwatch.operators.preparation import Preparation
 from wearwatch.operators.validation import keeping_raw
-from wearwatch.schema import FEATURES, ID, LABELLED_LAYOUT, READINGS_LAYOUT, REASON
+from wearwatch.runtime import broadcast_if_small
+from wearwatch.schema import FEATURES, ID, LABELLED_LAYOUT, READINGS_LAYOUT, REASON, STRESS, TYPE, TYPE_CODE
 from wearwatch.sources.csv_files import Source, read_source
 from wearwatch.sources.tables import write_table
 
@@ -23,3 +26,39 @@ def prepare_for_scoring(spark: SparkSession, readings: Source, fitted: Preparati
     prepared = fitted.scoring_table(keeping_raw(read_source(spark, readings, READINGS_LAYOUT)))
     write_table(prepared.where(F.isnotnull(REASON)).select("raw.*", REASON), output_dir, "quarantine")
     return prepared.where(F.isnull(REASON)).select(ID, *FEATURES)
+
+
+def _both_sources(labelled: DataFrame, scoring: DataFrame, *columns: str) -> DataFrame:
+    first = labelled.select(F.lit("labelled").alias("source"), ID, *columns)
+    return first.unionByName(scoring.select(F.lit("scoring").alias("source"), ID, *columns))
+
+
+def index_stress(labelled: DataFrame, readings: DataFrame, output_dir: str) -> DataFrame:
+    """The min-max stress index of training and new readings. The bounds are saved as ``stress_bounds.json``."""
+    statistics = SensorStatistics(labelled)
+    bounds = features.fit_stress(statistics.filled, "minmax")
+    scaling.save_scaler(labelled.sparkSession, bounds, f"{output_dir}/stress_bounds.json")
+    filled = _both_sources(
+        fill_by_type(cleaning.clean_sensors(labelled), statistics.type_lookup),
+        fill_with(cleaning.clean_sensors(readings), statistics.overall_medians),
+        *features.STRESS_INPUTS,
+    )
+    return filled.select("source", ID, features.stress_index(bounds).alias(STRESS))
+
+
+def encode_types(labelled: DataFrame, readings: DataFrame, output_dir: str) -> DataFrame:
+    """New readings with the code of their type, if training knew it. The codes are saved as ``type_codes``."""
+    codes = write_table(features.fit_type_codes(labelled), output_dir, "type_codes")
+    coded = readings.join(broadcast_if_small(codes), TYPE, "left")
+    return coded.select(ID, TYPE, TYPE_CODE, features.type_status().alias("status"))
+
+
+def standardize(labelled: DataFrame, readings: DataFrame, output_dir: str) -> DataFrame:
+    """The features of training and new readings as z-scores, saving ``preparation`` and ``scaler.json``."""
+    fitted = Preparation.fit(labelled)
+    training = cleaning.drop_incomplete(fitted.training_table(labelled), FEATURES)
+    scoring = fitted.scoring_table(readings).where(F.isnull(REASON))
+    scaler = scaling.fit_scaler(training, FEATURES)
+    fitted.save(f"{output_dir}/preparation")
+    scaling.save_scaler(labelled.sparkSession, scaler, f"{output_dir}/scaler.json")
+    return scaling.apply_scaler(_both_sources(training, scoring, *FEATURES), scaler)

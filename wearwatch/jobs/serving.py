@@ -1,99 +1,129 @@
-"""The scoring service as a job over its call log: an answer to every call, and JSON responses."""
+"""The scoring service as a job over its call log: an answer to every call, and JSON responses.
+
+A call stays one row from its body to its response. Its items are a list, and so are their ``probabilities``.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wearwatch.functions import risk
 from wearwatch.functions.records import record
-from wearwatch.models.releases import VERSION, current_release, score_parsed
+from wearwatch.models.releases import VERSION, current_release, release_probability
 from wearwatch.models.trained import TrainedModel
+from wearwatch.operators.validation import SERVICE_RULES, Rules
 from wearwatch.runtime import checkpointed, together
 from wearwatch.schema import ADVICE, PREDICTED, PROBABILITY, REASON, RISK_LEVEL, SERVED_CLASS
 from wearwatch.sources import calls
 from wearwatch.sources.calls import REQUEST_ID
 from wearwatch.sources.tables import Routed, write_routed, write_table
 
-_ANSWER = (SERVED_CLASS, PROBABILITY, RISK_LEVEL, ADVICE)
 _LEVEL_COUNTS = dict(zip(risk.LEVELS, ("n_baixo", "n_medio", "n_alto")))
+_OUTCOME = ("total_failures_predicted", "failure_rate", "average_probability")
+_SUMMARY = ("total_machines", *_OUTCOME, *_LEVEL_COUNTS.values())
+
+
+def _judged(requests: DataFrame, rules: Rules = SERVICE_RULES) -> DataFrame:
+    return calls.judge_calls(calls.distinct_calls(requests), rules)
 
 
-def _judged(requests: DataFrame) -> DataFrame:
-    """Each call once, with its items and verdict. Only those bound for quarantine keep their body."""
-    judged = calls.judge_calls(calls.distinct_calls(requests))
-    return judged.withColumn("body", F.when(F.isnotnull(REASON), F.col("body")))
+def _body_if_refused() -> Column:
+    return F.when(F.isnotnull(REASON), F.col("body"))
 
 
 def validate_calls(requests: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the verdict on every call. The quarantine of ``verdicts`` holds the bad bodies."""
-    valid, rejected = write_routed(_judged(requests).drop("items"), output_dir, "verdicts")
+    verdicts = _judged(requests).drop("items").withColumn("body", _body_if_refused())
+    valid, rejected = write_routed(verdicts, output_dir, "verdicts")
     return valid.unionByName(rejected, allowMissingColumns=True).select(
         REQUEST_ID, "verdict", "item_count", "bad_items", "first_bad_item", "bad_fields"
     )
 
 
-def _with_answer(scored: DataFrame) -> DataFrame:
-    probability = F.col(PROBABILITY)
-    return scored.withColumns(
-        {
-            SERVED_CLASS: risk.predicted_class(probability),
-            RISK_LEVEL: risk.risk_level(probability),
-            ADVICE: risk.advice(probability),
-            "timestamp": F.replace(F.col("received_at").cast("string"), F.lit(" "), F.lit("T")),
-        }
-    )
+def answer(probability: Column) -> dict[str, Column]:
+    """What the service says about a probability: class, the probability itself, risk level and advice."""
+    return {
+        SERVED_CLASS: risk.predicted_class(probability),
+        PROBABILITY: probability,
+        RISK_LEVEL: risk.risk_level(probability),
+        ADVICE: risk.advice(probability),
+    }
 
 
-def _answered_items(judged: DataFrame, release: Row) -> DataFrame:
-    return _with_answer(score_parsed(calls.items_of_valid_calls(judged), release))
+def _timestamp() -> Column:
+    return F.replace(F.col("received_at").cast("string"), F.lit(" "), F.lit("T"))
 
 
-def _with_status(rows: DataFrame, status: str, *columns: Column | str) -> DataFrame:
-    return rows.select(REQUEST_ID, F.lit(status).alias("status"), *columns)
+def _with_summary(scored: DataFrame) -> DataFrame:
+    """Add ``status`` and the summary. An empty list is no error and has counts of 0; a rejected call has none."""
+    status = F.when(F.isnull(REASON), "ok").when(F.col(REASON) == "empty", "empty").otherwise("rejected")
+    answered = F.when(status == "ok", F.col("probabilities")).when(status == "empty", F.array())
 
+    def count(test: Callable[[Column], Column]) -> Column:
+        return F.array_size(F.filter("probabilities", test)).cast("bigint")
 
-def _write_outputs(responses: DataFrame, rejected: DataFrame, output_dir: str, prefix: str) -> None:
-    """Write one JSON line per response, and the rejected calls with body and reason."""
-    quarantine = rejected.select(REQUEST_ID, "received_at", "endpoint", "body", REASON)
-    together(
-        lambda: responses.write.mode("overwrite").text(f"{output_dir}/{prefix}_responses"),
-        lambda: write_table(quarantine, output_dir, f"{prefix}_quarantine"),
-    )
+    def at_level(level: str) -> Column:
+        return count(lambda probability: risk.risk_level(probability) == level)
 
+    totals = {
+        "total_machines": F.array_size("probabilities").cast("bigint"),
+        "total_failures_predicted": count(lambda probability: risk.predicted_class(probability) == 1),
+        **{name: at_level(level) for level, name in _LEVEL_COUNTS.items()},
+    }
+    total_risk = F.aggregate("probabilities", F.lit(0.0), lambda total, probability: total + probability)
+    means = {
+        "failure_rate": F.try_divide("total_failures_predicted", "total_machines"),
+        "average_probability": F.try_divide(total_risk, "total_machines"),
+    }
+    return scored.withColumns({"status": status, "probabilities": answered}).withColumns(totals).withColumns(means)
 
-def serve_single_calls(requests: DataFrame, releases: DataFrame, output_dir: str) -> DataFrame:
-    """Answer each call about one machine with class, probability, risk level and advice, or reject it."""
-    release = current_release(releases)
-    judged = checkpointed(_judged(requests.where(F.col("endpoint") == calls.SINGLE)))
-    answers = _answered_items(judged, release)
-    rejected = judged.where(F.isnotnull(REASON))
-    responses = answers.select(F.to_json(F.struct(REQUEST_ID, VERSION, *_ANSWER, "timestamp")))
-    _write_outputs(responses, rejected, output_dir, "single")
-    return _with_status(answers, "ok", VERSION, *_ANSWER).unionByName(
-        _with_status(rejected, "rejected"), allowMissingColumns=True
-    )
 
+def _response(model: str) -> Column:
+    """The JSON for a summarized call, which names the scorer by the column ``model``."""
+
+    def prediction(probability: Column, machine_id: Column) -> dict[str, Column]:
+        return {"machine_id": machine_id, **answer(probability), "timestamp": F.col("timestamp")}
 
-def _batch_answers(items: DataFrame) -> DataFrame:
-    """Each batch's summary and JSON ``response``. The items gathered for it came from one row of the log."""
-    prediction = F.struct("machine_id", *_ANSWER, "timestamp").alias("prediction")
-    batches = items.groupBy(REQUEST_ID, VERSION).agg(
-        F.count("*").alias("total_machines"),
-        F.sum(SERVED_CLASS).alias("total_failures_predicted"),
-        F.avg(SERVED_CLASS).alias("failure_rate"),
-        F.avg(PROBABILITY).alias("average_probability"),
-        *[F.count_if(F.col(RISK_LEVEL) == level).alias(name) for level, name in _LEVEL_COUNTS.items()],
-        F.sort_array(F.collect_list(F.struct("item_no", prediction))).alias("items"),
-    )
     summary = F.struct(
-        "total_failures_predicted",
-        "failure_rate",
-        "average_probability",
+        *_OUTCOME,
         F.col("n_alto").alias("high_risk_machines"),
         record(**{level: F.col(name) for level, name in _LEVEL_COUNTS.items()}).alias("risk_distribution"),
     )
-    predictions = F.col("items.prediction").alias("predictions")
-    response = F.struct(REQUEST_ID, VERSION, "total_machines", predictions, summary.alias("summary"))
-    return batches.withColumn("response", F.to_json(response)).drop("items", VERSION)
+    predictions = F.transform("probabilities", lambda one, at: record(**prediction(one, calls.machine_name(at + 1))))
+    heading = {REQUEST_ID: F.col(REQUEST_ID), model: F.col(model)}
+    single = record(**heading, **prediction(F.get("probabilities", 0), F.lit(None).cast("string")))
+    batch = record(**heading, total_machines=F.col("total_machines"), predictions=predictions, summary=summary)
+    is_batch = F.col("endpoint") == calls.BATCH
+    response = F.when(is_batch, F.to_json(batch)).otherwise(F.to_json(single, {"ignoreNullFields": "false"}))
+    return F.when(F.col("status") == "ok", response)
+
+
+def _respond(scored: DataFrame, model: str, output_dir: str, prefix: str) -> DataFrame:
+    """Summarize and answer scored calls. Write one JSON line per response, and the rejected calls with their reason."""
+    summarized = _with_summary(scored).withColumns({"timestamp": _timestamp(), "body": _body_if_refused()})
+    answered = checkpointed(summarized.withColumn("response", _response(model)))
+    responses = answered.select("response").dropna()
+    quarantine = answered.where("status = 'rejected'").select(REQUEST_ID, "received_at", "endpoint", "body", REASON)
+    together(
+        lambda: responses.write.mode("overwrite").text(f"{output_dir}/{prefix}responses"),
+        lambda: write_table(quarantine, output_dir, f"{prefix}quarantine"),
+    )
+    return answered
+
+
+def _scored_by_release(requests: DataFrame, endpoint: str, release: Row) -> DataFrame:
+    probabilities = F.transform("items", lambda item: release_probability(release, item.getField))
+    scores = {VERSION: F.lit(release[VERSION]).cast("bigint"), "probabilities": F.when(F.isnull(REASON), probabilities)}
+    return _judged(requests.where(F.col("endpoint") == endpoint)).withColumns(scores).drop("items")
+
+
+def serve_single_calls(requests: DataFrame, releases: DataFrame, output_dir: str) -> DataFrame:
+    """Answer each call about one machine with class, probability, risk level and advice, or reject it."""
+    scored = _scored_by_release(requests, calls.SINGLE, current_release(releases))
+    answers = {VERSION: F.when(F.isnull(REASON), F.col(VERSION)), **answer(F.get("probabilities", 0))}
+    return _respond(scored, VERSION, output_dir, "single_").withColumns(answers).select(REQUEST_ID, "status", *answers)
 
 
 def serve_batch_calls(requests: DataFrame, releases: DataFrame, output_dir: str) -> DataFrame:
@@ -101,19 +131,8 @@ def serve_batch_calls(requests: DataFrame, releases: DataFrame, output_dir: str)
 
     One bad item rejects the call. An ``empty`` list is no error, but has nothing to respond with.
     """
-    release = current_release(releases)
-    judged = checkpointed(_judged(requests.where(F.col("endpoint") == calls.BATCH)))
-    answers = checkpointed(_batch_answers(_answered_items(judged, release)))
-    is_empty = F.col("verdict") == "empty"
-    rejected = judged.where(F.isnotnull(REASON) & ~is_empty)
-    _write_outputs(answers.select("response"), rejected, output_dir, "batch")
-    counts = ("total_machines", "total_failures_predicted", *_LEVEL_COUNTS.values())
-    empty = _with_status(judged.where(is_empty), "empty", *[F.lit(0).alias(name) for name in counts])
-    return (
-        _with_status(answers, "ok", *answers.drop(REQUEST_ID).columns)
-        .unionByName(empty, allowMissingColumns=True)
-        .unionByName(_with_status(rejected, "rejected"), allowMissingColumns=True)
-    )
+    scored = _scored_by_release(requests, calls.BATCH, current_release(releases))
+    return _respond(scored, VERSION, output_dir, "batch_").select(REQUEST_ID, "status", *_SUMMARY, "response")
 
 
 def serve_with_model(requests: DataFrame, model: TrainedModel, output_dir: str) -> Routed:
@@ -122,5 +141,27 @@ def serve_with_model(requests: DataFrame, model: TrainedModel, output_dir: str)
     The model brings its own fitted preparation, so a call gets the score that the same reading gets in a
     batch. Calls that are not valid, and machine types that the model never saw, are quarantined.
     """
-    items = calls.screen_items(_judged(requests), whole_calls=True)
-    return write_routed(_with_answer(model.score(items).drop(PREDICTED)), output_dir, "answers")
+    scored = model.score(calls.screen_items(_judged(requests), whole_calls=True)).drop(PREDICTED)
+    answers = scored.withColumns({**answer(F.col(PROBABILITY)), "timestamp": _timestamp()})
+    return write_routed(answers, output_dir, "answers")
+
+
+def serve_calls_with_model(requests: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Answer all calls with a saved model, writing ``responses`` and ``quarantine``, and return their summaries.
+
+    Items score as in :func:`serve_with_model`, and one of a type that the model never saw rejects its call. MLlib
+    scores rows, so here the items of each call are gathered again; they came from one row of the log.
+    """
+    model = TrainedModel.load(requests.sparkSession, model_dir)
+    rules = replace(SERVICE_RULES, types=model.preparation.known_types(SERVICE_RULES.types))
+    scored = (
+        model.score(calls.screen_items(_judged(requests, rules), whole_calls=True))
+        .groupBy(REQUEST_ID, "received_at", "endpoint")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("item_no", PROBABILITY)))[PROBABILITY].alias("probabilities"),
+            F.min(REASON).alias(REASON),
+            F.max("body").alias("body"),
+        )
+        .withColumn("model_id", F.lit(model.manifest["model_id"]))
+    )
+    return _respond(scored, "model_id", output_dir, "").select(REQUEST_ID, "endpoint", "status", *_SUMMARY, "response")

@@ -3,13 +3,15 @@
 Scoring is plain column arithmetic on the release's weights, so it needs no shuffle and no model object.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wearwatch.errors import ModelUnavailableError
 from wearwatch.functions.numbers import is_finite
 from wearwatch.functions.risk import predicted_class
-from wearwatch.operators.features import serving_features
+from wearwatch.operators.features import Field, serving_values
 from wearwatch.operators.validation import SERVICE_RULES, Rules, keeping_raw, parse_and_check
 from wearwatch.runtime import broadcast_if_small
 from wearwatch.schema import FEATURES, PREDICTED, PROBABILITY, REASON
@@ -48,24 +50,21 @@ def current_release(releases: DataFrame) -> Row:
     return release
 
 
-def _probability() -> Column:
-    terms = [
-        f"coefficients[{place}] * ({feature} - scaler_mean[{place}]) / scaler_scale[{place}]"
-        for place, feature in enumerate(FEATURES)
-    ]
-    return F.expr(f"1 / (1 + exp(-(intercept + {' + '.join(terms)})))")
+def _probability(weights: Field, values: Mapping[str, Column]) -> Column:
+    mean, scale, coefficients = map(weights, _LISTS)
+    terms = [coefficients[at] * (values[feature] - mean[at]) / scale[at] for at, feature in enumerate(FEATURES)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(weights("intercept")))))
 
 
-def _score(with_weights: DataFrame, constant_stress: bool = False) -> DataFrame:
-    scored = serving_features(with_weights, constant_stress).withColumn(PROBABILITY, _probability())
-    return scored.select(*with_weights.columns, PROBABILITY).drop(*_WEIGHTS)
+def release_probability(release: Row, field: Field = F.col, constant_stress: bool = False) -> Column:
+    """The failure probability that a release gives a reading with numeric sensors."""
+    return _probability(release.__getitem__, serving_values(field, constant_stress))
 
 
 def score_parsed(parsed: DataFrame, release: Row, constant_stress: bool = False) -> DataFrame:
     """Add the release's version and its failure probability to readings with numeric sensors."""
-    weights = {name: F.lit(release[name]) for name in _WEIGHTS}
     version = F.lit(release[VERSION]).cast("bigint")
-    return _score(parsed.withColumns({VERSION: version, **weights}), constant_stress)
+    return parsed.withColumns({VERSION: version, PROBABILITY: release_probability(release, F.col, constant_stress)})
 
 
 def score_readings(
@@ -92,7 +91,8 @@ def score_as_of(parsed: DataFrame, releases: DataFrame, moment: str) -> DataFram
         cases = [f"WHEN `{moment}` >= TIMESTAMP_NTZ '{row.published_at}' THEN {row[VERSION]}L" for row in takeovers]
         version = F.expr(f"CASE {' '.join(cases)} END")
     weights = broadcast_if_small(loadable.select(VERSION, *_WEIGHTS))
-    return _score(parsed.withColumn(VERSION, version).join(weights, VERSION, "left"))
+    in_force = parsed.withColumn(VERSION, version).join(weights, VERSION, "left")
+    return in_force.withColumn(PROBABILITY, _probability(F.col, serving_values())).drop(*_WEIGHTS)
 
 
 def _takeovers(loadable: DataFrame) -> list[Row]:

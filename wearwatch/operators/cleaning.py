@@ -13,6 +13,7 @@ from wearwatch.schema import AIR, FAILURE, HUMIDITY, LABELS, SENSORS, SPEED, WEA
 # A value below its sensor's floor is a fault and is blanked. One above its ceiling is cut down to it.
 FLOORS = {AIR: 250.0, SPEED: 0.0, WEAR: 0.0}
 CEILINGS = {HUMIDITY: 100.0}
+SPARSE_SHARE = 0.3
 
 
 def label_columns(readings: DataFrame) -> list[str]:
@@ -67,9 +68,14 @@ def present_cells(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int(`{column}` IS NOT NULL)" for column in columns))
 
 
-def drop_sparse_rows(frame: DataFrame, share: float = 0.3) -> DataFrame:
-    """Keep the rows in which at least ``share`` of the columns, rounded down, hold a value."""
-    return keep_where(frame, present_cells(frame.columns) >= int(share * len(frame.columns)))
+def least_cells(frame: DataFrame, share: float = SPARSE_SHARE) -> int:
+    """How many values a row needs in order not to be sparse: ``share`` of the columns, rounded down."""
+    return int(share * len(frame.columns))
+
+
+def drop_sparse_rows(frame: DataFrame, share: float = SPARSE_SHARE) -> DataFrame:
+    """Keep the rows that have :func:`least_cells` values or more."""
+    return keep_where(frame, present_cells(frame.columns) >= least_cells(frame, share))
 
 
 def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

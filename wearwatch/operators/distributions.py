@@ -57,6 +57,7 @@ class Distribution:
         amounts = {
             "values": F.expr("if(value IS NULL, 0, occurrences)"),
             "sum": F.expr("coalesce(value * occurrences, 0)"),
+            "magnitude": F.expr("coalesce(abs(value), 0)"),
         }
         self._ranked = running_totals(counts, self.by, ["value"], amounts)
 
@@ -66,12 +67,17 @@ class Distribution:
         return self._ranked.select(*self.by, "value", "occurrences")
 
     def summary(self, **quantiles: float) -> DataFrame:
-        """Per group: count, mean, extremes, sum of squared deviations, and one column per named quantile."""
-        deviation = "value - try_divide(sum_total, values_total)"
+        """Per group: count, mean, extremes, ``spread``, and one column per named quantile.
+
+        The spread is the root of the sum of squared deviations. They are squared in units of a power of two
+        near the values' own size, so that no square overflows.
+        """
+        unit = "pow(2, coalesce(floor(log2(magnitude_total)), 0))"
+        deviation = f"(value - try_divide(sum_total, values_total)) / {unit}"
         return self._ranked.groupBy(*self.by).agg(
             F.max("values_total").alias("value_count"),
             F.try_divide(F.max("sum_total"), F.max("values_total")).alias("mean_value"),
-            F.expr(f"sum(occurrences * pow({deviation}, 2))").alias("squared_deviations"),
+            F.expr(f"sqrt(sum(occurrences * pow({deviation}, 2))) * max({unit})").alias("spread"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             *[_interpolated(share).alias(name) for name, share in quantiles.items()],

@@ -1,6 +1,6 @@
 """The features derived from a reading's sensors and machine type."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import add
 
@@ -13,6 +13,9 @@ from wearwatch.operators.ordering import numbered
 from wearwatch.operators.scaling import Scale, Scaler
 from wearwatch.schema import AIR, PROCESS, SPEED, TORQUE, TYPE, TYPE_CODE, WEAR
 
+# Gives a reading's value by name, whether the reading is a row or a struct.
+Field = Callable[[str], Column]
+
 STRESS_INPUTS = (PROCESS, SPEED, TORQUE, WEAR)
 
 # The scoring service's fixed constants: high-wear threshold, full-scale stress inputs and type codes.
@@ -32,34 +35,44 @@ def fit_stress(sensors: Mapping[str, SensorSummary], method: str = "zscore") ->
     raise ValueError(f"Unknown stress method {method!r}; choose zscore or minmax.")
 
 
-def stress_index(scales: Scaler) -> Column:
+def stress_index(scales: Scaler, field: Field = F.col) -> Column:
     """How hard a machine is working: the mean of its scaled inputs, null if one is missing."""
-    return reduce(add, [scale.of(sensor) for sensor, scale in scales.items()]) / len(scales)
+    return reduce(add, [scale.of(field(sensor)) for sensor, scale in scales.items()]) / len(scales)
+
+
+def _derived(field: Field, wear_threshold: float | None, stress: Column) -> dict[str, Column]:
+    return {
+        schema.TEMPERATURE_GAP: field(PROCESS) - field(AIR),
+        schema.POWER: field(TORQUE) * field(SPEED),
+        schema.THERMAL_RATIO: F.try_divide(field(PROCESS), field(AIR)),
+        schema.HIGH_WEAR: F.when(field(WEAR) > F.lit(wear_threshold), 1).otherwise(0),
+        schema.STRESS: stress,
+    }
 
 
 def derive_features(filled: DataFrame, wear_threshold: float | None, stress: Column) -> DataFrame:
     """Add temperature gap, power, thermal ratio, high-wear flag and stress to numeric readings."""
-    return filled.withColumns(
-        {
-            schema.TEMPERATURE_GAP: F.col(PROCESS) - F.col(AIR),
-            schema.POWER: F.col(TORQUE) * F.col(SPEED),
-            schema.THERMAL_RATIO: F.try_divide(PROCESS, AIR),
-            schema.HIGH_WEAR: F.when(F.col(WEAR) > F.lit(wear_threshold), 1).otherwise(0),
-            schema.STRESS: stress,
-        }
-    )
+    return filled.withColumns(_derived(F.col, wear_threshold, stress))
 
 
-def serving_features(parsed: DataFrame, constant_stress: bool = False) -> DataFrame:
-    """The service's features, from each reading alone, so a table and a stream are treated alike.
+def serving_values(field: Field = F.col, constant_stress: bool = False) -> dict[str, Column]:
+    """The service's twelve features by name, from one parsed reading alone.
 
-    With ``constant_stress`` every reading gets a stress of 0.5, as in a quick what-if estimate.
+    With ``constant_stress`` the stress is 0.5, as in a quick what-if estimate.
     """
     full_scale = {sensor: Scale(0.0, top) for sensor, top in SERVICE_FULL_SCALE.items()}
-    stress = F.lit(NEUTRAL_STRESS) if constant_stress else stress_index(full_scale)
+    stress = F.lit(NEUTRAL_STRESS) if constant_stress else stress_index(full_scale, field)
     codes = F.map_from_arrays(F.lit(list(SERVICE_TYPE_CODES)), F.lit(list(SERVICE_TYPE_CODES.values())))
-    featured = derive_features(parsed, SERVICE_WEAR_THRESHOLD, stress)
-    return featured.withColumn(TYPE_CODE, F.try_element_at(codes, F.col(TYPE)))
+    return {
+        **{sensor: field(sensor) for sensor in schema.SENSORS},
+        **_derived(field, SERVICE_WEAR_THRESHOLD, stress),
+        TYPE_CODE: F.try_element_at(codes, field(TYPE)),
+    }
+
+
+def serving_features(parsed: DataFrame, constant_stress: bool = False) -> DataFrame:
+    """Add the :func:`serving_values` to a table or stream of parsed readings."""
+    return parsed.withColumns(serving_values(F.col, constant_stress))
 
 
 def with_type_codes(types: DataFrame) -> DataFrame:
@@ -76,3 +89,8 @@ def fit_type_codes(readings: DataFrame) -> DataFrame:
 def type_status() -> Column:
     """Whether a reading joined to the type codes has a ``known``, ``unseen`` or ``missing`` type."""
     return F.when(F.isnull(TYPE), "missing").when(F.isnull(TYPE_CODE), "unseen").otherwise("known")
+
+
+def type_fault() -> Column:
+    """Why a reading joined to the type codes cannot be scored; null if its type is known."""
+    return F.when(F.isnull(TYPE_CODE), F.concat(type_status(), F.lit(" machine type")))

@@ -1,7 +1,7 @@
 """Filling missing sensor values with exact medians."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from typing import NamedTuple
 
@@ -31,23 +31,21 @@ class SensorStatistics:
     """Everything that preparation learns from a table of readings, from a single scan of it.
 
     Filling only moves a type's count of missing cells onto its median, so the statistics of the filled
-    table follow from the same value counts as the medians themselves.
+    table follow from the same value counts as the medians themselves. ``describe_types`` may add columns
+    to the table of types.
     """
 
-    def __init__(self, readings: DataFrame):
+    def __init__(self, readings: DataFrame, describe_types: Callable[[DataFrame], DataFrame] = lambda types: types):
+        self._describe_types = describe_types
         self._by_type = Distribution(clean_counts(sensor_counts(readings, [TYPE])), [TYPE, "sensor"])
 
     @cached_property
-    def types(self) -> DataFrame:
-        """One row per machine type, with a map from each sensor to its median."""
+    def type_lookup(self) -> DataFrame:
+        """One row per machine type, with a map from each sensor to its median, ready to be joined to readings."""
         medians = self._by_type.summary(median=0.5).where(F.isnotnull(TYPE))
         six_entries = F.collect_list(F.struct("sensor", "median"))
-        return checkpointed(medians.groupBy(TYPE).agg(F.map_from_entries(six_entries).alias(TYPE_MEDIANS)))
-
-    @cached_property
-    def type_lookup(self) -> DataFrame:
-        """:attr:`types`, ready to be joined to readings."""
-        return broadcast_if_small(self.types)
+        types = medians.groupBy(TYPE).agg(F.map_from_entries(six_entries).alias(TYPE_MEDIANS))
+        return broadcast_if_small(checkpointed(self._describe_types(types)))
 
     @cached_property
     def filled(self) -> dict[str, SensorSummary]:
@@ -61,7 +59,7 @@ class SensorStatistics:
         overall = Distribution(counts, ["sensor"])
         summaries = dict.fromkeys(SENSORS, SensorSummary())
         for row in overall.summary(q2=0.5, q3=0.75).where("value_count > 0").collect():
-            deviation = math.sqrt(row.squared_deviations / row.value_count)
+            deviation = row.spread / math.sqrt(row.value_count)
             summaries[row.sensor] = SensorSummary(
                 row.min_value, row.q2, row.q3, row.max_value, row.mean_value, deviation
             )

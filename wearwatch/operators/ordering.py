@@ -24,15 +24,19 @@ def running_totals(
     Each amount gives ``<name>_so_far``, which includes the current row, and the group's ``<name>_total``.
     Rows that tie in ``order`` follow each other in some fixed order.
     """
+    frame = checkpointed(frame)
+    if _fits_one_block(frame):
+        return _window_totals(frame.coalesce(1), by or [F.spark_partition_id()], order, amounts)
     ordered = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # The checkpoint fixes the positions, so both readers below and any retried task see the same blocks.
     placed = checkpointed(ordered.withColumn("_position", F.monotonically_increasing_id()))
     block = F.shiftright("_position", BLOCK_BITS)
-    if placed.where(block > 0).isEmpty():
-        totals = _window_totals(placed, [block, *by], ["_position"], amounts)
-    else:
-        totals = totals_across_blocks(placed, by, block, ["_position"], amounts)
-    return totals.drop("_position")
+    return totals_across_blocks(placed, by, block, ["_position"], amounts).drop("_position")
+
+
+def _fits_one_block(stored: DataFrame) -> bool:
+    """Asked of a single task, which stops reading as soon as it knows."""
+    return stored.coalesce(1).limit(2**BLOCK_BITS + 1).count() <= 2**BLOCK_BITS
 
 
 def totals_across_blocks(
@@ -71,7 +75,7 @@ def totals_across_blocks(
 
 
 def _window_totals(
-    frame: DataFrame, by: Sequence[Column | str], order: Sequence[str], amounts: Mapping[str, Column]
+    frame: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
     frames = {

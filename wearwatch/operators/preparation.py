@@ -1,7 +1,7 @@
 """From raw readings to the twelve model features, with statistics that are fitted once and kept."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from wearwatch.operators.aggregates import aggregate_rows
 from wearwatch.operators.imputation import SensorStatistics, fill_by_type, fill_with
 from wearwatch.operators.scaling import Scaler, scaler_from_json, scaler_to_json
 from wearwatch.operators.validation import valid_readings
-from wearwatch.runtime import broadcast_if_small, checkpointed, together
+from wearwatch.runtime import broadcast_if_small
 from wearwatch.schema import FEATURES, HIGH_WEAR, ID, REASON, SENSORS, STRESS, TYPE, TYPE_CODE, WEAR
 from wearwatch.sources import files
 from wearwatch.sources.tables import write_table
@@ -38,25 +38,20 @@ class Preparation:
     @classmethod
     def fit(cls, readings: DataFrame, stress_method: str = "zscore") -> "Preparation":
         """Learn from every row of ``readings``, labelled or not."""
-        statistics = SensorStatistics(readings)
-        types = statistics.types
-        coded, filled = together(lambda: checkpointed(features.with_type_codes(types)), lambda: statistics.filled)
+        statistics = SensorStatistics(readings, features.with_type_codes)
+        filled = statistics.filled
         return cls(
-            types=coded,
+            types=statistics.type_lookup,
             overall_medians=statistics.overall_medians,
             wear_threshold=filled[WEAR].upper_quartile,
             stress=features.fit_stress(filled, stress_method),
         )
 
-    @cached_property
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.types)
-
     def training_table(self, labelled: DataFrame) -> DataFrame:
         """Id, features and labels of the rows whose labels are all usable. Features may still be null."""
         labels = cleaning.label_columns(labelled)
         usable = cleaning.drop_incomplete(cleaning.normalize_labels(labelled), labels)
-        filled = fill_by_type(cleaning.clean_sensors(usable), self._lookup)
+        filled = fill_by_type(cleaning.clean_sensors(usable), self.types)
         return self._derive(filled).select(ID, *FEATURES, *labels)
 
     def scoring_table(self, readings: DataFrame) -> DataFrame:
@@ -64,9 +59,12 @@ class Preparation:
 
         A missing sensor takes the median of its type or, failing that, of all types.
         """
-        filled = fill_with(fill_by_type(cleaning.clean_sensors(readings), self._lookup), self.overall_medians)
-        reason = F.when(F.isnull(TYPE_CODE), F.concat(features.type_status(), F.lit(" machine type")))
-        return self._derive(filled).withColumn(REASON, reason)
+        filled = fill_with(fill_by_type(cleaning.clean_sensors(readings), self.types), self.overall_medians)
+        return self._derive(filled).withColumn(REASON, features.type_fault())
+
+    def known_types(self, types: Sequence[str]) -> tuple[str, ...]:
+        """Those of a few machine types that training saw."""
+        return tuple(row[TYPE] for row in self.types.where(F.col(TYPE).isin(*types)).select(TYPE).collect())
 
     def _derive(self, filled: DataFrame) -> DataFrame:
         return features.derive_features(filled, self.wear_threshold, features.stress_index(self.stress))
@@ -88,7 +86,7 @@ class Preparation:
         if constants is None or not files.is_complete(spark, f"{folder}/types"):
             raise ModelUnavailableError(f"The fitted preparation is missing from {folder}.")
         return cls(
-            types=spark.read.parquet(f"{folder}/types"),
+            types=broadcast_if_small(spark.read.parquet(f"{folder}/types")),
             overall_medians=constants["overall_medians"],
             wear_threshold=constants["wear_threshold"],
             stress=scaler_from_json(constants["stress"]),

@@ -85,12 +85,11 @@ def sensor_distribution(readings: DataFrame, sensors: Sequence[str] = SENSORS) -
 
 def describe(distribution: Distribution) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles per group."""
-    variance = F.try_divide("squared_deviations", F.col("value_count") - 1)
     return distribution.summary(**QUARTILES).select(
         *distribution.by,
         "value_count",
         "mean_value",
-        F.sqrt(variance).alias("std_value"),
+        F.try_divide("spread", F.sqrt(F.col("value_count") - 1)).alias("std_value"),
         "min_value",
         *QUARTILES,
         "max_value",

@@ -7,9 +7,12 @@ only. These stay plain column arithmetic.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.errors import ModelUnavailableError
+from wearwatch.sources import files
+
 
 class Scale(NamedTuple):
     """Maps a value to ``(value - centre) / width``. Without a centre, every value maps to null."""
@@ -29,9 +32,9 @@ class Scale(NamedTuple):
         """Maps ``least`` to 0 and ``greatest`` to 1, without clipping what lies outside."""
         return cls(least, greatest - least if least != greatest else 1.0)
 
-    def of(self, column: str) -> Column:
-        """The scaled column."""
-        return (F.col(column) - F.lit(self.centre)) / self.width
+    def of(self, value: Column) -> Column:
+        """The scaled value."""
+        return (value - F.lit(self.centre)) / self.width
 
 
 Scaler = dict[str, Scale]
@@ -39,14 +42,16 @@ Scaler = dict[str, Scale]
 
 def fit_scaler(frame: DataFrame, columns: Sequence[str]) -> Scaler:
     """Each column's mean and population standard deviation, in one pass."""
-    moments = "struct(avg({0}), stddev_pop({0}), min({0}), max({0})) AS {0}"
+    # Where squares overflow, the deviation is that of the values shrunk by a power of two.
+    deviation = "if(stddev_pop({0}) < 1e300, stddev_pop({0}), stddev_pop({0} / pow(2, 600)) * pow(2, 600))"
+    moments = "struct(avg({0}), " + deviation + ", min({0}), max({0})) AS {0}"
     fitted = frame.selectExpr(*[moments.format(f"`{column}`") for column in columns]).first()
     return {column: Scale.standard(*fitted[column]) for column in columns}
 
 
 def apply_scaler(frame: DataFrame, scaler: Scaler) -> DataFrame:
     """Replace each of the scaler's columns by its scaled value."""
-    return frame.withColumns({column: scale.of(column) for column, scale in scaler.items()})
+    return frame.withColumns({column: scale.of(F.col(column)) for column, scale in scaler.items()})
 
 
 def scaler_to_json(scaler: Scaler) -> dict:
@@ -57,3 +62,16 @@ def scaler_to_json(scaler: Scaler) -> dict:
 def scaler_from_json(document: dict) -> Scaler:
     """The inverse of :func:`scaler_to_json`."""
     return {column: Scale(**scale) for column, scale in document.items()}
+
+
+def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
+    """Store a scaler as one JSON file."""
+    files.write_json(spark, path, scaler_to_json(scaler))
+
+
+def load_scaler(spark: SparkSession, path: str) -> Scaler:
+    """Restore what :func:`save_scaler` stored."""
+    document = files.read_json(spark, path)
+    if document is None:
+        raise ModelUnavailableError(f"No fitted scaler found at {path}.")
+    return scaler_from_json(document)

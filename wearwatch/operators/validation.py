@@ -38,6 +38,11 @@ SERVICE_RULES = Rules(
         WEAR: (0, 500),
     },
 )
+# The what-if form offers narrower ranges for four of the sensors.
+WHAT_IF_RULES = Rules(
+    types=SERVICE_RULES.types,
+    limits={**SERVICE_RULES.limits, HUMIDITY: (80, 100), SPEED: (1000, 3000), TORQUE: (3, 80), WEAR: (0, 300)},
+)
 
 
 def keeping_raw(readings: DataFrame) -> DataFrame:

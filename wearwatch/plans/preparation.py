@@ -4,25 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.jobs import preparation
-from wearwatch.operators import cleaning, features, profiling, scaling, splits
+from wearwatch.operators import cleaning, features, profiling, splits
 from wearwatch.operators.imputation import SensorStatistics, clean_labelled, fill_by_type, fill_with
 from wearwatch.operators.preparation import Preparation, serving_gap
-from wearwatch.runtime import broadcast_if_small, new_folder
-from wearwatch.schema import (
-    DERIVED_FEATURES,
-    FAILURE,
-    FEATURES,
-    ID,
-    LABELS,
-    REASON,
-    SENSORS,
-    STRESS,
-    TYPE,
-    TYPE_CODE,
-    WEAR,
-)
-from wearwatch.sources import files
-from wearwatch.sources.tables import load_table, write_table
+from wearwatch.runtime import new_folder
+from wearwatch.schema import DERIVED_FEATURES, FAILURE, ID, LABELS, SENSORS, TYPE, WEAR
+from wearwatch.sources.tables import load_table
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +20,10 @@ def _scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "scoring_readings")
 
 
+def _both_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _labelled(spark, data_dir), _scoring(spark, data_dir)
+
+
 def _fully_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_incomplete(normalize_labels(spark, data_dir), LABELS)
 
@@ -46,11 +37,6 @@ def _with_fill_count(filled: DataFrame, *keys: str) -> DataFrame:
     return filled.select(*keys, *SENSORS, gained.alias("filled_cells"))
 
 
-def _both_sources(labelled: DataFrame, scoring: DataFrame, *columns: str) -> DataFrame:
-    first = labelled.select(F.lit("labelled").alias("source"), ID, *columns)
-    return first.unionByName(scoring.select(F.lit("scoring").alias("source"), ID, *columns))
-
-
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's six labels as 0, 1 or null."""
     return cleaning.normalize_labels(_labelled(spark, data_dir)).select(ID, *LABELS)
@@ -96,23 +82,12 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stress_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The min-max stress index of training and new readings. The bounds come from training and are kept."""
-    labelled = _labelled(spark, data_dir)
-    statistics = SensorStatistics(labelled)
-    bounds = features.fit_stress(statistics.filled, "minmax")
-    files.write_json(spark, f"{new_folder(spark, 'stress')}/bounds.json", scaling.scaler_to_json(bounds))
-    filled = _both_sources(
-        fill_by_type(cleaning.clean_sensors(labelled), statistics.type_lookup),
-        fill_with(cleaning.clean_sensors(_scoring(spark, data_dir)), statistics.overall_medians),
-        *features.STRESS_INPUTS,
-    )
-    return filled.select("source", ID, features.stress_index(bounds).alias(STRESS))
+    return preparation.index_stress(*_both_inputs(spark, data_dir), new_folder(spark, "stress"))
 
 
 def encode_machine_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """New readings with the type codes learned from training, which are kept, and whether a code exists."""
-    codes = write_table(features.fit_type_codes(_labelled(spark, data_dir)), new_folder(spark, "codes"), "types")
-    coded = _scoring(spark, data_dir).join(broadcast_if_small(codes), TYPE, "left")
-    return coded.select(ID, TYPE, TYPE_CODE, features.type_status().alias("status"))
+    return preparation.encode_types(*_both_inputs(spark, data_dir), new_folder(spark, "codes"))
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +112,7 @@ def prepare_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and new readings' features centred and scaled by training statistics, which are kept."""
-    labelled = _labelled(spark, data_dir)
-    fitted = Preparation.fit(labelled)
-    training = cleaning.drop_incomplete(fitted.training_table(labelled), FEATURES)
-    scoring = fitted.scoring_table(_scoring(spark, data_dir)).where(F.isnull(REASON))
-    scaler = scaling.fit_scaler(training, FEATURES)
-    files.write_json(spark, f"{new_folder(spark, 'scaler')}/scaler.json", scaling.scaler_to_json(scaler))
-    return scaling.apply_scaler(_both_sources(training, scoring, *FEATURES), scaler)
+    return preparation.standardize(*_both_inputs(spark, data_dir), new_folder(spark, "scaler"))
 
 
 def training_serving_feature_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,4 +84,4 @@ def failure_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_modes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed cases of each failure mode per machine type."""
-    return history.modes_by_type(clean_labelled(_labelled(spark, data_dir)))
+    return history.raw_modes_by_type(_labelled(spark, data_dir))

@@ -10,13 +10,15 @@ from wearwatch.functions.numbers import parse_number
 from wearwatch.functions.records import record
 from wearwatch.operators.validation import SERVICE_RULES, Rules
 from wearwatch.schema import REASON, SENSORS, TYPE
+from wearwatch.sources import strict_json
 
 SINGLE = "/predict"
 BATCH = "/predict/batch"
 REQUEST_ID = "request_id"
 _ITEM_PLACE = (REQUEST_ID, "item_no", "machine_id", "received_at")
 # A sensor is taken as text, whether it came as a number or a string. The type must prove to be a string.
-_ITEM_FIELDS = f"struct<{TYPE}: variant, {', '.join(f'{sensor}: string' for sensor in SENSORS)}>"
+_SENSOR_FIELDS = ", ".join(f"{sensor}: string" for sensor in SENSORS)
+_ITEM_FIELDS = f"struct<{TYPE}: variant, {_SENSOR_FIELDS}>"
 
 
 def distinct_calls(requests: DataFrame) -> DataFrame:
@@ -24,34 +26,48 @@ def distinct_calls(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates([REQUEST_ID])
 
 
+def _begins_as_object() -> Column:
+    return F.col("body").rlike(r"\A\s*\{")
+
+
 def _with_document(calls: DataFrame) -> DataFrame:
-    """Add the body as the variant ``document``; null unless it is exactly one well-formed JSON object.
+    """Add the body as the variant ``document``; null unless Spark reads it as exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The body is therefore parsed
     inside a list, ahead of its own checksum, which comes out second only if nothing else followed.
     """
-    # A repeated field is well-formed JSON, and the last one counts. The parser has no option of its own for it.
-    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.crc32(F.col("body").cast("binary"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum.cast("string"), F.lit("]")))
-    is_object = F.col("body").rlike(r"\A\s*\{")
     is_whole = F.try_variant_get("document", "$[1]", "bigint") == checksum
-    document = F.when(is_object & is_whole, F.try_variant_get("document", "$[0]", "variant"))
+    document = F.when(_begins_as_object() & is_whole, F.try_variant_get("document", "$[0]", "variant"))
     return calls.withColumn("document", wrapped).withColumn("document", document)
 
 
-def _typed_item(item: Column) -> Column:
-    machine_type = F.when(F.schema_of_variant(item[TYPE]) == "STRING", item[TYPE].cast("string"))
+def _typed_item(machine_type: Column, item: Column) -> Column:
     return record(**{TYPE: machine_type}, **{sensor: parse_number(item[sensor]) for sensor in SENSORS})
 
 
+def _variant_item(item: Column) -> Column:
+    return _typed_item(F.when(F.schema_of_variant(item[TYPE]) == "STRING", item[TYPE].cast("string")), item)
+
+
 def parse_calls(calls: DataFrame) -> DataFrame:
-    """Add ``items``, the call's readings with typed fields; null if the call cannot be read at all."""
+    """Add ``items``, the call's readings with typed fields; null if the call cannot be read at all.
+
+    A body of any size or depth is read, and of a repeated field the last value counts. Only the bodies that
+    Spark's own parser refuses leave the JVM.
+    """
     endpoint = F.col("endpoint")
     single = F.array(F.try_variant_get("document", "$", _ITEM_FIELDS))
     batch = F.try_variant_get("document", "$.machines", f"array<{_ITEM_FIELDS}>")
-    elements = F.when((endpoint == SINGLE) & F.isnotnull("document"), single).when(endpoint == BATCH, batch)
-    return _with_document(calls).withColumn("items", F.transform(elements, _typed_item)).drop("document")
+    elements = F.when(endpoint == SINGLE, single).when(endpoint == BATCH, batch)
+    refused = F.when(F.isnull("document") & endpoint.isin(SINGLE, BATCH) & _begins_as_object(), F.col("body"))
+    read_again = F.arrow_udf(strict_json.read_items, f"array<struct<{TYPE}: string, {_SENSOR_FIELDS}>>")
+    items = F.when(F.isnotnull("document"), F.transform(elements, _variant_item)).otherwise(
+        F.transform("reread", lambda item: _typed_item(item[TYPE], item))
+    )
+    parsed = _with_document(calls).withColumn("reread", read_again(refused, endpoint == BATCH))
+    return parsed.withColumn("items", items).drop("document", "reread")
 
 
 def judge_calls(calls: DataFrame, rules: Rules = SERVICE_RULES) -> DataFrame:
@@ -87,6 +103,11 @@ def judge_calls(calls: DataFrame, rules: Rules = SERVICE_RULES) -> DataFrame:
     )
 
 
+def machine_name(item_no: Column) -> Column:
+    """What an item of a batch is called."""
+    return F.concat(F.lit("machine_"), item_no.cast("string"))
+
+
 def _item_rows(parsed: DataFrame, items: Column, *carried: Column) -> DataFrame:
     """One row per item, and one with a null ``item_no`` for a call without any.
 
@@ -94,7 +115,7 @@ def _item_rows(parsed: DataFrame, items: Column, *carried: Column) -> DataFrame:
     """
     call = parsed.select(REQUEST_ID, "received_at", "endpoint", *carried, items.alias("items"))
     item_no = F.col("position") + 1
-    machine_id = F.when(F.col("endpoint") == BATCH, F.concat(F.lit("machine_"), item_no.cast("string")))
+    machine_id = F.when(F.col("endpoint") == BATCH, machine_name(item_no))
     return (
         call.select("*", F.posexplode_outer("items").alias("position", "item"))
         .withColumns({"item_no": item_no, "machine_id": machine_id})
@@ -107,11 +128,6 @@ def explode_items(parsed: DataFrame) -> DataFrame:
     return _item_rows(parsed, F.col("items")).where(F.isnotnull("item_no")).select(*_ITEM_PLACE, "item.*")
 
 
-def items_of_valid_calls(judged: DataFrame) -> DataFrame:
-    """The items of those judged calls that have no fault."""
-    return explode_items(judged.withColumn("items", F.when(F.isnull(REASON), F.col("items")))).drop(REASON)
-
-
 def screen_items(judged: DataFrame, whole_calls: bool) -> DataFrame:
     """One row per item with its own ``reason``, and one with ``body`` and ``reason`` per call without items.
 
@@ -121,6 +137,7 @@ def screen_items(judged: DataFrame, whole_calls: bool) -> DataFrame:
     refusal = [F.when(~usable, F.col(column)).alias(column) for column in ("body", REASON)]
     return _item_rows(judged, F.when(usable, F.col("items")), *refusal).select(
         *_ITEM_PLACE,
+        "endpoint",
         *[f"item.{field}" for field in (TYPE, *SENSORS)],
         "body",
         F.coalesce(REASON, f"item.{REASON}").alias(REASON),
