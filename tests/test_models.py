@@ -4,13 +4,16 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.builders import column, frame, labelled, learnable, reading
 from tests.comparing import assert_same_rows
 from wearwatch.errors import ModelUnavailableError
 from wearwatch.models import inspection, selection
+from wearwatch.models.boosting_folds import Progress, Run, fold_scores
 from wearwatch.models.classifiers import CANDIDATES, Boosting, Forest, Logistic, Sample
 from wearwatch.models.trained import TrainedModel, current_parts
 from wearwatch.models.training_set import TrainingSet, with_predictions
@@ -92,15 +95,54 @@ def test_holdout_labels_do_not_reach_the_model(data, comparison, name):
     assert probabilities(misled, data.rows) == pytest.approx(probabilities(comparison.classifiers[name], data.rows))
 
 
-@pytest.mark.parametrize(
-    "variants",
-    [
-        [Boosting(rounds=2, subsample=0.8), Boosting(rounds=5, subsample=0.8)],
-        [Forest(25, max_depth=2), Forest(30, min_split=40), Forest(30, max_depth=4, min_split=10), Forest(30)],
-    ],
-    ids=["boosting", "forest"],
-)
-def test_a_variant_inside_a_larger_model_equals_its_own_fit(data, variants):
+def test_boosting_in_step_scores_as_mllib_does_in_one_block_or_several(spark):
+    random = np.random.default_rng(5)
+    values = random.integers(0, 6, (3000, 4)).astype(float)
+    failed = random.random(3000) < 1 / (1 + np.exp(3 - values[:, 0] * values[:, 1] / 6 - values[:, 2] / 3))
+    table = pa.table({"id": np.arange(3000), FAILURE: failed.astype(np.int32), "values": values.tolist()})
+    rows = spark.createDataFrame(table).withColumn("features", array_to_vector("values")).coalesce(1)
+    fold = (F.col("id") % 3).cast("int")
+    runs = [Run(0, 0.2, 2, 1.0, (1, 3)), Run(0, 0.2, 3, 0.7, (2,))]
+    whole, split = (fold_scores(rows, fold, runs, blocks).toArrow() for blocks in (1, 3))
+    order = [(name, "ascending") for name in whole.column_names]
+    assert whole.sort_by(order).equals(split.sort_by(order)) and len(whole) == 3000
+    for rounds in (1, 3):
+        own = Boosting(rounds, 0.2, 2).fit(Sample(rows.where(fold != 0), FAILURE, 1, 1))
+        shared = whole.to_pandas().query(f"run == 0 and rounds == {rounds}")[PROBABILITY]
+        assert sorted(shared) == pytest.approx(sorted(probabilities(own, rows.where(fold == 0))), abs=1e-5)
+
+
+def test_each_round_draws_its_own_share_of_the_other_folds():
+    draws = np.random.default_rng(6).integers(0, 2**64, 30_000, np.uint64)
+    numbers = np.arange(30_000)
+    start = Progress(numbers[None], np.ones(30_000), numbers % 3, draws, np.zeros(30_000))
+    first, second = (start._replace(done=done).lesson(Run(0, 0.1, 3, 0.8, (9,)))[0][0] for done in (0, 1))
+    assert (first % 3 > 0).all() and len(first) == pytest.approx(16_000, rel=0.02)
+    assert len(np.intersect1d(first, second)) == pytest.approx(12_800, rel=0.02)
+
+
+def test_a_forest_stops_growing_at_its_bound_and_still_scores_every_row(data):
+    positives = data.counts["train"][FAILURE]
+    sample = Sample(data.training_rows, FAILURE, positives, data.counts["train"]["rows"] - positives)
+    drawn = sample.at_most(60)
+    assert sorted(column(drawn.rows, FAILURE)) == [0] * drawn.negatives + [1] * drawn.positives
+    assert drawn.positives == round(60 * positives / data.counts["train"]["rows"]) == 60 - drawn.negatives
+    bounded, free = (data.fit(Forest(trees=5, max_fit_rows=limit)) for limit in (60, None))
+    assert 3 * bounded.model.totalNumNodes < free.model.totalNumNodes
+    assert len(probabilities(bounded, data.rows)) == data.size
+    assert TrainedModel.of(data, "forest", {FAILURE: bounded}).manifest["max_fit_rows"] == 60
+
+
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_a_forest_is_the_same_under_any_layout(raw, data, comparison, setting, partitions):
+    setting("spark.sql.shuffle.partitions", str(partitions))
+    other = TrainingSet.build(raw.repartition(3))
+    expected = probabilities(comparison.classifiers["forest"], data.rows)
+    assert probabilities(other.fit(SMALL["forest"]), other.rows) == expected
+
+
+def test_a_forest_inside_a_larger_one_equals_its_own_fit(data):
+    variants = [Forest(25, max_depth=2), Forest(30, min_split=40), Forest(30, max_depth=4, min_split=10), Forest(30)]
     larger = variants[0].enclosing(variants)
     named = {f"variant_{number}": variant for number, variant in enumerate(variants)}
     shared = larger.variant_scores(data.fit(larger).model, data.holdout_rows, named).toPandas()

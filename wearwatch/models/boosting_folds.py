@@ -1,0 +1,206 @@
+"""Out-of-fold scores of many gradient-boosting settings at once.
+
+MLlib passes over the rows once per level of each tree of each fit, which makes 81,000 Spark jobs of one grid. Here
+the rows are binned once, and every setting and fold advances together by MLlib's own rule of boosting. In a pass,
+each block of rows yields the gradient histograms of every run, Spark adds them up per run, and only the chosen
+splits come back. Where the rows fill just one block there is nothing to add up, and a run stays in its task.
+"""
+
+import pickle
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wearwatch.models.classifiers import TREE_BINS
+from wearwatch.operators.splits import SEED
+from wearwatch.runtime import checkpointed
+from wearwatch.schema import FAILURE, ID, PROBABILITY
+
+# Candidate splits come from this many rows drawn by hash, as many as MLlib takes.
+ROWS_FOR_BINS = TREE_BINS**2
+# Gradients are rounded to multiples of this, so that their sums are exact in any order.
+_GRADIENT_STEP = 2.0**-20
+_STATE_LAYOUT = "run int, state binary"
+
+
+class Run(NamedTuple):
+    """One boosting run that learns from all folds but ``fold``, and scores that one after each of ``rounds``."""
+
+    fold: int
+    learning_rate: float
+    max_depth: int
+    subsample: float
+    rounds: tuple[int, ...]
+
+
+class Level(NamedTuple):
+    """Per node of one level its ``feature`` and the last bin that goes left, and the ``values`` of all children."""
+
+    feature: np.ndarray
+    last_bin: np.ndarray
+    values: np.ndarray
+
+
+def best_splits(histograms: np.ndarray) -> Level:
+    """The splits that lower the variance most, from row counts and gradient sums per feature, node and bin."""
+    rows, sums = histograms.cumsum(axis=3).transpose(0, 2, 1, 3).reshape(2, histograms.shape[2], -1)
+    all_rows, all_sums = rows[:, -1:], sums[:, -1:]
+    gains = (sums * all_rows - all_sums * rows) ** 2 / np.maximum(rows * (all_rows - rows), 1)
+    best = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), TREE_BINS - 1)
+    left_rows, left_sums = (np.take_along_axis(side, best[:, None], axis=1) for side in (rows, sums))
+    values = np.hstack([left_sums, all_sums - left_sums]) / np.maximum(np.hstack([left_rows, all_rows - left_rows]), 1)
+    return Level(*np.divmod(best, TREE_BINS), values.ravel())
+
+
+class Progress(NamedTuple):
+    """One block of binned rows in one run: the rows' ``margins`` after ``done`` rounds, and the scores so far."""
+
+    bins: np.ndarray
+    signs: np.ndarray
+    folds: np.ndarray
+    draws: np.ndarray
+    margins: np.ndarray
+    done: int = 0
+    scores: tuple[np.ndarray, ...] = ()
+
+    def lesson(self, run: Run) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and gradients of the rows that the next round learns from."""
+        mixed = self.draws * np.uint64(pow(0x9E3779B97F4A7C15, self.done + 1, 2**64))
+        rows = np.flatnonzero((self.folds != run.fold) & (mixed >> np.uint64(11) < run.subsample * 2**53))
+        signs = self.signs[rows]
+        gradients = 2 * signs * (1 - np.tanh(signs * self.margins[rows])) if self.done else signs
+        return self.bins.take(rows, axis=1), np.rint(gradients / _GRADIENT_STEP) * _GRADIENT_STEP
+
+    def after(self, run: Run, tree: Sequence[Level]) -> "Progress":
+        """The state with one more tree. As in MLlib, the first tree counts in full."""
+        step = tree[-1].values[_nodes(self.bins, tree)] * (run.learning_rate if self.done else 1.0)
+        margins, done = self.margins + step, self.done + 1
+        scores = [(1 + np.tanh(margins[self.folds == run.fold])) / 2] if done in run.rounds else []
+        return self._replace(margins=margins, done=done, scores=(*self.scores, *scores))
+
+
+def _children(bins: np.ndarray, nodes: np.ndarray, level: Level) -> np.ndarray:
+    return 2 * nodes + (bins.take(level.feature[nodes] * len(nodes) + np.arange(len(nodes))) > level.last_bin[nodes])
+
+
+def _nodes(bins: np.ndarray, tree: Sequence[Level]) -> np.ndarray:
+    return reduce(partial(_children, bins), tree, np.zeros(bins.shape[1], np.int64))
+
+
+def _histograms(bins: np.ndarray, gradients: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
+    histograms, starts = np.empty((2, len(bins), TREE_BINS << depth)), nodes * TREE_BINS
+    for feature, column in enumerate(bins):
+        cells = starts + column
+        histograms[0, feature] = np.bincount(cells, minlength=TREE_BINS << depth)
+        histograms[1, feature] = np.bincount(cells, gradients, TREE_BINS << depth)
+    return histograms.reshape(2, len(bins), -1, TREE_BINS)
+
+
+def _states(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Progress]]:
+    for batch in batches:
+        for run, state in zip(batch["run"], batch["state"]):
+            yield run.as_py(), Progress(*pickle.loads(state.as_buffer()))
+
+
+def _row(run: int, **fields: tuple | np.ndarray) -> pa.RecordBatch:
+    packed = {name: [pickle.dumps(value)] for name, value in fields.items()}
+    return pa.record_batch({"run": pa.array([run], pa.int32()), **packed})
+
+
+def _bin_edges(rows: DataFrame) -> list[np.ndarray]:
+    """Per feature, the points between neighbouring values that cut it into bins of about equal size."""
+    drawn = rows.orderBy("draw").limit(ROWS_FOR_BINS).select("values").toArrow()["values"].combine_chunks()
+    edges = []
+    for column in drawn.flatten().to_numpy().reshape(len(drawn), -1).T:
+        values, counts = np.unique(column, return_counts=True)
+        cuts = np.arange(len(values) - 1)
+        if len(values) > TREE_BINS:
+            cuts = np.intersect1d(cuts, counts.cumsum().searchsorted(np.arange(1, TREE_BINS) * len(column) / TREE_BINS))
+        edges.append((values[cuts] + values[cuts + 1]) / 2)
+    return edges
+
+
+def _bin_block(edges: list[np.ndarray], block: pa.Table) -> pa.Table:
+    columns = block["values"].combine_chunks().flatten().to_numpy().reshape(len(block), -1).T
+    bins = np.array([cuts.searchsorted(column) for cuts, column in zip(edges, columns)], np.uint8)
+    signs, folds = 2 * block[FAILURE].to_numpy().astype(np.int8) - 1, block["fold"].to_numpy()
+    start = Progress(bins, signs, folds, block["draw"].to_numpy().view(np.uint64), np.zeros(len(block)))
+    return pa.table({"state": [pickle.dumps(tuple(start))]})
+
+
+def _grow_level(states: DataFrame, runs: Sequence[Run], trees: dict[int, list[Level]]) -> dict[int, Level]:
+    """The next level of each of ``trees``, from one pass over the blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, progress in _states(batches):
+            if run in trees:
+                bins, gradients = progress.lesson(runs[run])
+                yield _row(run, sums=_histograms(bins, gradients, _nodes(bins, trees[run]), len(trees[run])))
+
+    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(pickle.loads(part.as_buffer()) for batch in batches for part in batch["sums"])
+        yield _row(key[0].as_py(), level=tuple(best_splits(total)))
+
+    histograms = states.mapInArrow(count, "run int, sums binary")
+    chosen = histograms.groupBy("run").applyInArrow(choose, "run int, level binary")
+    return {run: Level(*pickle.loads(level)) for run, level in chosen.collect()}
+
+
+def _boost_round(runs: Sequence[Run], states: DataFrame, done: int) -> DataFrame:
+    """Add one tree to every run that needs more than ``done``."""
+    trees: dict[int, list[Level]] = {number: [] for number, run in enumerate(runs) if done < max(run.rounds)}
+    while growing := {number: tree for number, tree in trees.items() if len(tree) < runs[number].max_depth}:
+        for number, level in _grow_level(states, runs, growing).items():
+            trees[number].append(level)
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, progress in _states(batches):
+            yield _row(run, state=tuple(progress.after(runs[run], trees[run]) if run in trees else progress))
+
+    return checkpointed(states.mapInArrow(advance, _STATE_LAYOUT))
+
+
+def _boost_in_place(runs: Sequence[Run], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rounds of runs whose only block is at hand, so that its histograms are already the totals."""
+    for run, progress in _states(batches):
+        while progress.done < max(runs[run].rounds):
+            (bins, gradients), tree = progress.lesson(runs[run]), []
+            nodes = _nodes(bins, tree)
+            for depth in range(runs[run].max_depth):
+                tree.append(best_splits(_histograms(bins, gradients, nodes, depth)))
+                nodes = _children(bins, nodes, tree[-1])
+            progress = progress.after(runs[run], tree)
+        yield _row(run, state=tuple(progress))
+
+
+def _scores(runs: Sequence[Run], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run, progress in _states(batches):
+        failed = (progress.signs[progress.folds == runs[run].fold] > 0).astype(np.int32)
+        for rounds, scores in zip(sorted(runs[run].rounds), progress.scores):
+            keys = {"run": np.full_like(failed, run), "rounds": np.full_like(failed, rounds)}
+            yield pa.record_batch({**keys, FAILURE: failed, PROBABILITY: scores})
+
+
+def fold_scores(rows: DataFrame, fold: Column, runs: Sequence[Run], blocks: int) -> DataFrame:
+    """Per ``run`` number and count of ``rounds``, the label and probability of each row of the run's own fold.
+
+    ``rows`` are dealt into so many ``blocks`` by id. The scores are the same for any number of them.
+    """
+    columns = {"fold": fold, "draw": F.xxhash64(ID, F.lit(SEED)), "values": vector_to_array("features")}
+    rows = rows.withColumns(columns).select(FAILURE, *columns, F.pmod("draw", F.lit(blocks)).alias("block"))
+    edges = _bin_edges(rows)
+    binned = rows.groupBy("block").applyInArrow(lambda block: _bin_block(edges, block), "state binary")
+    states = binned.select(F.explode(F.lit(list(range(len(runs))))).alias("run"), "state")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if blocks == 1:
+        states = states.repartition(min(len(runs), 4 * cores)).mapInArrow(partial(_boost_in_place, runs), _STATE_LAYOUT)
+    else:
+        rounds = range(max(max(run.rounds) for run in runs))
+        states = reduce(partial(_boost_round, runs), rounds, checkpointed(states.repartition(max(blocks, cores))))
+    return states.mapInArrow(partial(_scores, runs), f"run int, rounds int, {FAILURE} int, {PROBABILITY} double")

@@ -1,6 +1,7 @@
 """The candidate classifiers: their settings, how MLlib fits them, and the fitted result."""
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -11,10 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.models.trees import DEEPEST, Cut, cut_forest, cut_scores, first_rounds, joined
-from wearwatch.operators.splits import SEED
-from wearwatch.runtime import side_by_side
-from wearwatch.schema import FAILURE, FEATURES, PROBABILITY
+from wearwatch.models.trees import DEEPEST, Cut, cut_forest, cut_scores, joined
+from wearwatch.operators.splits import SEED, drawn_per_class
+from wearwatch.runtime import checkpointed, side_by_side
+from wearwatch.schema import FAILURE, FEATURES, ID, PROBABILITY
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,18 @@ log = logging.getLogger(__name__)
 TREE_BINS = 128
 # A forest is grown in groves of this many trees. Its first groves are the same however many follow.
 GROVE_SIZE = 25
+# A fit makes hundreds of passes, so a task should have enough rows to outweigh the cost of starting it.
+ROWS_PER_TASK = 50_000
+
+
+def task_count(rows: int) -> int:
+    """How many tasks share a pass over so many rows."""
+    return max(1, math.ceil(rows / ROWS_PER_TASK))
+
+
+def pinned(rows: DataFrame, size: int) -> DataFrame:
+    """Lay about ``size`` rows out by their ids alone. MLlib draws by partition and position, so this fixes a fit."""
+    return rows.repartition(task_count(size), ID).sortWithinPartitions(ID)
 
 
 class Sample(NamedTuple):
@@ -32,6 +45,16 @@ class Sample(NamedTuple):
     positives: int
     negatives: int
 
+    def at_most(self, limit: int | None) -> "Sample":
+        """This sample, or if it is larger ``limit`` of its rows, drawn by hash with both classes in proportion."""
+        size = self.positives + self.negatives
+        if limit is None or size <= limit:
+            return self
+        positives = min(max(round(limit * self.positives / size), 1), limit - 1)
+        quotas = {1: (positives, self.positives), 0: (limit - positives, self.negatives)}
+        drawn = drawn_per_class(self.rows.select(ID, self.label, "features"), self.label, quotas)
+        return Sample(checkpointed(pinned(drawn, limit)), self.label, positives, limit - positives)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -94,8 +117,9 @@ class Settings(ABC):
 class Forest(Settings):
     """Bootstrapped Gini trees that try the square root of the feature count per split.
 
-    Without a ``max_depth`` the model grows with the data, so very large inputs need one. With a greater
-    ``grown_depth``, trees grow that deep first and are then cut back to ``max_depth``.
+    Deep trees grow with their rows, and a model must fit into one JVM. So a forest learns from at most
+    ``max_fit_rows`` of the training rows, which allows a tree no more than twice that many nodes; None lifts the
+    bound. With a greater ``grown_depth``, trees grow that deep first and are then cut back to ``max_depth``.
     """
 
     trees: int = 100
@@ -103,6 +127,7 @@ class Forest(Settings):
     min_leaf: int = 1
     min_split: int = 2
     grown_depth: int = 0
+    max_fit_rows: int | None = 200_000
 
     description = "random forest"
     model_class = mllib.RandomForestClassificationModel
@@ -110,6 +135,7 @@ class Forest(Settings):
 
     def _fit(self, sample: Sample) -> mllib.RandomForestClassificationModel:
         """Grow the forest in groves, side by side, which is several times faster for deep trees."""
+        sample = sample.at_most(self.max_fit_rows)
 
         def grow(first_tree: int) -> mllib.RandomForestClassificationModel:
             return mllib.RandomForestClassifier(
@@ -136,7 +162,8 @@ class Forest(Settings):
 
     def enclosing(self, others: list["Forest"]) -> "Forest":
         deepest = max(others, key=lambda other: other._cut.max_depth)
-        return Forest(max(other.trees for other in others), deepest.max_depth, self.min_leaf)
+        trees = max(other.trees for other in others)
+        return Forest(trees, deepest.max_depth, self.min_leaf, max_fit_rows=self.max_fit_rows)
 
     def as_validated(self, others: list["Forest"]) -> "Forest":
         return replace(self, grown_depth=self.enclosing(others)._cut.max_depth)
@@ -174,11 +201,6 @@ class Boosting(Settings):
     def enclosing(self, others: list["Boosting"]) -> "Boosting":
         return replace(self, rounds=max(other.rounds for other in others))
 
-    def variant_scores(self, model, rows: DataFrame, variants: Mapping[str, "Boosting"]) -> DataFrame:
-        for name, variant in variants.items():
-            rows = Classifier(variant, first_rounds(model, variant.rounds)).with_probability(rows, name)
-        return rows.select(FAILURE, *variants)
-
 
 @dataclass(frozen=True)
 class Logistic(Settings):
@@ -210,3 +232,11 @@ CANDIDATES: dict[str, Settings] = {
     "deep_boosting": Boosting(learning_rate=0.3, max_depth=6),
     "logistic_regression": Logistic(),
 }
+
+
+def bounded_candidates(max_fit_rows: int | None) -> dict[str, Settings]:
+    """The candidates with another bound on the rows that a forest learns from."""
+    return {
+        name: replace(settings, max_fit_rows=max_fit_rows) if isinstance(settings, Forest) else settings
+        for name, settings in CANDIDATES.items()
+    }

@@ -11,10 +11,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.models.classifiers import CANDIDATES, Classifier, Sample, Settings
+from wearwatch.models.boosting_folds import Run, fold_scores
+from wearwatch.models.classifiers import CANDIDATES, Boosting, Classifier, Sample, Settings, task_count
 from wearwatch.models.training_set import TrainingSet, with_predictions
 from wearwatch.operators.evaluation import roc_auc
-from wearwatch.operators.splits import fold_number
+from wearwatch.operators.splits import TRAIN, fold_number
 from wearwatch.runtime import checkpointed, side_by_side, together
 from wearwatch.schema import FAILURE, PROBABILITY
 
@@ -44,11 +45,17 @@ GRIDS: dict[str, Grid] = {
 
 
 class Fold(NamedTuple):
-    """One part of the training rows, and its size."""
+    """One ``among`` several parts of the training rows, and its size."""
 
     number: int
     rows: int
     failures: int
+    among: int
+
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether the fold has a ROC area at all."""
+        return 0 < self.failures < self.rows
 
 
 class FoldAreas(NamedTuple):
@@ -79,8 +86,8 @@ def best_of(scores: Mapping[Hashable, float | None]) -> Any:
 def stratified_folds(data: TrainingSet, count: int) -> list[Fold]:
     """Deal the training rows into folds whose classes differ in size by at most one."""
     sizes = data.training_rows.groupBy(fold_number(count)).agg(F.count("*"), F.sum(FAILURE)).collect()
-    found = {row[0]: Fold(*row) for row in sizes}
-    return [found.get(number, Fold(number, 0, 0)) for number in range(1, count + 1)]
+    found = {row[0]: Fold(*row, count) for row in sizes}
+    return [found.get(number, Fold(number, 0, 0, count)) for number in range(1, count + 1)]
 
 
 def areas_by_model(scores: DataFrame) -> dict[str, float | None]:
@@ -93,17 +100,24 @@ def cross_validate(
 ) -> dict[Settings, FoldAreas]:
     """Score each fold with each candidate trained on the other folds.
 
-    Candidates that lie inside one larger model, such as shorter runs of the same boosting, share its fit.
+    Candidates that lie inside one larger model, such as shorter runs of the same boosting, share its fit. All
+    boosting candidates advance together, in :mod:`wearwatch.models.boosting_folds`.
     """
     enclosed = defaultdict(list)
     for candidate in dict.fromkeys(candidates):
         kin = [other for other in candidates if type(other) is type(candidate)]
         enclosed[candidate.enclosing(kin)].append(candidate)
 
-    areas = data.run_fits(
-        lambda settings, fold: _fold_areas(data, settings, enclosed[settings], fold, folds),
-        list(itertools.product(enclosed, folds)),
+    tasks = list(itertools.product(enclosed, folds))
+    boosted = [task for task in tasks if isinstance(task[0], Boosting) and task[1].has_both_classes]
+    fitted_apart, boosted_together = together(
+        lambda: data.run_fits(
+            lambda settings, fold: _fold_areas(data, settings, enclosed[settings], fold, folds),
+            [task for task in tasks if task not in boosted],
+        ),
+        lambda: _boosted_areas(data, boosted, enclosed) if boosted else {},
     )
+    areas = fitted_apart | boosted_together
     return {
         candidate: FoldAreas([areas[settings, fold][candidate] for fold in folds])
         for settings, variants in enclosed.items()
@@ -111,10 +125,26 @@ def cross_validate(
     }
 
 
+def _boosted_areas(
+    data: TrainingSet, tasks: Sequence[tuple[Boosting, Fold]], enclosed: Mapping[Settings, Sequence[Boosting]]
+) -> dict[tuple[Boosting, Fold], dict[Settings, float | None]]:
+    stops = {longest: tuple(variant.rounds for variant in enclosed[longest]) for longest, _ in tasks}
+    runs = [
+        Run(fold.number, longest.learning_rate, longest.max_depth, longest.subsample, stops[longest])
+        for longest, fold in tasks
+    ]
+    folds = fold_number(tasks[0][1].among)
+    scores = fold_scores(data.training_rows, folds, runs, task_count(data.counts[TRAIN]["rows"]))
+    areas = {(row.run, row.rounds): row.auc for row in roc_auc(scores, ["run", "rounds"]).collect()}
+    return {
+        task: {variant: areas[run, variant.rounds] for variant in enclosed[task[0]]} for run, task in enumerate(tasks)
+    }
+
+
 def _fold_areas(
     data: TrainingSet, settings: Settings, variants: Sequence[Settings], fold: Fold, folds: Sequence[Fold]
 ) -> dict[Settings, float | None]:
-    if fold.failures in (0, fold.rows):
+    if not fold.has_both_classes:
         return dict.fromkeys(variants)
     in_fold = fold_number(len(folds)) == fold.number
     others = [other for other in folds if other is not fold]

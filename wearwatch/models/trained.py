@@ -1,7 +1,7 @@
 """A model that scores raw readings: classifiers together with their fitted preparation and scaler."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -17,10 +17,12 @@ from wearwatch.models.selection import areas_by_model, holdout_scores
 from wearwatch.models.training_set import TrainingSet, prediction_columns, with_feature_vector, with_predictions
 from wearwatch.operators.preparation import Preparation
 from wearwatch.operators.scaling import Scaler, scaler_from_json, scaler_to_json
+from wearwatch.operators.splits import SPLIT
 from wearwatch.operators.validation import keeping_raw
 from wearwatch.runtime import side_by_side
-from wearwatch.schema import FAILURE, FEATURES, REASON
+from wearwatch.schema import FAILURE, FEATURES, ID, REASON
 from wearwatch.sources import files
+from wearwatch.sources.tables import write_table
 
 _SETTINGS_BY_KIND = {kind.__name__: kind for kind in (Forest, Boosting, Logistic)}
 _VERSIONS = "v" + "[0-9]" * 6
@@ -28,12 +30,16 @@ _VERSIONS = "v" + "[0-9]" * 6
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """One classifier per label and all they need. ``manifest`` records the run that trained them."""
+    """One classifier per label and all they need.
+
+    ``manifest`` records the run that trained them, and ``splits`` fetches which ids it trained on and held out.
+    """
 
     preparation: Preparation
     scaler: Scaler
     classifiers: Mapping[str, Classifier]
     manifest: dict[str, Any]
+    splits: Callable[[], DataFrame]
 
     @classmethod
     def of(
@@ -53,8 +59,9 @@ class TrainedModel:
             "feature_names": list(FEATURES),
             "training_date": datetime.now(UTC).isoformat(),
             "dataset_shape": [data.size, len(FEATURES)],
+            "max_fit_rows": getattr(next(iter(classifiers.values())).settings, "max_fit_rows", None),
         }
-        return cls(data.preparation, data.scaler, classifiers, manifest)
+        return cls(data.preparation, data.scaler, classifiers, manifest, lambda: data.table.select(ID, SPLIT))
 
     @classmethod
     def train(cls, labelled: DataFrame, name: str, settings: Settings) -> "TrainedModel":
@@ -103,9 +110,10 @@ class TrainedModel:
         getting the earlier model whole.
         """
         spark = self.preparation.types.sparkSession
-        earlier = [int(path.rpartition("/v")[2]) for path in files.matching(spark, f"{folder}/{_VERSIONS}")]
+        earlier = [version_of(path) for path in files.matching(spark, f"{folder}/{_VERSIONS}")]
         parts = f"{folder}/v{max(earlier, default=0) + 1:06}"
         self.preparation.save(parts)
+        write_table(self.splits(), parts, "splits")
         entries = side_by_side(
             lambda label: _save_classifier(self.classifiers[label], f"{parts}/classifiers/{label}"), self.classifiers
         )
@@ -122,21 +130,37 @@ class TrainedModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TrainedModel":
         """Restore a model from its folder alone."""
-        parts = current_parts(spark, folder)
+        return cls.load_parts(spark, current_parts(spark, folder))
+
+    @classmethod
+    def load_parts(cls, spark: SparkSession, parts: str) -> "TrainedModel":
+        """Restore one of the :func:`saved_parts` of a model's folder."""
         scaler = scaler_from_json(read_part(spark, parts, "scaler"))
         classifiers = {
             label: _load_classifier(spark, entry, f"{parts}/classifiers/{label}")
             for label, entry in read_part(spark, parts, "classifiers").items()
         }
-        return cls(Preparation.load(spark, parts), scaler, classifiers, read_part(spark, parts, "manifest"))
+        preparation, manifest = Preparation.load(spark, parts), read_part(spark, parts, "manifest")
+        return cls(preparation, scaler, classifiers, manifest, lambda: _load_splits(spark, parts))
+
+
+def saved_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolder of each save that ran to its end, the last one first."""
+    markers = files.matching(spark, f"{folder}/{_VERSIONS}/_SUCCESS")
+    return [f"{folder}/{marker.split('/')[-2]}" for marker in reversed(markers)]
 
 
 def current_parts(spark: SparkSession, folder: str) -> str:
     """The subfolder that holds the parts of the model saved last."""
-    markers = files.matching(spark, f"{folder}/{_VERSIONS}/_SUCCESS")
-    if not markers:
+    saves = saved_parts(spark, folder)
+    if not saves:
         raise ModelUnavailableError(f"No saved model found in {folder}. Train one first.")
-    return f"{folder}/{markers[-1].split('/')[-2]}"
+    return saves[0]
+
+
+def version_of(parts: str) -> int:
+    """The number of a save, from 1."""
+    return int(parts.rpartition("/v")[2])
 
 
 def read_part(spark: SparkSession, parts: str, name: str) -> dict[str, Any]:
@@ -147,6 +171,12 @@ def read_part(spark: SparkSession, parts: str, name: str) -> dict[str, Any]:
     return document
 
 
+def _load_splits(spark: SparkSession, parts: str) -> DataFrame:
+    if not files.is_complete(spark, f"{parts}/splits"):
+        raise ModelUnavailableError(f"The model in {parts} lacks the ids that it was trained on. Train it again.")
+    return spark.read.parquet(f"{parts}/splits")
+
+
 def _save_classifier(classifier: Classifier, path: str) -> dict[str, Any]:
     entry = {"kind": type(classifier.settings).__name__, "settings": asdict(classifier.settings)}
     if isinstance(classifier.model, float):

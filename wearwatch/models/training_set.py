@@ -1,7 +1,6 @@
 """Labelled readings prepared, split and standardized once, for any number of fits."""
 
 import itertools
-import math
 from collections import ChainMap
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,20 +12,18 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.numbers import finite
 from wearwatch.functions.risk import predicted_class
-from wearwatch.models.classifiers import Classifier, Sample, Settings
+from wearwatch.models.classifiers import Classifier, Sample, Settings, pinned, task_count
 from wearwatch.operators.cleaning import drop_incomplete, label_columns
 from wearwatch.operators.preparation import Preparation
 from wearwatch.operators.scaling import Scaler, fit_scaler
 from wearwatch.operators.splits import HOLDOUT, SPLIT, TRAIN, stratified_split
-from wearwatch.runtime import checkpointed, side_by_side, together
+from wearwatch.runtime import checkpointed, side_by_side
 from wearwatch.schema import FAILURE, FEATURES, MODE_FLAGS, PREDICTED, PROBABILITY
 
 Splitter = Callable[[DataFrame], DataFrame]
 # Settings to fit, and what to fit them on, such as a label or a fold.
 Task = tuple[Settings, Hashable]
 
-# A fit makes hundreds of passes, so a task should have enough rows to outweigh the cost of starting it.
-MIN_ROWS_PER_TASK = 50_000
 MAX_CONCURRENT_FITS = 20
 
 
@@ -35,7 +32,7 @@ def with_feature_vector(prepared: DataFrame, scaler: Scaler) -> DataFrame:
 
     A feature that is missing or has overflowed stands at the training mean.
     """
-    standardized = {name: F.coalesce(finite(scaler[name].of(name)), F.lit(0.0)) for name in FEATURES}
+    standardized = {name: F.coalesce(finite(scaler[name].of(F.col(name))), F.lit(0.0)) for name in FEATURES}
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return assembler.transform(prepared.withColumns(standardized)).drop(*FEATURES)
 
@@ -84,14 +81,12 @@ class TrainingSet:
     def _standardized(cls, preparation: Preparation, table: DataFrame) -> "TrainingSet":
         labels = label_columns(table)
         sizes = [F.count("*").alias("rows"), *[F.sum(label).alias(label) for label in labels]]
-        counted, scaler = together(
-            table.groupBy(SPLIT).agg(F.struct(*sizes)).collect,
-            lambda: fit_scaler(table.where(F.col(SPLIT) == TRAIN), FEATURES),
-        )
+        counted = table.groupBy(SPLIT).agg(F.struct(*sizes)).collect()
         counts = {split: dict.fromkeys(["rows", *labels], 0) for split in (TRAIN, HOLDOUT)}
         counts |= {split: found.asDict() for split, found in counted}
-        vectors = with_feature_vector(table, scaler).coalesce(_task_count(counts[TRAIN]["rows"]))
-        return cls(preparation, scaler, table, checkpointed(vectors), counts)
+        table = checkpointed(pinned(table, counts[TRAIN]["rows"]))
+        scaler = fit_scaler(table.where(F.col(SPLIT) == TRAIN), FEATURES)
+        return cls(preparation, scaler, table, checkpointed(with_feature_vector(table, scaler)), counts)
 
     @property
     def size(self) -> int:
@@ -114,7 +109,7 @@ class TrainingSet:
         Each running fit caches its own copy of the rows, so fewer run at once as the data grows.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        room = min(MAX_CONCURRENT_FITS, 6 * cores // _task_count(self.counts[TRAIN]["rows"]))
+        room = min(MAX_CONCURRENT_FITS, 6 * cores // task_count(self.counts[TRAIN]["rows"]))
 
         def run_alike(parts: int) -> dict[Task, Any]:
             alike = [task for task in tasks if task[0].parts == parts]
@@ -131,7 +126,3 @@ class TrainingSet:
         """Learn each label separately with each family, side by side."""
         fitted = self.run_fits(self.fit, list(itertools.product(families.values(), labels)))
         return {name: {label: fitted[settings, label] for label in labels} for name, settings in families.items()}
-
-
-def _task_count(rows: int) -> int:
-    return max(1, math.ceil(rows / MIN_ROWS_PER_TASK))

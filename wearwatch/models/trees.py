@@ -1,8 +1,8 @@
-"""Fitted tree models put together, and smaller ones taken out of a larger one.
+"""Fitted forests put together, and smaller ones taken out of a larger one.
 
-A boosted model holds every shorter run as its first trees. A fully grown forest holds every forest with
-fewer trees, less depth or a higher row minimum for a split, since those only stop growing sooner. Using
-that, a parameter search needs far fewer fits, and forests gain the minimum split size that MLlib lacks.
+A fully grown forest holds every forest with fewer trees, less depth or a higher row minimum for a split, since
+those only stop growing sooner. Using that, a parameter search needs far fewer fits, and forests gain the minimum
+split size that MLlib lacks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,13 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearwatch.runtime import broadcast_if_small, checkpointed, new_folder
-from wearwatch.schema import FAILURE, ID
+from wearwatch.runtime import new_folder
+from wearwatch.schema import FAILURE
 from wearwatch.sources import files
 
 # The greatest depth that MLlib grows a tree to, which stands in for no limit.
@@ -51,15 +52,6 @@ def joined(groves: Sequence[RandomForestClassificationModel]) -> RandomForestCla
     return RandomForestClassificationModel(forest.set(forest.numTrees(), len(members)))
 
 
-def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model as it stood after ``rounds`` boosting rounds."""
-    if rounds >= model.getNumTrees:
-        return model
-    fitted = model._java_obj
-    constructor = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(constructor(model.uid, fitted.trees()[:rounds], fitted.treeWeights()[:rounds]))
-
-
 def _node_table(spark: SparkSession, saved_forest: str) -> DataFrame:
     """The nodes of a saved forest, each with its ``depth`` and the number of ``parent_rows``."""
 
@@ -114,25 +106,25 @@ def _leaf_votes(nodes: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
 
 
 def cut_scores(forest: RandomForestClassificationModel, rows: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
-    """The label of ``rows`` and their probability under each named cut, from one walk down each tree."""
+    """The label of ``rows`` and their probability under each named cut, from one walk down each tree.
+
+    The votes of the leaves are broadcast and looked up within the row. They are as bounded as the forest itself.
+    """
+    spark = rows.sparkSession
     vote_of = {name: f"vote_{cut.max_depth}_{cut.min_split}" for name, cut in cuts.items()}
-    with files.OwnFolders(rows.sparkSession) as scratch:
-        grown = scratch.claim(new_folder(rows.sparkSession, "forest"))
+    kinds = {vote_of[name]: cut for name, cut in cuts.items()}
+    with files.OwnFolders(spark) as scratch:
+        grown = scratch.claim(new_folder(spark, "forest"))
         forest.save(grown)
-        nodes = _node_table(rows.sparkSession, grown)
-        votes = checkpointed(_leaf_votes(nodes, {vote_of[name]: cut for name, cut in cuts.items()}))
-    leaves = vector_to_array(F.col("leaves")).cast("array<int>")
-    reached = forest.transform(rows, {forest.leafCol: "leaves"}).select(
-        ID, FAILURE, F.posexplode(leaves).alias("treeID", "leaf")
-    )
-    # Each tree is summed once, under the smallest of the cut forests that it belongs to.
-    sizes = sorted({cut.trees for cut in cuts.values()})
-    smallest = F.coalesce(*[F.when(F.col("treeID") < size, size) for size in sizes]).alias("size")
-    sums = (
-        reached.join(broadcast_if_small(votes), ["treeID", "leaf"])
-        .groupBy(ID, FAILURE, smallest)
-        .agg(F.count("*").alias("voters"), *[F.sum(vote).alias(vote) for vote in set(vote_of.values())])
-    )
-    mean = "sum({0}) FILTER (WHERE size <= {1}) / sum(voters) FILTER (WHERE size <= {1})"
-    means = [F.expr(mean.format(vote_of[name], cut.trees)).alias(name) for name, cut in cuts.items()]
-    return sums.groupBy(ID, FAILURE).agg(*means).drop(ID)
+        table = _leaf_votes(_node_table(spark, grown), kinds).toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("leaf", "ascending")])
+    first_leaves = np.flatnonzero(table["leaf"].to_numpy() == 0)
+    votes = spark.sparkContext.broadcast({kind: table[kind].to_numpy() for kind in kinds})
+
+    def poll(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype(np.int64).reshape(-1, len(first_leaves)) + first_leaves
+        means = {name: votes.value[vote_of[name]][reached[:, : cut.trees]].mean(axis=1) for name, cut in cuts.items()}
+        return pa.record_batch(means).to_struct_array()
+
+    polled = F.arrow_udf(poll, ", ".join(f"{name} double" for name in cuts))(vector_to_array(F.col("leaves")))
+    return forest.transform(rows, {forest.leafCol: "leaves"}).withColumn("polled", polled).select(FAILURE, "polled.*")

@@ -4,7 +4,9 @@ Rows are drawn by a seeded hash of their id, so a split is the same for any orde
 input and for any retried task.
 """
 
+from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +61,21 @@ def stratified_split(
     return ranked.withColumn(SPLIT, _split_name(held_out))
 
 
+def drawn_per_class(rows: DataFrame, label: str, quotas: Mapping[int, tuple[int, int]], seed: int = SEED) -> DataFrame:
+    """The rows with the lowest hashes of each class. ``quotas`` says per class how many to take of how many.
+
+    A filter first leaves a generous excess of the rows wanted, so no more than those are ever sorted.
+    """
+    draw = F.xxhash64(_draw(seed))
+
+    def drawn(value: int, wanted: int, available: int) -> DataFrame:
+        share = Fraction(2 * wanted + 100, available)
+        ceiling = min(int((share - Fraction(1, 2)) * 2**_HASH_BITS), 2 ** (_HASH_BITS - 1) - 1)
+        return rows.where((F.col(label) == value) & (draw <= ceiling)).orderBy(draw, ID).limit(wanted)
+
+    return reduce(DataFrame.union, [drawn(value, *quota) for value, quota in quotas.items()])
+
+
 def fold_number(folds: int) -> Column:
     """Deal the rows of a stratified split into folds 1 to ``folds``, evenly within each class."""
     return (F.col(CLASS_POSITION) % folds + 1).cast("int")
