@@ -2,6 +2,8 @@
 
 import json
 import random
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -120,7 +122,7 @@ def test_a_stream_moves_to_a_new_model_unless_it_is_broken(spark, tmp_path, mode
     data_dir, model_dir, output_dir = (f"{tmp_path}/{name}" for name in ("data", "model", "output"))
 
     def save_as(model_id):
-        TrainedModel(model.preparation, model.scaler, model.classifiers, {"model_id": model_id}).save(model_dir)
+        replace(model, manifest={"model_id": model_id}).save(model_dir)
 
     add_file(data_dir, "scoring_readings", [reading(1)])
     readings = stream_table(spark, data_dir, "scoring_readings")
@@ -140,9 +142,26 @@ def test_a_stream_moves_to_a_new_model_unless_it_is_broken(spark, tmp_path, mode
     finally:
         query.stop()
     assert column(scoring.read_scores(spark, output_dir).accepted, "model_id") == ["first", "second", "second"]
+    assert "lacks its scaler" in json.loads(Path(output_dir, "broken_models", "3.json").read_text())["reason"]
+
+    add_file(data_dir, "scoring_readings", [reading(4)])
+    scoring.score_readings_with_reload(readings, model_dir, output_dir, None).awaitTermination()
+    assert column(scoring.read_scores(spark, output_dir).accepted, "model_version") == [1, 2, 2, 2]
+
+
+def test_a_plain_session_keeps_keys_on_disk_and_bodies_in_the_jvm(spark, sample_dir, tmp_path, capsys):
+    plain = spark.newSession()
+    requests = stream_table(plain, sample_dir, "api_requests")
+    query = scoring.score_calls(requests, load_table(plain, sample_dir, "model_releases"), str(tmp_path), None)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    query.explain()
+    assert re.search(r"_first_in_batch\(request_id#\d+L\)", capsys.readouterr().out)
 
 
 def test_service_features_work_on_a_stream(spark, sample_dir, tmp_path):
     features = serving_features(valid_readings(stream_table(spark, sample_dir, "scoring_readings")))
-    start(features.writeStream.option("path", f"{tmp_path}/features"), str(tmp_path), None).awaitTermination()
+    writer = features.writeStream.option("path", f"{tmp_path}/features")
+    start(spark, writer, str(tmp_path), None).awaitTermination()
     assert_matches(spark.read.parquet(f"{tmp_path}/features"), service_sql.SERVING_FEATURES, sample_dir)

@@ -1,7 +1,9 @@
 """Helpers for running work on a cluster: shared scratch space, reuse of results and side-by-side jobs."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
@@ -29,6 +31,9 @@ _SCRATCH_TABLE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_DEFAULTS_LOCK = threading.Lock()
+_DEFAULTS_IN_USE: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -58,19 +63,22 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block, and then put the caller's own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the caller has not made, for as long as any thread is inside such a block."""
+    with _DEFAULTS_LOCK:
+        ours = [key for key in settings if _DEFAULTS_IN_USE[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _DEFAULTS_IN_USE[spark, key] += 1
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _DEFAULTS_LOCK:
+            for key in ours:
+                _DEFAULTS_IN_USE[spark, key] -= 1
+                if not _DEFAULTS_IN_USE[spark, key]:
+                    del _DEFAULTS_IN_USE[spark, key]
+                    spark.conf.unset(key)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -81,7 +89,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         frame.write.options(**_SCRATCH_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

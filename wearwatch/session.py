@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
-
 # Settings that Spark reads once, at start-up.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,9 +19,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Accepted and quarantined rows are written side by side, without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streams remember every key they have seen, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

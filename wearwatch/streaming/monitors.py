@@ -31,7 +31,8 @@ def figures_table(spark: SparkSession, output_dir: str, keys: Sequence[str]) ->
 
 def _upsert(figures: DataFrame, keys: Sequence[str], output_dir: str, interval: str | None) -> StreamingQuery:
     table = figures_table(figures.sparkSession, output_dir, keys)
-    return start(figures.writeStream.outputMode("update").foreachBatch(table.upsert), output_dir, interval)
+    writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(figures.sparkSession, writer, output_dir, interval)
 
 
 def monitor_fleet_risk(

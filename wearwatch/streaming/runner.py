@@ -1,22 +1,41 @@
 """What all streams share: triggers, checkpoints and dropping repeats."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wearwatch.runtime import session_defaults
+
 DEFAULT_INTERVAL = "5 seconds"
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+# Streams remember every key they have seen, which belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a stream that resumes from ``output_dir/checkpoint``.
 
-    It looks for new data at every ``interval``. With None it works off what is there and stops.
+    It looks for new data at every ``interval``. With None it works off what is there and stops. Its state lies in
+    RocksDB, unless the session names another store.
     """
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{output_dir}/checkpoint").start()
+    with session_defaults(spark, _STATE_ON_DISK):
+        return timed.option("checkpointLocation", f"{output_dir}/checkpoint").start()
+
+
+def _first_in_batch(*keys: pa.Array) -> pa.Array:
+    rows = np.arange(len(keys[0]))
+    columns = {f"key_{number}": key for number, key in enumerate(keys)}
+    first = pa.table({**columns, "row": rows}).group_by(list(columns), use_threads=False).aggregate([("row", "min")])
+    return pa.array(np.isin(rows, first["row_min"].to_numpy()))
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,14 +43,8 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There is deliberately no watermark, which would drop late rows and forget old keys; the state store
     holds the keys and nothing else. Streaming deduplication has no map-side step of its own, so copies are
-    first thinned out within each Arrow batch, and a flood of one key does not land on one task.
+    first thinned out by their keys alone, and a flood of one key does not land on one task. No other column
+    leaves the JVM.
     """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
-            first = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(first["row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    is_first = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(*keys)).dropDuplicates(list(keys))

@@ -14,7 +14,7 @@ from wearwatch.errors import ModelUnavailableError
 from wearwatch.functions.risk import predicted_class, risk_level
 from wearwatch.models import releases
 from wearwatch.models.releases import VERSION
-from wearwatch.models.trained import TrainedModel, current_parts
+from wearwatch.models.trained import TrainedModel, saved_parts, version_of
 from wearwatch.operators.validation import screen_readings
 from wearwatch.schema import PREDICTED, PROBABILITY, REASON, RISK_LEVEL, SERVED_CLASS, TABLES
 from wearwatch.sources import calls, files
@@ -49,7 +49,7 @@ def _with_answer(scored: DataFrame) -> DataFrame:
 def _append(scored: DataFrame, output_dir: str, interval: str | None) -> StreamingQuery:
     _declare_layout(scored, output_dir)
     writer = with_route(scored).writeStream.format("parquet").partitionBy(ROUTE)
-    return start(writer.option("path", f"{output_dir}/scores"), output_dir, interval)
+    return start(scored.sparkSession, writer.option("path", f"{output_dir}/scores"), output_dir, interval)
 
 
 def score_readings(
@@ -65,25 +65,46 @@ def _answered_readings(readings: DataFrame, model: TrainedModel) -> DataFrame:
     return _with_answer(scored).withColumn("model_id", F.lit(model.manifest["model_id"]))
 
 
+class _LatestModel:
+    """The last save of a model's folder that loads. Each one that does not is logged and reported once."""
+
+    def __init__(self, spark: SparkSession, model_dir: str, report_dir: str):
+        self._spark, self._model_dir, self._report_dir = spark, model_dir, report_dir
+        self._version, self._model = 0, None
+
+    def answer(self, readings: DataFrame) -> DataFrame:
+        """Score readings with the latest model, adding its version."""
+        for parts in saved_parts(self._spark, self._model_dir):
+            if version_of(parts) > self._version:
+                self._try_loading(parts)
+        if self._model is None:
+            raise ModelUnavailableError(f"No saved model in {self._model_dir} can be loaded. Train one first.")
+        return _answered_readings(readings, self._model).withColumn(VERSION, F.lit(self._version).cast("bigint"))
+
+    def _try_loading(self, parts: str) -> None:
+        try:
+            self._model, self._version = TrainedModel.load_parts(self._spark, parts), version_of(parts)
+        except ModelUnavailableError as error:
+            report = f"{self._report_dir}/{version_of(parts)}.json"
+            if files.read_json(self._spark, report) is None:
+                log.warning("Passing over a saved model. %s", error)
+                files.write_json(self._spark, report, {VERSION: version_of(parts), REASON: str(error)})
+
+
 def score_readings_with_reload(
     readings: DataFrame, model_dir: str, output_dir: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """As :func:`score_readings`, but move on to a newly saved model, unless that one fails to load."""
-    spark = readings.sparkSession
-    in_use, model = current_parts(spark, model_dir), TrainedModel.load(spark, model_dir)
+    """As :func:`score_readings`, but each batch takes the last save that loads, and says its ``model_version``.
+
+    A save that does not load is reported under ``broken_models``.
+    """
+    latest = _LatestModel(readings.sparkSession, model_dir, f"{output_dir}/broken_models")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal in_use, model
-        try:
-            newest = current_parts(spark, model_dir)
-            if newest != in_use:
-                in_use, model = newest, TrainedModel.load(spark, model_dir)
-        except ModelUnavailableError as error:
-            log.warning("Staying on the model in %s. %s", in_use, error)
-        write_routed(_answered_readings(batch, model), output_dir, f"scores/batch={batch_id}")
+        write_routed(latest.answer(batch), output_dir, f"scores/batch={batch_id}")
 
-    _declare_layout(_answered_readings(readings, model), output_dir)
-    return start(readings.writeStream.foreachBatch(store_batch), output_dir, interval)
+    _declare_layout(latest.answer(readings), output_dir)
+    return start(readings.sparkSession, readings.writeStream.foreachBatch(store_batch), output_dir, interval)
 
 
 def score_calls(
@@ -118,7 +139,7 @@ def score_calls_with_reload(
         write_routed(scored(batch, catalogue), output_dir, f"scores/batch={batch_id}")
 
     _declare_layout(scored(items, spark.read.schema(TABLES["model_releases"]).parquet()), output_dir)
-    return start(items.writeStream.foreachBatch(store_batch), output_dir, interval)
+    return start(spark, items.writeStream.foreachBatch(store_batch), output_dir, interval)
 
 
 def _report_broken(catalogue: DataFrame, output_dir: str) -> None:
