@@ -20,6 +20,8 @@ def run(spark, sample_dir, tmp_path):
         ("query risk_matrix --data {data}", "risk_matrix/*.parquet"),
         ("prepare --labelled {data}/labelled_readings.parquet", "training_table/*.parquet"),
         ("export --predictions {data}/past_predictions.parquet --types L H --lowest 0.5", "export/*.csv"),
+        ("analyze --predictions {data}/past_predictions.parquet", "points/*.parquet"),
+        ("drift --labelled {data}/labelled_readings.parquet --predictions {data}/past_predictions.parquet", "drift/*"),
         ("ingest --uploads {data}/uploaded_files.parquet --kind scoring", "scoring_lines/route=accepted/*.parquet"),
         ("serve --requests {data}/api_requests.parquet --releases {data}/model_releases.parquet", "*_responses/*.txt"),
         ("stream-calls --data {data} --once", "scores/route=accepted/*.parquet"),
@@ -38,6 +40,10 @@ def test_a_published_model_scores_and_its_predictions_are_reported(run, capsys,
     assert run("score --model {out}/models --output {out}/scored " + readings) == 0
     assert run("report --predictions {out}/scored/predictions --output {out}/report") == 0
     assert "riskiest_type" in capsys.readouterr().out
+    assert run("serve --model {out}/models --requests {data}/api_requests.parquet --output {out}/served") == 0
+    assert run("what-if --model {out}/models --output {out}/estimated " + readings) == 0
+    assert run("explain --model {out}/models --output {out}/explained " + readings) == 1
+    assert "Only boosted trees can be explained" in capsys.readouterr().err
 
 
 def test_a_missing_model_is_a_message_and_not_a_traceback(run, capsys):

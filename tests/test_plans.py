@@ -36,7 +36,7 @@ def plan_of(capsys, setting):
         evaluation.roc_curve_points,
         reports.dashboard_overview,
         reports.machine_comparison,
-        service.parse_request_bodies,
+        reports.daily_sensor_drift,
     ],
 )
 def test_no_cross_join_python_function_or_whole_group_percentile(spark, sample_dir, plan_of, query):
@@ -50,8 +50,33 @@ def test_each_sensor_cell_is_parsed_once(spark, sample_dir, plan_of, query):
     assert plan_of(query(spark, sample_dir)).count("RLIKE") == len(SENSORS)
 
 
-def test_each_body_is_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(service.parse_request_bodies(spark, sample_dir)).count("parseJson") == 1
+def test_each_body_is_parsed_once_and_only_refused_ones_reach_python(spark, sample_dir, plan_of):
+    plan = plan_of(service.parse_request_bodies(spark, sample_dir))
+    assert plan.count("parseJson") == 1
+    assert len(re.findall(r"read_items\(CASE WHEN \(+isnull\(document", plan)) == plan.count("read_items") == 1
+    assert not re.search(r"Cartesian|NestedLoop|BatchEvalPython|InPandas", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "most"), [(preparation.prepare_training_table, 15), (profiling.failure_modes_by_type, 3)]
+)
+def test_small_lookups_cost_few_jobs(spark, sample_dir, query, most):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", query.__name__)
+    try:
+        query(spark, sample_dir).write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(query.__name__)) <= most
+
+
+def test_session_defaults_yield_to_the_caller_and_end_with_the_last_block(spark):
+    key, own = "spark.wearwatch.trial", "spark.sql.shuffle.partitions"
+    with runtime.session_defaults(spark, {key: "on", own: "999"}):
+        with runtime.session_defaults(spark, {key: "on"}):
+            assert spark.conf.get(own) == "8"
+        assert spark.conf.get(key) == "on"
+    assert spark.conf.get(key, None) is None
 
 
 def test_scoring_with_a_release_needs_no_shuffle(spark, sample_dir, plan_of):

@@ -1,7 +1,8 @@
 """The queries that train, checked by their invariants and their held-out quality.
 
-They run with tiny models on the awkward tables. ``pytest -m full_models`` runs them with the real models
-and grids on the larger sample, where they must also reach their quality floors.
+The four real classifiers must reach their quality floors on the larger sample. All queries also run with tiny
+models on the awkward tables, where only their invariants can hold. ``pytest -m full_models`` runs all of them with
+the real models and grids, against their floors.
 """
 
 import math
@@ -12,12 +13,15 @@ import pytest
 
 from tests.comparing import run_sql
 from wearwatch.models.classifiers import CANDIDATES, Boosting, Forest, Logistic
-from wearwatch.models.selection import GRIDS
+from wearwatch.models.selection import GRIDS, holdout_scores
+from wearwatch.models.training_set import TrainingSet
 from wearwatch.plans import preparation_sql, service_sql, streams, training
 from wearwatch.plans.catalog import named_queries
-from wearwatch.schema import FEATURES, PREDICTED, PROBABILITY, SERVED_CLASS, WEAR
+from wearwatch.schema import FAILURE, FEATURES, PREDICTED, PROBABILITY, SERVED_CLASS, WEAR
+from wearwatch.sources.tables import load_table
 
 HOLDOUT_FLOORS = {"random_forest": 0.87, "gradient_boosting": 0.87, "deep_boosting": 0.85, "logistic_regression": 0.77}
+REAL_CANDIDATES = dict(CANDIDATES)
 TINY_CANDIDATES = dict(zip(CANDIDATES, [Forest(trees=2), Boosting(rounds=1), Boosting(1, 0.3, 2), Logistic(2)]))
 TINY_GRIDS = dict(zip(GRIDS, [{"min_split": (2, 10)}, {"rounds": (1, 2)}, {"rounds": (1, 2)}]))
 
@@ -51,7 +55,9 @@ class Case:
         return len(self.usable) - sum(self.holdout_sizes.values())
 
     def assert_reaches(self, value, floor):
-        assert value >= (floor if self.full else 0)
+        """Quality floors bind the real models. Tiny ones are held to the invariants around these calls."""
+        if self.full:
+            assert value >= floor
 
     def assert_scores(self, scored, statement, lift, predicted=PREDICTED):
         """The statement's readings are all scored, and worn tools are ``lift`` times as risky as the average."""
@@ -89,6 +95,14 @@ def assert_classes_follow(classes, probabilities):
     assert (classes == (probabilities > 0.5)).all()
 
 
+def test_the_four_real_classifiers_reach_their_floors(spark, larger_sample_dir):
+    data = TrainingSet.build(load_table(spark, larger_sample_dir, "labelled_readings"))
+    scores = holdout_scores(data, data.fit_each(REAL_CANDIDATES, [FAILURE])).toPandas()
+    for family, floor in HOLDOUT_FLOORS.items():
+        own = scores[scores.model_name == family]
+        assert roc_area(own[FAILURE], own[PROBABILITY]) >= floor, family
+
+
 @pytest.mark.parametrize("family", CANDIDATES)
 def test_each_family_scores_both_splits(case, family):
     scored = case.run(getattr(training, f"train_{family}"))
@@ -172,6 +186,42 @@ def test_scoring_requests_with_a_saved_model(case):
     assert_classes_follow(answers[SERVED_CLASS], answers[PROBABILITY])
 
 
+def test_serving_whole_calls_with_a_saved_model(case):
+    answers = case.run(training.train_and_serve_calls).set_index("request_id")
+    verdicts = case.sql(service_sql.VALIDATE_REQUESTS).set_index("request_id")
+    statuses = verdicts.verdict.map({"valid": "ok", "empty": "empty"}).fillna("rejected")
+    assert answers.status.to_dict() == statuses.to_dict()
+    assert answers.total_machines.dropna().to_dict() == verdicts.item_count[statuses != "rejected"].to_dict()
+    assert (answers.response.notna() == (answers.status == "ok")).all()
+
+
+def test_what_if_estimates(case):
+    entered = f"""SELECT * FROM ({service_sql.SERVING_FEATURES}) WHERE umidade_relativa >= 80
+        AND velocidade_rotacional BETWEEN 1000 AND 3000 AND torque BETWEEN 3 AND 80 AND {WEAR} <= 300"""
+    case.assert_scores(case.run(training.what_if_with_saved_model), entered, 1.5, SERVED_CLASS)
+
+
+def test_explanations_add_up_to_the_log_odds(case):
+    parts, prepared = case.run(training.explain_failure_risk), case.sql(preparation_sql.PREPARE_SCORING_TABLE)
+    assert parts.id.value_counts().to_dict() == dict.fromkeys(prepared.id, 12)
+    readings = parts.groupby("id")
+    log_odds = readings.contribution.sum() + readings.base_value.first()
+    assert list(1 / (1 + math.e**-log_odds)) == pytest.approx(list(readings[PROBABILITY].first()))
+    worn = parts[parts.id.isin(prepared.id[prepared[WEAR] > 230])].groupby("feature").contribution.mean()
+    case.assert_reaches(worn[WEAR], worn.max())
+
+
+def test_retraining(case):
+    rows = case.run(training.retrain_and_promote_model)
+    earlier = case.run(training.train_gradient_boosting).merge(rows, on="id")
+    assert rows.id.is_unique and (earlier.split_x == earlier.split_y).all()
+    graded = rows[rows.split == "holdout"].dropna()
+    areas = [roc_area(graded[FAILURE], graded[f"{name}_probability"]) for name in ("incumbent", "challenger")]
+    assert [rows.incumbent_auc.max(), rows.challenger_auc.max()] == pytest.approx(areas)
+    assert (rows.promoted == (rows.challenger_auc > rows.incumbent_auc)).all()
+    case.assert_reaches(min(areas), 0.87)
+
+
 def test_scoring_a_stream_with_a_saved_model(case):
     case.assert_scores(case.run(streams.stream_score_readings), service_sql.SERVING_FEATURES, 2, SERVED_CLASS)
 

@@ -8,16 +8,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from wearwatch.errors import WearwatchError
-from wearwatch.jobs import ingestion, preparation, publishing, reporting, scoring, serving, study, training
-from wearwatch.models.classifiers import CANDIDATES
+from wearwatch.jobs import (
+    advising,
+    ingestion,
+    preparation,
+    publishing,
+    reporting,
+    retraining,
+    scoring,
+    serving,
+    study,
+    training,
+)
+from wearwatch.models.classifiers import CANDIDATES, Forest, bounded_candidates
 from wearwatch.models.trained import TrainedModel
 from wearwatch.operators.costs import Costs
+from wearwatch.operators.drift import daily_drift
 from wearwatch.plans.catalog import named_queries
-from wearwatch.schema import ARCHIVE_LAYOUT, READINGS_LAYOUT, TABLES
+from wearwatch.schema import ARCHIVE_LAYOUT, LABELLED_LAYOUT, READINGS_LAYOUT, TABLES
 from wearwatch.session import build_session
-from wearwatch.sources.csv_files import Source, read_source
+from wearwatch.sources.csv_files import Input, read_source
 from wearwatch.sources.tables import load_table, stream_table, table_path, write_table
-from wearwatch.sources.uploads import LAYOUTS
+from wearwatch.sources.uploads import LAYOUTS, Uploads
 from wearwatch.streaming import monitors
 from wearwatch.streaming import scoring as live_scoring
 from wearwatch.streaming.runner import DEFAULT_INTERVAL
@@ -36,6 +48,7 @@ _PATHS = {
     "work": "the folder that keeps the model and predictions between runs",
     "output": "the folder that receives the job's results",
 }
+_MAYBE_CSV = {"labelled", "readings", "predictions"}
 _MONITORS = {
     "fleet-risk": monitors.monitor_fleet_risk,
     "daily-stats": monitors.monitor_daily_service,
@@ -43,10 +56,14 @@ _MONITORS = {
 }
 
 
-def _uploads(spark: SparkSession, path: str) -> Source:
+def _uploads(spark: SparkSession, path: str) -> Uploads:
     return read_source(spark, path, TABLES["uploaded_files"]) if path.endswith(".parquet") else path
 
 
+def _recipe(options: Options) -> training.Recipe:
+    return training.Recipe(bounded_candidates(options.max_fit_rows))
+
+
 def _prepare(spark: SparkSession, options: Options) -> None:
     """Turn labelled readings into the table that models train on."""
     table = preparation.prepare_for_training(spark, options.labelled, options.output)
@@ -55,19 +72,19 @@ def _prepare(spark: SparkSession, options: Options) -> None:
 
 def _train(spark: SparkSession, options: Options) -> None:
     """Choose and tune a failure classifier, score new readings and save everything."""
-    model, _ = training.train_and_score(spark, options.labelled, options.readings, options.output)
+    model, _ = training.train_and_score(spark, options.labelled, options.readings, options.output, _recipe(options))
     print(json.dumps(model.manifest, indent=2))
 
 
 def _study(spark: SparkSession, options: Options) -> None:
     """Profile the data, compare classifiers, and predict failures with their modes."""
-    study.run_study(spark, options.labelled, options.readings, options.output)
+    study.run_study(spark, options.labelled, options.readings, options.output, _recipe(options))
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the model and its predictions, training first only if either is missing."""
     publication = publishing.publish_if_missing(
-        spark, options.labelled, options.readings, options.work, options.output, options.family
+        spark, options.labelled, options.readings, options.work, options.output, options.family, options.max_fit_rows
     )
     print("Trained and published." if publication.trained else "Published the existing model.")
 
@@ -78,6 +95,30 @@ def _score(spark: SparkSession, options: Options) -> None:
     training.write_predictions(model.score(read_source(spark, options.readings, READINGS_LAYOUT)), options.output)
 
 
+def _retrain(spark: SparkSession, options: Options) -> None:
+    """Train again with uploaded labels, and replace the saved model if the new one is better."""
+    uploads = _uploads(spark, options.uploads)
+    comparison = retraining.retrain_and_promote(spark, options.labelled, uploads, options.model, options.output)
+    comparison.select("incumbent_auc", "challenger_auc", "promoted").limit(1).show()
+
+
+def _explain(spark: SparkSession, options: Options) -> None:
+    """Say how much each feature adds to a saved boosted model's score of each reading."""
+    explanations = advising.explain_readings(spark, options.readings, options.model, options.output)
+    write_table(explanations, options.output, "explanations")
+
+
+def _what_if(spark: SparkSession, options: Options) -> None:
+    """Give a saved model's quick estimate for readings as entered, with operating stress taken as neutral."""
+    write_table(advising.estimate_what_if(spark, options.readings, options.model), options.output, "estimates")
+
+
+def _drift(spark: SparkSession, options: Options) -> None:
+    """Compare each day's scored sensor values with those of the training data."""
+    labelled = read_source(spark, options.labelled, LABELLED_LAYOUT)
+    write_table(daily_drift(labelled, read_source(spark, options.predictions, ARCHIVE_LAYOUT)), options.output, "drift")
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     """Write the results report and the maintenance work lists."""
     predictions = read_source(spark, options.predictions, ARCHIVE_LAYOUT)
@@ -95,6 +136,12 @@ def _export(spark: SparkSession, options: Options) -> None:
     reporting.export_predictions(predictions, options.output, options.types, options.lowest, options.highest)
 
 
+def _analyze(spark: SparkSession, options: Options) -> None:
+    """Export a selection of predictions together with its scatter points and box plots."""
+    selection = options.types, options.lowest, options.highest
+    reporting.analyze_selection(spark, options.predictions, options.output, *selection).show()
+
+
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Load uploaded CSV files into a table, quarantining bad lines."""
     lines = ingestion.ingest_uploads(spark, _uploads(spark, options.uploads), options.kind, options.output)
@@ -113,8 +160,11 @@ def _score_uploads(spark: SparkSession, options: Options) -> None:
 
 
 def _serve(spark: SparkSession, options: Options) -> None:
-    """Answer the single and batch calls of a call log with the current release."""
+    """Answer the single and batch calls of a call log with a saved model or the current release."""
     requests = read_source(spark, options.requests, TABLES["api_requests"])
+    if options.model:
+        serving.serve_calls_with_model(requests, options.model, options.output)
+        return
     releases = read_source(spark, options.releases, TABLES["model_releases"])
     serving.serve_single_calls(requests, releases, options.output)
     serving.serve_batch_calls(requests, releases, options.output)
@@ -163,6 +213,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
+        if _MAYBE_CSV.intersection(paths):
+            subparser.add_argument("--multiline", action="store_true", help="let quoted CSV cells hold line breaks")
+        return subparser
+
+    def trainer(name: str, run: Callable[[SparkSession, Options], None], *paths: str) -> argparse.ArgumentParser:
+        subparser = command(name, run, "labelled", "readings", *paths, "output")
+        subparser.add_argument(
+            "--max-fit-rows", type=int, default=Forest.max_fit_rows, help="the most rows that a forest learns from"
+        )
         return subparser
 
     def stream(name: str, run: Callable[[SparkSession, Options], None], *paths: str) -> argparse.ArgumentParser:
@@ -174,25 +233,31 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("prepare", _prepare, "labelled", "output")
-    command("train", _train, "labelled", "readings", "output")
-    command("study", _study, "labelled", "readings", "output")
-    publish = command("publish", _publish, "labelled", "readings", "work", "output")
-    publish.add_argument("--family", choices=CANDIDATES, default="gradient_boosting")
+    trainer("train", _train)
+    trainer("study", _study)
+    trainer("publish", _publish, "work").add_argument("--family", choices=CANDIDATES, default="gradient_boosting")
     command("score", _score, "model", "readings", "output")
+    command("retrain", _retrain, "labelled", "uploads", "model", "output")
+    command("explain", _explain, "model", "readings", "output")
+    command("what-if", _what_if, "model", "readings", "output")
+    command("drift", _drift, "labelled", "predictions", "output")
 
     report = command("report", _report, "predictions", "output")
     report.add_argument("--failure-cost", type=int, default=Costs.failure)
     report.add_argument("--prevention-cost", type=int, default=Costs.prevention)
     report.add_argument("--efficacy", type=float, default=Costs.efficacy)
-    export = command("export", _export, "predictions", "output")
-    export.add_argument("--types", nargs="+", required=True)
-    export.add_argument("--lowest", type=float, default=0.0)
-    export.add_argument("--highest", type=float, default=1.0)
+    for name, run in {"export": _export, "analyze": _analyze}.items():
+        selecting = command(name, run, "predictions", "output")
+        selecting.add_argument("--types", nargs="+", help="machine types; all by default")
+        selecting.add_argument("--lowest", type=float, default=0.0)
+        selecting.add_argument("--highest", type=float, default=1.0)
 
     command("ingest", _ingest, "uploads", "output").add_argument("--kind", choices=LAYOUTS, required=True)
     command("merge", _merge, "labelled", "uploads", "output")
     command("score-uploads", _score_uploads, "uploads", "releases", "output")
-    command("serve", _serve, "requests", "releases", "output")
+    scorer = command("serve", _serve, "requests", "output").add_mutually_exclusive_group(required=True)
+    for path in ("model", "releases"):
+        scorer.add_argument(f"--{path}", metavar="PATH", help=_PATHS[path])
 
     stream("stream-readings", _stream_readings, "model")
     calls = stream("stream-calls", _stream_calls)
@@ -213,6 +278,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__}")
         return 0
+    for name in _MAYBE_CSV.intersection(vars(options)):
+        setattr(options, name, Input(getattr(options, name), options.multiline, f"{options.output}/unreadable/{name}"))
     try:
         options.run(spark or build_session(f"wearwatch {options.command}"), options)
     except WearwatchError as error:

@@ -3,21 +3,24 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wearwatch.errors import MissingInputError, ModelUnavailableError
 from wearwatch.jobs.training import write_predictions
-from wearwatch.models.classifiers import CANDIDATES
+from wearwatch.models.classifiers import Forest, Settings, bounded_candidates
 from wearwatch.models.trained import TrainedModel
-from wearwatch.schema import LABELLED_LAYOUT, READINGS_LAYOUT
+from wearwatch.schema import LABELLED_LAYOUT, READINGS_LAYOUT, REASON
 from wearwatch.sources import files
 from wearwatch.sources.csv_files import Source, read_source, read_written_csv, write_csv
+from wearwatch.sources.tables import ROUTE, split_routes
 
 
 class Publication(NamedTuple):
-    """Whether the run had to train, and the predictions as they lie in the published folder."""
+    """Whether the run had to train, the predictions in the published folder, and the readings that got none."""
 
     trained: bool
     predictions: DataFrame
+    quarantine: DataFrame
 
 
 def _receipt_path(work_dir: str, model: TrainedModel) -> str:
@@ -29,14 +32,15 @@ def _finished_work(spark: SparkSession, work_dir: str) -> tuple[TrainedModel, Da
     model = TrainedModel.load(spark, f"{work_dir}/model")
     predictions = f"{work_dir}/predictions"
     receipt = _receipt_path(work_dir, model)
-    if not (files.is_complete(spark, predictions) and files.exists(spark, receipt)):
+    complete = all(files.is_complete(spark, path) for path in (predictions, f"{work_dir}/scores"))
+    if not (complete and files.exists(spark, receipt)):
         raise MissingInputError(f"The saved model's predictions are missing from {predictions}.")
     return model, read_written_csv(spark, [predictions], files.read_layout(spark, receipt))
 
 
-def _train_and_score(labelled: DataFrame, readings: DataFrame, work_dir: str, family: str) -> None:
+def _train_and_score(labelled: DataFrame, readings: DataFrame, work_dir: str, family: str, settings: Settings) -> None:
     spark = labelled.sparkSession
-    TrainedModel.train(labelled, family, CANDIDATES[family]).save(f"{work_dir}/model")
+    TrainedModel.train(labelled, family, settings).save(f"{work_dir}/model")
     model = TrainedModel.load(spark, f"{work_dir}/model")
     predictions = write_predictions(model.score(readings), work_dir)
     files.write_json(spark, _receipt_path(work_dir, model), predictions.schema.jsonValue())
@@ -59,14 +63,19 @@ def publish_if_missing(
     work_dir: str,
     publish_dir: str,
     family: str = "gradient_boosting",
+    max_fit_rows: int | None = Forest.max_fit_rows,
 ) -> Publication:
     """Publish what ``work_dir`` holds, training and scoring first if any of it is missing or incomplete."""
     try:
         finished = _finished_work(spark, work_dir)
     except (ModelUnavailableError, MissingInputError):
         finished = None
-    if finished:
-        return Publication(False, _hand_over(*finished, publish_dir))
-    labelled = read_source(spark, labelled, LABELLED_LAYOUT)
-    _train_and_score(labelled, read_source(spark, readings, READINGS_LAYOUT), work_dir, family)
-    return Publication(True, publish(spark, work_dir, publish_dir))
+    trained = finished is None
+    if trained:
+        inputs = read_source(spark, labelled, LABELLED_LAYOUT), read_source(spark, readings, READINGS_LAYOUT)
+        _train_and_score(*inputs, work_dir, family, bounded_candidates(max_fit_rows)[family])
+        finished = _finished_work(spark, work_dir)
+    published = _hand_over(*finished, publish_dir)
+    layout = StructType([*published.schema]).add(REASON, "string").add(ROUTE, "string")
+    scores = spark.read.schema(layout).parquet(f"{work_dir}/scores")
+    return Publication(trained, published, split_routes(scores).quarantine)

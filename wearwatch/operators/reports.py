@@ -50,11 +50,12 @@ def with_risk_labels(predictions: DataFrame) -> DataFrame:
     )
 
 
-def select_predictions(predictions: DataFrame, types: Sequence[str], lowest: float, highest: float) -> DataFrame:
-    """The predictions for some machine types whose probability lies in a range, limits included."""
+def select_predictions(predictions: DataFrame, types: Sequence[str] | None, lowest: float, highest: float) -> DataFrame:
+    """The predictions for some machine types, or with None for any, whose probability lies in a closed range."""
     if lowest > highest:
         raise ValueError(f"The lower bound {lowest} lies above the upper bound {highest}.")
-    return predictions.where(F.col(TYPE).isin(list(types)) & F.col(PROBABILITY).between(lowest, highest))
+    wanted = F.isnotnull(TYPE) if types is None else F.col(TYPE).isin(list(types))
+    return predictions.where(wanted & F.col(PROBABILITY).between(lowest, highest))
 
 
 def type_totals(predictions: DataFrame) -> DataFrame:
@@ -148,8 +149,12 @@ def risk_matrix(predictions: DataFrame) -> DataFrame:
 
 
 def risk_box_plot(predictions: DataFrame) -> DataFrame:
-    """Exact quartiles, whiskers and outlier count of the valid probabilities of each machine type."""
-    counted = predictions.where(F.isnotnull(TYPE) & F.col(PROBABILITY).between(0, 1))
+    """The :func:`box_plot` of the predictions that have a type and a valid probability."""
+    return box_plot(select_predictions(predictions, None, 0.0, 1.0))
+
+
+def box_plot(counted: DataFrame) -> DataFrame:
+    """Exact quartiles, whiskers and outlier count of the probabilities of each machine type."""
     boxes = Distribution(value_counts(counted, [TYPE], PROBABILITY), [TYPE]).box_statistics()
     return boxes.withColumnRenamed("value_count", "row_count").select(
         TYPE, "row_count", "q1", "q2", "q3", "lower_whisker", "upper_whisker", "outlier_count"

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.jobs import reporting
-from wearwatch.operators import estimates, history, reports
+from wearwatch.operators import drift, estimates, history, reports
 from wearwatch.operators.overview import overview
 from wearwatch.runtime import new_folder
-from wearwatch.schema import ADVICE, ID, PROBABILITY, RISK_LEVEL, SCORED_AT
+from wearwatch.schema import ADVICE, ID, PREDICTIONS_LAYOUT, PROBABILITY, RISK_LEVEL, SCORED_AT
+from wearwatch.sources.csv_files import read_source, write_csv
 from wearwatch.sources.tables import load_table
 
 
@@ -31,6 +32,19 @@ def export_filtered_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return reporting.export_predictions(predictions, new_folder(spark, "export"), ["L", "M"], 0.3, 0.7)
 
 
+def analyze_filtered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and box plots of the L and M predictions from 0.3 to 0.7. Their scatter points and CSV are kept."""
+    predictions = _predictions(spark, data_dir)
+    return reporting.analyze_selection(spark, predictions, new_folder(spark, "analysis"), ["L", "M"], 0.3, 0.7)
+
+
+def round_trip_predictions_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive written as the plant's predictions CSV and loaded again the way the reports load it."""
+    output_dir = new_folder(spark, "predictions-file")
+    write_csv(_predictions(spark, data_dir).drop(SCORED_AT), output_dir, "predictions")
+    return read_source(spark, f"{output_dir}/predictions", PREDICTIONS_LAYOUT)
+
+
 def maintenance_work_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the high- and medium-priority work lists, and return them with the five most critical marked."""
     return reporting.write_work_lists(_predictions(spark, data_dir), new_folder(spark, "work-lists"))
@@ -92,6 +106,11 @@ def daily_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_trend(_predictions(spark, data_dir))
 
 
+def daily_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's values of each sensor lie from the training data, and whether that is more than chance."""
+    return drift.daily_drift(load_table(spark, data_dir, "labelled_readings"), _predictions(spark, data_dir))
+
+
 def machine_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's observed failures beside its predicted risk."""
     labelled = load_table(spark, data_dir, "labelled_readings")

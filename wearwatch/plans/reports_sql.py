@@ -1,6 +1,17 @@
 """The results of :mod:`wearwatch.plans.reports` in DuckDB SQL."""
 
-from wearwatch.plans.shared_sql import LABELLED, MODES, PREDICTIONS, SENSORS, advice, band, each, level
+from wearwatch.plans.shared_sql import (
+    LABELLED,
+    MODES,
+    PREDICTIONS,
+    SENSORS,
+    advice,
+    band,
+    cleaned,
+    each,
+    level,
+    sensor_values,
+)
 
 _FAILURES = "coalesce(sum(falha_predita), 0)::BIGINT"
 _HIGH_RISK = "count(*) FILTER (p > 0.7::DOUBLE)"
@@ -84,19 +95,57 @@ SELECT tipo, count(*) FILTER ({band("p")} = 'low') AS baixo, count(*) FILTER ({b
     {_HIGH_RISK} AS alto
 FROM predictions WHERE tipo IS NOT NULL AND p > 0 AND p <= 1 GROUP BY tipo"""
 
-RISK_BOX_STATS = f"""
+
+def _boxes(selection: str, *leading: str) -> str:
+    return f"""
 WITH {PREDICTIONS},
-counted AS (SELECT tipo, p FROM predictions WHERE tipo IS NOT NULL AND p BETWEEN 0 AND 1),
+counted AS (SELECT tipo, p FROM predictions WHERE {selection}),
 boxes AS (
     SELECT tipo, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.5) AS q2, quantile_cont(p, 0.75) AS q3
     FROM counted GROUP BY tipo)
-SELECT tipo, count(*) AS row_count, q1, q2, q3, min(p) FILTER (inside) AS lower_whisker,
+SELECT {", ".join(leading)}, count(*) AS row_count, q1, q2, q3, min(p) FILTER (inside) AS lower_whisker,
     max(p) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outlier_count
 FROM (
     SELECT *, p BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM counted JOIN boxes USING (tipo))
 GROUP BY tipo, q1, q2, q3"""
 
+
+RISK_BOX_STATS = _boxes("tipo IS NOT NULL AND p BETWEEN 0 AND 1", "tipo")
+
+ANALYZE_FILTERED_PREDICTIONS = _boxes(
+    "tipo IN ('L', 'M') AND p BETWEEN 0.3::DOUBLE AND 0.7::DOUBLE",
+    "tipo",
+    "(SELECT count(*) FROM counted) AS selected_rows",
+)
+
+ROUND_TRIP_PREDICTIONS_FILE = f"""
+WITH {PREDICTIONS}
+SELECT * EXCLUDE (scored_at, p)
+    REPLACE (p AS probabilidade_falha, {each("nullif(@, '') AS @", ("id_produto", "tipo", *SENSORS))})
+FROM predictions"""
+
+DAILY_SENSOR_DRIFT = f"""
+WITH training AS (SELECT * FROM {sensor_values(cleaned("labelled_readings"))}),
+scored AS {cleaned("(SELECT DISTINCT ON (id, scored_at) * FROM past_predictions)")},
+days AS ({each("SELECT '@' AS sensor, scored_at::DATE AS score_date, @ AS x FROM scored", SENSORS, " UNION ALL ")}),
+pooled AS (
+    SELECT sensor, score_date, x, true AS today FROM days
+    UNION ALL
+    SELECT sensor, score_date, x, false
+    FROM training JOIN (SELECT DISTINCT sensor, score_date FROM days) USING (sensor)),
+gaps AS (
+    SELECT *, abs(
+        count(x) FILTER (today) OVER up_to / nullif(count(x) FILTER (today) OVER whole, 0)
+        - count(x) FILTER (NOT today) OVER up_to / nullif(count(x) FILTER (NOT today) OVER whole, 0)) AS gap
+    FROM pooled
+    WINDOW whole AS (PARTITION BY sensor, score_date), up_to AS (PARTITION BY sensor, score_date ORDER BY x))
+SELECT sensor, score_date, count(x) FILTER (NOT today) AS training_values, count(x) FILTER (today) AS day_values,
+    avg(x) FILTER (NOT today) AS training_mean, avg(x) FILTER (today) AS day_mean,
+    avg((x IS NULL)::INT) FILTER (today) AS missing_share, max(gap) AS ks_distance,
+    ks_distance > 1.63 * sqrt(1 / training_values + 1 / day_values) AS drifted
+FROM gaps GROUP BY sensor, score_date"""
+
 MAINTENANCE_COST_SAVINGS = f"""
 WITH {PREDICTIONS}
 SELECT {_FAILURES} AS predicted_failures, {_HIGH_RISK} AS high_risk, 50000 * predicted_failures AS cost_without,

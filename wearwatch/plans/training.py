@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.records import record
-from wearwatch.jobs import publishing, serving, study, training
+from wearwatch.jobs import advising, publishing, retraining, serving, study, training
 from wearwatch.jobs.training import BY_MODEL
 from wearwatch.models import inspection, selection
 from wearwatch.models.classifiers import CANDIDATES
@@ -44,6 +44,12 @@ def _saved_boosting_model(spark: SparkSession, data_dir: str, model_dir: str) ->
     return model
 
 
+def _boosting_model_dir(spark: SparkSession, data_dir: str) -> str:
+    model_dir = new_folder(spark, "boosted-model")
+    _saved_boosting_model(spark, data_dir, model_dir)
+    return model_dir
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout readings scored by a random forest."""
     return _train_and_score_splits(spark, data_dir, "random_forest")
@@ -151,26 +157,47 @@ def score_requests_with_saved_model(spark: SparkSession, data_dir: str) -> DataF
     return answers.select("request_id", "item_no", "machine_id", SERVED_CLASS, PROBABILITY, RISK_LEVEL, ADVICE)
 
 
+def train_and_serve_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged call answered by a boosted model that was trained and saved: summary and JSON response."""
+    model_dir, requests = _boosting_model_dir(spark, data_dir), load_table(spark, data_dir, "api_requests")
+    return serving.serve_calls_with_model(requests, model_dir, new_folder(spark, "model-responses"))
+
+
+def what_if_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved boosted model's what-if answer for each new reading within the form's limits."""
+    return advising.estimate_what_if(spark, _readings(spark, data_dir), _boosting_model_dir(spark, data_dir))
+
+
+def explain_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature of each new reading raises or lowers a saved boosted model's log-odds of failure."""
+    model_dir = _boosting_model_dir(spark, data_dir)
+    return advising.explain_readings(spark, _readings(spark, data_dir), model_dir, new_folder(spark, "explanations"))
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved boosted model against one retrained with the uploaded labels, and whether the new one took over."""
+    inputs = _labelled(spark, data_dir), load_table(spark, data_dir, "uploaded_files")
+    model_dir = _boosting_model_dir(spark, data_dir)
+    return retraining.retrain_and_promote(spark, *inputs, model_dir, new_folder(spark, "retraining"))
+
+
 def describe_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training run as its saved manifest and description tell it."""
-    model_dir = new_folder(spark, "described-model")
-    _saved_boosting_model(spark, data_dir, model_dir)
-    return inspection.saved_model_summary(spark, model_dir)
+    return inspection.saved_model_summary(spark, _boosting_model_dir(spark, data_dir))
 
 
 def publish_model_if_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release job run twice on a new folder: it trains the first time and reuses that work the second."""
     labelled, readings = _labelled(spark, data_dir), _readings(spark, data_dir)
     work_dir, publish_dir = new_folder(spark, "release-work"), new_folder(spark, "published")
-    total = readings.count()
     mean_in_any_order = F.avg(F.col(PROBABILITY).cast("decimal(21, 20)")).cast("double")
     attempts = []
     for attempt in (1, 2):
-        trained, published = publishing.publish_if_missing(
+        trained, published, quarantine = publishing.publish_if_missing(
             spark, labelled, readings, work_dir, publish_dir, family="logistic_regression"
         )
         rows, mean_probability = published.agg(F.count("*"), mean_in_any_order).first()
-        attempts.append((attempt, trained, rows, total - rows, mean_probability))
+        attempts.append((attempt, trained, rows, quarantine.count(), mean_probability))
     layout = "attempt int, trained boolean, published_rows long, rejected_rows long, mean_probability double"
     return spark.createDataFrame(attempts, layout)
 
