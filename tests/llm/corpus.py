@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "  two  Words\n",
     "no\xa0break space\x1cand\x85more ",
     "12 34 !? \0",
-    "ÀÉÎ İstanbul ΟΔΟΣ straße é ́",
-    "日本語のテキスト 😀😀 👩‍👩‍👧",
+    "ÀÉÎ İstanbul ΟΔΟΣ straße e\u0301 \u0301",
+    "日本語のテキスト 😀😀 👩\u200d👩\u200d👧",
     "it's we'LL 'd '' <|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>",
     "line\nline\n\nline\r\nline\n \n ",
     "a a a a a a a a",

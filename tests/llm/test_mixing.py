@@ -9,7 +9,7 @@ from wearwatch.llm.mixing import Mixture, weights_by_name
 from wearwatch.llm.queries import TRAINING_MIXTURE
 from wearwatch.operators import ordering
 
-SOURCES = {"B": 900, "a": 30, "b": 400, "é": 700, "￿": 1, "😀": 1500, None: 600}
+SOURCES = {"B": 900, "a": 30, "b": 400, "é": 700, "\uffff": 1, "😀": 1500, None: 600}
 
 
 @pytest.fixture(scope="module")

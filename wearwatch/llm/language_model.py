@@ -92,7 +92,7 @@ class InterpolatedModel:
         totals = Totals(*training, vocabulary)
         layout = StructType([StructField(DOC_ID, docs.schema[DOC_ID].dataType), *StructType.fromDDL(_SCORE_LAYOUT)])
         paired = blocks.groupBy("block").cogroup(answers.drop("fitting_counts").groupBy("block"))
-        scored = paired.applyInArrow(lambda block, answered: self._score_block(totals, weights, block, answered), layout)
+        scored = paired.applyInArrow(lambda block, replies: self._score_block(totals, weights, block, replies), layout)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def _estimates(self, block: ngrams.Block, answers: pa.Table, column: str, totals: Totals) -> Estimates:
@@ -109,7 +109,7 @@ class InterpolatedModel:
         """The weights of every bucket: a row for the uniform distribution, then one per order."""
         blocks, answers = (side.where(F.col("role") == ngrams.TUNING).groupBy("block") for side in (blocks, answers))
         events = blocks.cogroup(answers).applyInArrow(
-            lambda block, answered: self._events(totals, block, answered), "bucket long, levels long, events long"
+            lambda block, replies: self._events(totals, block, replies), "bucket long, levels long, events long"
         )
         learned = (
             events.groupBy("bucket", "levels")
