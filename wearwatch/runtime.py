@@ -31,9 +31,6 @@ _SCRATCH_TABLE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-_DEFAULTS_LOCK = threading.Lock()
-_DEFAULTS_IN_USE: Counter[tuple[SparkSession, str]] = Counter()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -62,10 +59,24 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class _BlockCounts(Counter):
+    """How many blocks rely on each setting of each session. Code that travels to a task takes along an empty one."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.lock = threading.Lock()
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_DEFAULTS_IN_USE = _BlockCounts()
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the caller has not made, for as long as any thread is inside such a block."""
-    with _DEFAULTS_LOCK:
+    with _DEFAULTS_IN_USE.lock:
         ours = [key for key in settings if _DEFAULTS_IN_USE[spark, key] or spark.conf.get(key, None) is None]
         for key in ours:
             spark.conf.set(key, settings[key])
@@ -73,7 +84,7 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     try:
         yield
     finally:
-        with _DEFAULTS_LOCK:
+        with _DEFAULTS_IN_USE.lock:
             for key in ours:
                 _DEFAULTS_IN_USE[spark, key] -= 1
                 if not _DEFAULTS_IN_USE[spark, key]:
