@@ -41,6 +41,7 @@ def sliced_function(
         for batch in batches:
             for rows in slices(batch, size):
                 yield kernel(batch[rows])
+                pa.default_memory_pool().release_unused()
 
     # Without the mark, a filter on the result would be given its own copy of the call.
     return F.arrow_udf(run, result_type).asNondeterministic()

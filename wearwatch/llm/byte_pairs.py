@@ -124,23 +124,21 @@ class BytePairCodec:
         has no ids.
         """
         kernel, layout = (self._encode_packed, "binary") if packed else (self.encode_batch, "array<int>")
-        return docs.withColumn(TOKEN_IDS, batches.sliced_function(kernel, layout, 8 * batches.MEBIBYTE)(whole_text()))
+        return docs.withColumn(TOKEN_IDS, batches.sliced_function(kernel, layout, 4 * batches.MEBIBYTE)(whole_text()))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids`` in either form; null if they are null or any id is unknown."""
         ids = F.col(TOKEN_IDS)
         if encoded.schema[TOKEN_IDS].dataType != BinaryType():
             ids = ids.try_cast("array<int>")
-        return encoded.withColumn("decoded", batches.sliced_function(self.decode_batch, "binary")(ids))
+        decode = batches.sliced_function(self.decode_batch, "binary", batches.MEBIBYTE)
+        return encoded.withColumn("decoded", decode(ids))
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, merging each distinct pre-token once."""
-        split = partial(regex.compile(self._pattern).findall, concurrent=False)
-        numbers = defaultdict(count().__next__)
-        found = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
-        pieces = self._encode_pre_tokens(pa.array(list(numbers), pa.binary())).take(np.concatenate(found))
-        bounds = batches.bounds_of([len(text) for text in found])
-        return batches.lists(pieces.values, pieces.offsets.to_numpy()[bounds])
+        found = self._pre_tokens(texts)
+        pieces = self._encode_pre_tokens(found.vocabulary).take(found.numbers)
+        return batches.lists(pieces.values, pieces.offsets.to_numpy()[found.bounds])
 
     def decode_batch(self, encoded: pa.Array) -> pa.BinaryArray:
         """The bytes of each list or packed binary of ids."""
@@ -161,6 +159,13 @@ class BytePairCodec:
         ids = self.encode_batch(texts)
         return batches.binaries(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().astype(np.int64))
 
+    def _pre_tokens(self, texts: pa.Array) -> batches.Words:
+        split = partial(regex.compile(self._pattern).findall, concurrent=False)
+        numbers = defaultdict(count().__next__)
+        found = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
+        bounds = batches.bounds_of(list(map(len, found)))
+        return batches.Words(np.concatenate(found), pa.array(list(numbers), pa.binary()), bounds)
+
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token. One that is a token itself stays whole, even if no merges lead to it."""
         data, bounds = batches.bytes_of(pre_tokens)
