@@ -13,10 +13,12 @@ from tests.builders import column, frame, labelled, learnable, reading
 from tests.comparing import assert_same_rows
 from wearwatch.errors import ModelUnavailableError
 from wearwatch.models import inspection, selection
-from wearwatch.models.boosting_folds import Progress, Run, fold_scores
 from wearwatch.models.classifiers import CANDIDATES, Boosting, Forest, Logistic, Sample
 from wearwatch.models.trained import TrainedModel, current_parts
 from wearwatch.models.training_set import TrainingSet, with_predictions
+from wearwatch.models.tree_folds import fold_scores
+from wearwatch.models.tree_runs import BoostingRun, ForestRun
+from wearwatch.models.trees import Cut
 from wearwatch.operators.splits import fold_number, random_split
 from wearwatch.schema import FAILURE, FEATURES, MODES, PROBABILITY, SENSORS, SPEED, TORQUE, WEAR
 
@@ -95,30 +97,78 @@ def test_holdout_labels_do_not_reach_the_model(data, comparison, name):
     assert probabilities(misled, data.rows) == pytest.approx(probabilities(comparison.classifiers[name], data.rows))
 
 
-def test_boosting_in_step_scores_as_mllib_does_in_one_block_or_several(spark):
+@pytest.fixture(scope="module")
+def coarse_rows(spark):
+    """Rows whose features have few values, so that every learner has the same splits to choose from."""
     random = np.random.default_rng(5)
     values = random.integers(0, 6, (3000, 4)).astype(float)
     failed = random.random(3000) < 1 / (1 + np.exp(3 - values[:, 0] * values[:, 1] / 6 - values[:, 2] / 3))
     table = pa.table({"id": np.arange(3000), FAILURE: failed.astype(np.int32), "values": values.tolist()})
-    rows = spark.createDataFrame(table).withColumn("features", array_to_vector("values")).coalesce(1)
-    fold = (F.col("id") % 3).cast("int")
-    runs = [Run(0, 0.2, 2, 1.0, (1, 3)), Run(0, 0.2, 3, 0.7, (2,))]
-    whole, split = (fold_scores(rows, fold, runs, blocks).toArrow() for blocks in (1, 3))
-    order = [(name, "ascending") for name in whole.column_names]
-    assert whole.sort_by(order).equals(split.sort_by(order)) and len(whole) == 3000
-    for rounds in (1, 3):
-        own = Boosting(rounds, 0.2, 2).fit(Sample(rows.where(fold != 0), FAILURE, 1, 1))
-        shared = whole.to_pandas().query(f"run == 0 and rounds == {rounds}")[PROBABILITY]
-        assert sorted(shared) == pytest.approx(sorted(probabilities(own, rows.where(fold == 0))), abs=1e-5)
-
-
-def test_each_round_draws_its_own_share_of_the_other_folds():
-    draws = np.random.default_rng(6).integers(0, 2**64, 30_000, np.uint64)
-    numbers = np.arange(30_000)
-    start = Progress(numbers[None], np.ones(30_000), numbers % 3, draws, np.zeros(30_000))
-    first, second = (start._replace(done=done).lesson(Run(0, 0.1, 3, 0.8, (9,)))[0][0] for done in (0, 1))
-    assert (first % 3 > 0).all() and len(first) == pytest.approx(16_000, rel=0.02)
-    assert len(np.intersect1d(first, second)) == pytest.approx(12_800, rel=0.02)
+    return spark.createDataFrame(table).withColumn("features", array_to_vector("values")).coalesce(1)
+
+
+def thirds():
+    return (F.col("id") % 3).cast("int")
+
+
+def scores_in_step(rows, runs, blocks=1):
+    scores = fold_scores(rows, thirds(), runs, blocks).toArrow().to_pandas()
+    return {key: sorted(group) for key, group in scores.groupby(["run", "variant"])[PROBABILITY]}
+
+
+def scores_by_mllib(rows, settings):
+    fitted = settings.fit(Sample(rows.where(thirds() != 0), FAILURE, 1, 1))
+    return sorted(probabilities(fitted, rows.where(thirds() == 0)))
+
+
+def test_runs_score_alike_in_one_block_and_in_several(coarse_rows):
+    runs = [BoostingRun(0, 0.2, 2, 0.7, (1, 3)), ForestRun(1, 2, 0.9, (Cut(2, 3, 2), Cut(5, 2, 400)))]
+    whole = scores_in_step(coarse_rows, runs)
+    assert whole == scores_in_step(coarse_rows, runs, blocks=3)
+    assert list(map(len, whole.values())) == [1000] * 4
+
+
+def test_boosting_in_step_gives_the_scores_of_mllib(coarse_rows):
+    shared = scores_in_step(coarse_rows, [BoostingRun(0, 0.2, 2, 1.0, (1, 3)), BoostingRun(0, 0.2, 2, 0.5, (3,))])
+    for variant, rounds in enumerate((1, 3)):
+        assert shared[0, variant] == pytest.approx(scores_by_mllib(coarse_rows, Boosting(rounds, 0.2, 2)), abs=1e-5)
+    assert shared[1, 0] != shared[0, 1]
+
+
+def textbook_forest(rows, settings):
+    """One tree after another, by recursion. MLlib cannot stand in here, as it merges sibling leaves of one class."""
+    table, random = rows.drop("features").toPandas(), np.random.default_rng(7)
+    values, failed, held = np.stack(table["values"]), table[FAILURE].to_numpy(), table.id.to_numpy() % 3 == 0
+
+    def impurity(part):
+        return failed[part].sum() * (1 - failed[part].mean())
+
+    def votes(fitting, asked, depth):
+        splits = [
+            (impurity(fitting[left]) + impurity(fitting[~left]), feature, limit)
+            for feature in random.choice(4, 2, replace=False)
+            for limit in range(5)
+            if settings.min_leaf <= (left := values[fitting, feature] <= limit).sum() <= len(left) - settings.min_leaf
+        ]
+        if depth == settings.max_depth or len(fitting) < settings.min_split or not splits:
+            return failed[fitting].mean()
+        _, feature, limit = min(splits)
+        left = values[fitting, feature] <= limit
+        sides = (votes(fitting[side], asked, depth + 1) for side in (left, ~left))
+        return np.where(values[asked, feature] <= limit, *sides)
+
+    samples = random.choice(np.flatnonzero(~held), (settings.trees, 2000))
+    return sorted(np.mean([votes(sample, held, 0) for sample in samples], axis=0))
+
+
+def test_a_forest_inside_a_larger_run_equals_its_own_run_and_resembles_the_textbook(coarse_rows):
+    variants = [Forest(500, 2, min_leaf=60), Forest(200, min_leaf=60, min_split=500), Forest(100, min_leaf=60)]
+    cuts = tuple(variant.cut for variant in variants)
+    shared = scores_in_step(coarse_rows, [ForestRun(0, 60, 1.0, own) for own in (cuts, *zip(cuts))])
+    for number, variant in enumerate(variants):
+        assert shared[0, number] == pytest.approx(shared[number + 1, 0])
+        assert np.abs(np.subtract(shared[0, number], textbook_forest(coarse_rows, variant))).mean() < 0.012
+    assert np.abs(np.subtract(shared[0, 0], shared[0, 2])).mean() > 0.03
 
 
 def test_a_forest_stops_growing_at_its_bound_and_still_scores_every_row(data):
@@ -141,17 +191,6 @@ def test_a_forest_is_the_same_under_any_layout(raw, data, comparison, setting, p
     assert probabilities(other.fit(SMALL["forest"]), other.rows) == expected
 
 
-def test_a_forest_inside_a_larger_one_equals_its_own_fit(data):
-    variants = [Forest(25, max_depth=2), Forest(30, min_split=40), Forest(30, max_depth=4, min_split=10), Forest(30)]
-    larger = variants[0].enclosing(variants)
-    named = {f"variant_{number}": variant for number, variant in enumerate(variants)}
-    shared = larger.variant_scores(data.fit(larger).model, data.holdout_rows, named).toPandas()
-    for name, variant in named.items():
-        own = data.fit(variant.as_validated(variants))
-        assert sorted(shared[name]) == pytest.approx(sorted(probabilities(own, data.holdout_rows)))
-    assert not np.allclose(shared["variant_0"], shared["variant_1"])
-
-
 def test_a_forest_keeps_its_limits(spark, data, tmp_path):
     forest = data.fit(Forest(trees=30, max_depth=5, min_leaf=2, min_split=30)).model
     forest.save(f"{tmp_path}/forest")

@@ -3,7 +3,6 @@
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
@@ -12,10 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.models.trees import DEEPEST, Cut, cut_forest, cut_scores, joined
+from wearwatch.models.trees import DEEPEST, Cut, cut_forest, joined
 from wearwatch.operators.splits import SEED, drawn_per_class
 from wearwatch.runtime import checkpointed, side_by_side
-from wearwatch.schema import FAILURE, FEATURES, ID, PROBABILITY
+from wearwatch.schema import FEATURES, ID, PROBABILITY
 
 log = logging.getLogger(__name__)
 
@@ -103,15 +102,6 @@ class Settings(ABC):
         """The settings of a larger model that holds this one and as many of ``others`` as it can."""
         return self
 
-    def as_validated(self, others: list["Settings"]) -> "Settings":
-        """The settings that make this variant on its own the way :meth:`enclosing` made it."""
-        return self
-
-    def variant_scores(self, model, rows: DataFrame, variants: Mapping[str, "Settings"]) -> DataFrame:
-        """The label of ``rows``, and one probability column per named variant that ``model`` encloses."""
-        scored = Classifier(self, model).with_probability(rows)
-        return scored.select(FAILURE, *[F.col(PROBABILITY).alias(name) for name in variants])
-
 
 @dataclass(frozen=True)
 class Forest(Settings):
@@ -119,14 +109,13 @@ class Forest(Settings):
 
     Deep trees grow with their rows, and a model must fit into one JVM. So a forest learns from at most
     ``max_fit_rows`` of the training rows, which allows a tree no more than twice that many nodes; None lifts the
-    bound. With a greater ``grown_depth``, trees grow that deep first and are then cut back to ``max_depth``.
+    bound.
     """
 
     trees: int = 100
     max_depth: int | None = None
     min_leaf: int = 1
     min_split: int = 2
-    grown_depth: int = 0
     max_fit_rows: int | None = 200_000
 
     description = "random forest"
@@ -141,7 +130,7 @@ class Forest(Settings):
             return mllib.RandomForestClassifier(
                 labelCol=sample.label,
                 numTrees=min(GROVE_SIZE, self.trees - first_tree),
-                maxDepth=max(self._cut.max_depth, self.grown_depth),
+                maxDepth=self.cut.max_depth,
                 minInstancesPerNode=self.min_leaf,
                 impurity="gini",
                 featureSubsetStrategy="sqrt",
@@ -153,26 +142,18 @@ class Forest(Settings):
             ).fit(sample.rows)
 
         grown = joined(side_by_side(grow, range(0, self.trees, GROVE_SIZE), self.parts))
-        stops_early = self.grown_depth > self._cut.max_depth or self.min_split > 2 * self.min_leaf
-        return cut_forest(grown, self._cut) if stops_early else grown
+        return cut_forest(grown, self.min_split) if self.min_split > 2 * self.min_leaf else grown
 
     @property
-    def _cut(self) -> Cut:
+    def cut(self) -> Cut:
+        """This forest as a part of a larger one with the same ``min_leaf``."""
         return Cut(self.trees, DEEPEST if self.max_depth is None else self.max_depth, self.min_split)
 
     def enclosing(self, others: list["Forest"]) -> "Forest":
-        deepest = max(others, key=lambda other: other._cut.max_depth)
+        deepest = max(others, key=lambda other: other.cut.max_depth)
         trees = max(other.trees for other in others)
         return Forest(trees, deepest.max_depth, self.min_leaf, max_fit_rows=self.max_fit_rows)
 
-    def as_validated(self, others: list["Forest"]) -> "Forest":
-        return replace(self, grown_depth=self.enclosing(others)._cut.max_depth)
-
-    def variant_scores(self, model, rows: DataFrame, variants: Mapping[str, "Forest"]) -> DataFrame:
-        if set(variants.values()) == {self}:
-            return super().variant_scores(model, rows, variants)
-        return cut_scores(model, rows, {name: variant._cut for name, variant in variants.items()})
-
 
 @dataclass(frozen=True)
 class Boosting(Settings):

@@ -11,13 +11,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.models.boosting_folds import Run, fold_scores
-from wearwatch.models.classifiers import CANDIDATES, Boosting, Classifier, Sample, Settings, task_count
-from wearwatch.models.training_set import TrainingSet, with_predictions
+from wearwatch.models.classifiers import CANDIDATES, Boosting, Classifier, Forest, Sample, Settings, task_count
+from wearwatch.models.training_set import Task, TrainingSet, with_predictions
+from wearwatch.models.tree_folds import fold_scores
+from wearwatch.models.tree_runs import BoostingRun, ForestRun, Run
 from wearwatch.operators.evaluation import roc_auc
 from wearwatch.operators.splits import TRAIN, fold_number
 from wearwatch.runtime import checkpointed, side_by_side, together
-from wearwatch.schema import FAILURE, PROBABILITY
+from wearwatch.schema import FAILURE
 
 Grid = Mapping[str, Sequence[Any]]
 
@@ -45,12 +46,11 @@ GRIDS: dict[str, Grid] = {
 
 
 class Fold(NamedTuple):
-    """One ``among`` several parts of the training rows, and its size."""
+    """One part of the training rows, and its size."""
 
     number: int
     rows: int
     failures: int
-    among: int
 
     @property
     def has_both_classes(self) -> bool:
@@ -86,8 +86,8 @@ def best_of(scores: Mapping[Hashable, float | None]) -> Any:
 def stratified_folds(data: TrainingSet, count: int) -> list[Fold]:
     """Deal the training rows into folds whose classes differ in size by at most one."""
     sizes = data.training_rows.groupBy(fold_number(count)).agg(F.count("*"), F.sum(FAILURE)).collect()
-    found = {row[0]: Fold(*row, count) for row in sizes}
-    return [found.get(number, Fold(number, 0, 0, count)) for number in range(1, count + 1)]
+    found = {row[0]: Fold(*row) for row in sizes}
+    return [found.get(number, Fold(number, 0, 0)) for number in range(1, count + 1)]
 
 
 def areas_by_model(scores: DataFrame) -> dict[str, float | None]:
@@ -101,62 +101,52 @@ def cross_validate(
     """Score each fold with each candidate trained on the other folds.
 
     Candidates that lie inside one larger model, such as shorter runs of the same boosting, share its fit. All
-    boosting candidates advance together, in :mod:`wearwatch.models.boosting_folds`.
+    forests and boosted models advance together, in :mod:`wearwatch.models.tree_folds`.
     """
     enclosed = defaultdict(list)
     for candidate in dict.fromkeys(candidates):
         kin = [other for other in candidates if type(other) is type(candidate)]
         enclosed[candidate.enclosing(kin)].append(candidate)
 
-    tasks = list(itertools.product(enclosed, folds))
-    boosted = [task for task in tasks if isinstance(task[0], Boosting) and task[1].has_both_classes]
-    fitted_apart, boosted_together = together(
-        lambda: data.run_fits(
-            lambda settings, fold: _fold_areas(data, settings, enclosed[settings], fold, folds),
-            [task for task in tasks if task not in boosted],
-        ),
-        lambda: _boosted_areas(data, boosted, enclosed) if boosted else {},
+    tasks = [(settings, fold) for settings in enclosed for fold in folds if fold.has_both_classes]
+    with_trees = [task for task in tasks if isinstance(task[0], Forest | Boosting)]
+    others = [task for task in tasks if task not in with_trees]
+    fitted_apart, grown_together = together(
+        lambda: data.run_fits(lambda settings, fold: _fold_area(data, settings, fold, len(folds)), others),
+        lambda: _tree_areas(data, with_trees, enclosed, len(folds)) if with_trees else {},
     )
-    areas = fitted_apart | boosted_together
-    return {
-        candidate: FoldAreas([areas[settings, fold][candidate] for fold in folds])
-        for settings, variants in enclosed.items()
-        for candidate in variants
-    }
-
-
-def _boosted_areas(
-    data: TrainingSet, tasks: Sequence[tuple[Boosting, Fold]], enclosed: Mapping[Settings, Sequence[Boosting]]
-) -> dict[tuple[Boosting, Fold], dict[Settings, float | None]]:
-    stops = {longest: tuple(variant.rounds for variant in enclosed[longest]) for longest, _ in tasks}
-    runs = [
-        Run(fold.number, longest.learning_rate, longest.max_depth, longest.subsample, stops[longest])
-        for longest, fold in tasks
-    ]
-    folds = fold_number(tasks[0][1].among)
-    scores = fold_scores(data.training_rows, folds, runs, task_count(data.counts[TRAIN]["rows"]))
-    areas = {(row.run, row.rounds): row.auc for row in roc_auc(scores, ["run", "rounds"]).collect()}
-    return {
-        task: {variant: areas[run, variant.rounds] for variant in enclosed[task[0]]} for run, task in enumerate(tasks)
-    }
-
-
-def _fold_areas(
-    data: TrainingSet, settings: Settings, variants: Sequence[Settings], fold: Fold, folds: Sequence[Fold]
-) -> dict[Settings, float | None]:
-    if not fold.has_both_classes:
-        return dict.fromkeys(variants)
-    in_fold = fold_number(len(folds)) == fold.number
-    others = [other for other in folds if other is not fold]
-    failures = sum(other.failures for other in others)
-    healthy = sum(other.rows for other in others) - failures
+    areas = fitted_apart | grown_together
+    return {candidate: FoldAreas([areas.get((candidate, fold)) for fold in folds]) for candidate in candidates}
+
+
+def _tree_areas(
+    data: TrainingSet, tasks: Sequence[Task], enclosed: Mapping[Settings, Sequence[Settings]], fold_count: int
+) -> dict[Task, float]:
+    rows = data.counts[TRAIN]["rows"]
+
+    def run_of(settings: Settings, fold: Fold) -> Run:
+        variants = enclosed[settings]
+        if isinstance(settings, Forest):
+            share = (settings.max_fit_rows or rows) / max(rows - fold.rows, 1)
+            return ForestRun(fold.number, settings.min_leaf, share, tuple(variant.cut for variant in variants))
+        rounds = tuple(variant.rounds for variant in variants)
+        return BoostingRun(fold.number, settings.learning_rate, settings.max_depth, settings.subsample, rounds)
+
+    runs = list(itertools.starmap(run_of, tasks))
+    scores = fold_scores(data.training_rows, fold_number(fold_count), runs, task_count(rows))
+    areas = {}
+    for row in roc_auc(scores, ["run", "variant"]).collect():
+        settings, fold = tasks[row.run]
+        areas[enclosed[settings][row.variant], fold] = row.auc
+    return areas
+
+
+def _fold_area(data: TrainingSet, settings: Settings, fold: Fold, fold_count: int) -> float:
+    in_fold = fold_number(fold_count) == fold.number
+    failures = data.counts[TRAIN][FAILURE] - fold.failures
+    healthy = data.counts[TRAIN]["rows"] - fold.rows - failures
     fitted = settings.fit(Sample(data.training_rows.where(~in_fold), FAILURE, failures, healthy))
-    if isinstance(fitted.model, float):
-        return dict.fromkeys(variants, 0.5)
-    named = {f"variant_{number}": variant for number, variant in enumerate(variants)}
-    scores = settings.variant_scores(fitted.model, data.training_rows.where(in_fold), named)
-    areas = areas_by_model(scores.unpivot(FAILURE, list(named), "model_name", PROBABILITY))
-    return {variant: areas[name] for name, variant in named.items()}
+    return roc_auc(fitted.with_probability(data.training_rows.where(in_fold)), []).first().auc
 
 
 def holdout_scores(data: TrainingSet, models: Mapping[str, Mapping[str, Classifier]]) -> DataFrame:
@@ -224,4 +214,4 @@ def grid_search(data: TrainingSet, family: str, grid: Grid | None = None, folds:
     validation = cross_validate(data, candidates, stratified_folds(data, folds))
     areas = [validation[candidate].mean for candidate in candidates]
     best = best_of(dict(enumerate(areas)))
-    return Search(points, areas, best, data.fit(candidates[best].as_validated(candidates)))
+    return Search(points, areas, best, data.fit(candidates[best]))

@@ -1,23 +1,13 @@
-"""Fitted forests put together, and smaller ones taken out of a larger one.
+"""Fitted forests put together, and cut back to the minimum split size that MLlib lacks."""
 
-A fully grown forest holds every forest with fewer trees, less depth or a higher row minimum for a split, since
-those only stop growing sooner. Using that, a parameter search needs far fewer fits, and forests gain the minimum
-split size that MLlib lacks.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.runtime import new_folder
-from wearwatch.schema import FAILURE
 from wearwatch.sources import files
 
 # The greatest depth that MLlib grows a tree to, which stands in for no limit.
@@ -31,14 +21,6 @@ class Cut(NamedTuple):
     max_depth: int
     min_split: int
 
-    def keeps_node(self) -> Column:
-        """Whether a row of the node table is still part of its tree."""
-        return F.expr(f"depth = 0 OR (depth <= {self.max_depth} AND parent_rows >= {self.min_split})")
-
-    def ends_at_node(self) -> Column:
-        """Whether a row of the node table may no longer have children."""
-        return F.expr(f"depth >= {self.max_depth} OR nodeData.rawCount < {self.min_split}")
-
 
 def joined(groves: Sequence[RandomForestClassificationModel]) -> RandomForestClassificationModel:
     """One forest with the trees of all groves, in order."""
@@ -52,79 +34,16 @@ def joined(groves: Sequence[RandomForestClassificationModel]) -> RandomForestCla
     return RandomForestClassificationModel(forest.set(forest.numTrees(), len(members)))
 
 
-def _node_table(spark: SparkSession, saved_forest: str) -> DataFrame:
-    """The nodes of a saved forest, each with its ``depth`` and the number of ``parent_rows``."""
-
-    def descend(tree: pd.DataFrame) -> pd.DataFrame:
-        tree = tree.sort_values("node")
-        children, rows = tree[["leftChild", "rightChild"]].to_numpy(), tree["rawCount"].to_numpy()
-        depth, parent_rows = np.zeros_like(rows), np.zeros_like(rows)
-        level = np.array([0])
-        while level.size:
-            parents = level[children[level, 0] >= 0]
-            level = children[parents].ravel()
-            depth[level], parent_rows[level] = depth[parents].repeat(2) + 1, rows[parents].repeat(2)
-        return tree[["treeID", "node"]].assign(depth=depth, parent_rows=parent_rows)
-
-    nodes = spark.read.parquet(f"{saved_forest}/data").withColumn("node", F.col("nodeData.id"))
-    links = nodes.select("treeID", "node", "nodeData.leftChild", "nodeData.rightChild", "nodeData.rawCount")
-    lineage = links.groupBy("treeID").applyInPandas(descend, "treeID int, node int, depth long, parent_rows long")
-    return nodes.join(lineage, ["treeID", "node"])
-
-
-def cut_forest(forest: RandomForestClassificationModel, cut: Cut) -> RandomForestClassificationModel:
-    """The forest with each tree shortened by ``cut``, made by unlinking children in its saved node table."""
+def cut_forest(forest: RandomForestClassificationModel, min_split: int) -> RandomForestClassificationModel:
+    """The forest without splits of fewer than ``min_split`` rows, made by unlinking children in its node table."""
     spark = SparkSession.active()
     node = F.col("nodeData")
     as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-    cut_node = F.when(cut.ends_at_node(), as_leaf).otherwise(node).alias("nodeData")
+    cut_node = F.when(node.rawCount < min_split, as_leaf).otherwise(node).alias("nodeData")
     with files.OwnFolders(spark) as scratch:
         grown, shortened = (scratch.claim(new_folder(spark, "forest")) for _ in range(2))
         forest.save(grown)
-        _node_table(spark, grown).select("treeID", cut_node).write.parquet(f"{shortened}/data")
+        spark.read.parquet(f"{grown}/data").select("treeID", cut_node).write.parquet(f"{shortened}/data")
         for part in ("metadata", "treesMetadata"):
             files.copy(spark, f"{grown}/{part}", f"{shortened}/{part}")
         return RandomForestClassificationModel.load(shortened)
-
-
-def _leaf_votes(nodes: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
-    """Per tree and leaf, the probability that its rows get under each cut.
-
-    Nodes are numbered depth first, so the ancestor that takes over from a leaf which is cut away is the
-    last node before it that stays.
-    """
-    classes = F.col("nodeData.impurityStats")
-    failing_share = F.coalesce(F.try_divide(classes[1], classes[0] + classes[1]), F.lit(0.0))
-    is_leaf = F.col("nodeData.leftChild") < 0
-    depth_first = Window.partitionBy("treeID").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    votes = [
-        F.last(F.when(cut.keeps_node(), failing_share), ignorenulls=True).over(depth_first).alias(name)
-        for name, cut in cuts.items()
-    ]
-    leaf_number = F.when(is_leaf, F.count_if(is_leaf).over(depth_first) - 1).cast("int")
-    return nodes.select("treeID", leaf_number.alias("leaf"), *votes).dropna(subset="leaf")
-
-
-def cut_scores(forest: RandomForestClassificationModel, rows: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
-    """The label of ``rows`` and their probability under each named cut, from one walk down each tree.
-
-    The votes of the leaves are broadcast and looked up within the row. They are as bounded as the forest itself.
-    """
-    spark = rows.sparkSession
-    vote_of = {name: f"vote_{cut.max_depth}_{cut.min_split}" for name, cut in cuts.items()}
-    kinds = {vote_of[name]: cut for name, cut in cuts.items()}
-    with files.OwnFolders(spark) as scratch:
-        grown = scratch.claim(new_folder(spark, "forest"))
-        forest.save(grown)
-        table = _leaf_votes(_node_table(spark, grown), kinds).toArrow()
-    table = table.sort_by([("treeID", "ascending"), ("leaf", "ascending")])
-    first_leaves = np.flatnonzero(table["leaf"].to_numpy() == 0)
-    votes = spark.sparkContext.broadcast({kind: table[kind].to_numpy() for kind in kinds})
-
-    def poll(leaves: pa.Array) -> pa.Array:
-        reached = leaves.flatten().to_numpy().astype(np.int64).reshape(-1, len(first_leaves)) + first_leaves
-        means = {name: votes.value[vote_of[name]][reached[:, : cut.trees]].mean(axis=1) for name, cut in cuts.items()}
-        return pa.record_batch(means).to_struct_array()
-
-    polled = F.arrow_udf(poll, ", ".join(f"{name} double" for name in cuts))(vector_to_array(F.col("leaves")))
-    return forest.transform(rows, {forest.leafCol: "leaves"}).withColumn("polled", polled).select(FAILURE, "polled.*")

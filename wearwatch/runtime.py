@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import wearwatch
 from wearwatch.errors import WearwatchError
+from wearwatch.sources.files import OwnFolders
 
 # Code that runs in tasks travels with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(wearwatch)
@@ -92,14 +93,16 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
+def stored(frame: DataFrame, purpose: str, owner: OwnFolders | None = None) -> DataFrame:
     """Like :func:`checkpointed` for large results: a compressed table whose columns can be read apart.
 
     The shuffle files behind it are released as soon as it is written, so a job in several steps needs disk
-    for its largest step only.
+    for its largest step only. An ``owner`` can clear the table away once it is no longer read.
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
+    if owner:
+        owner.claim(path)
     with session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         frame.write.options(**_SCRATCH_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
