@@ -5,10 +5,8 @@ corpus, joined to each document's pre-token frequencies, and summed.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +21,11 @@ from wearwatch.llm import batches
 from wearwatch.llm.documents import DOC_ID, whole_text
 from wearwatch.runtime import stored
 
-# How many words a task remembers the pre-tokens of, before it starts afresh.
-_REMEMBERED_UNITS = 500_000
+# How much a task remembers of the words that it has split, before it starts afresh.
+_REMEMBERED_BYTES = 24 * batches.MEBIBYTE
 # What an entry of a broadcast table takes on top of its text.
 _ENTRY_BYTES = 12
+_SPLITS = pa.list_(pa.string())
 
 
 class PreTokenizer:
@@ -72,7 +71,7 @@ class PreTokenizer:
 
     def split_each(self, units: pa.Array) -> pa.ListArray:
         """The pre-tokens of each unit."""
-        return pa.array([self.split(unit) for unit in units.to_numpy(zero_copy_only=False)], pa.list_(pa.string()))
+        return pa.array(map(self.split, units.to_numpy(zero_copy_only=False)), _SPLITS)
 
 
 class FrequencyCounter:
@@ -82,7 +81,7 @@ class FrequencyCounter:
 
     def __init__(self, splitter: PreTokenizer, frequent: Broadcast[pa.Table]):
         self._splitter, self._frequent = splitter, frequent
-        self._known: dict[str, tuple[str, ...]] = {}
+        self._forget()
 
     def count(self, texts: pa.Array) -> pa.StructArray:
         """Per text its size, the ``pieces`` of its frequent pre-tokens, and the frequencies of the ``rare`` ones."""
@@ -100,18 +99,24 @@ class FrequencyCounter:
             rare=batches.lists(unmatched, np.searchsorted(text[rare], edges)),
         )
 
+    def _forget(self) -> None:
+        self._units, self._splits = pa.array([], pa.string()), pa.array([], _SPLITS)
+
     def _pre_tokens(self, units: batches.Words) -> batches.Words:
-        if len(self._known) > _REMEMBERED_UNITS or not self._splitter.ends_at_spaces:
-            self._known.clear()
-        splits = [
-            self._known.get(unit) or self._known.setdefault(unit, tuple(self._splitter.split(unit)))
-            for unit in units.vocabulary.to_numpy(zero_copy_only=False)
-        ]
-        numbers = defaultdict(count().__next__)
-        flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(splits)), np.int32)
-        in_order = batches.lists(flat, batches.bounds_of(list(map(len, splits)))).take(units.numbers)
-        bounds = in_order.offsets.to_numpy()[units.bounds]
-        return batches.Words(in_order.values.to_numpy(), pa.array(list(numbers), pa.string()), bounds)
+        """Split units into pre-tokens, asking the tokenizer only about those that this task has not met."""
+        if self._units.nbytes + self._splits.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(units.vocabulary, self._units).fill_null(-1).to_numpy().copy()
+        new = units.vocabulary.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(self._units) + np.arange(len(new))
+        fresh_splits = [self._splitter.split_each(new[part]) for part in batches.slices(new, batches.MEBIBYTE)]
+        self._units = pa.concat_arrays([self._units, new])
+        self._splits = pa.concat_arrays([self._splits, *fresh_splits])
+
+        splits = self._splits.take(places)
+        numbers, vocabulary = batches.numbered(splits.values)
+        in_order = batches.lists(numbers, splits.offsets.to_numpy()).take(units.numbers)
+        return batches.Words(in_order.values.to_numpy(), vocabulary, in_order.offsets.to_numpy()[units.bounds])
 
 
 class PieceCounter:
