@@ -58,7 +58,7 @@ def test_only_labelled_texts_with_letters_teach_and_layout_does_not_matter(spark
 def test_the_model_is_bounded(spark):
     docs = documents(spark, TRAINING)
     assert LanguageIdentifier.fit(docs, sample_rows=4, passage_chars=50).automata["aa"].sample_bytes <= 4 * 51
-    with pytest.raises(WearwatchError, match="holds 3 languages"):
+    with pytest.raises(WearwatchError, match="more than 2 languages"):
         LanguageIdentifier.fit(docs, max_languages=2)
 
 

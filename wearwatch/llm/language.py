@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wearwatch.errors import WearwatchError
 from wearwatch.llm import batches
 from wearwatch.llm.documents import DOC_ID, boxed, unboxed, whole_text
-from wearwatch.runtime import checkpointed
 
 UNDETERMINED = "und"
 # Texts are parsed in stretches of this many bytes, thousands side by side. A phrase ends with its stretch.
@@ -111,6 +110,19 @@ def stretches_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return np.ascontiguousarray(grid.T), columns
 
 
+def _highest_draw(usable: DataFrame, sample_rows: int, max_languages: int) -> Column:
+    """For a row's language, a ``draw`` with a few times ``sample_rows`` below it, so that only those are ranked."""
+    sizes = usable.groupBy("language").agg(F.min("draw"), F.approx_count_distinct("draw"))
+    languages = sizes.limit(max_languages + 1).collect()
+    if len(languages) > max_languages:
+        raise WearwatchError(f"The labels name more than {max_languages} languages.")
+    entries = []
+    for language, lowest, documents in languages:
+        highest = min(lowest + (2 * sample_rows + 50) * 2**64 // documents, 2**63 - 1)
+        entries += [F.lit(language), F.lit(highest)]
+    return F.try_element_at(F.create_map(*entries).cast("map<string,long>"), "language")
+
+
 def _learn_language(sample: pa.Table) -> pa.Table:
     passages = " ".join(sorted(set(sample["passage"].to_pylist())))
     size, *edges = Automaton.of(folded(pa.array([passages]))[0].tobytes())
@@ -148,15 +160,13 @@ class LanguageIdentifier:
         at_first_letter = F.substring(text, F.regexp_instr(text, F.lit(_LETTER)), passage_chars)
         passage = F.when(anywhere.rlike(_LETTER), anywhere).otherwise(at_first_letter)
         sample = (
-            usable.select("language", "draw", passage.alias("passage"))
+            usable.where(draw <= _highest_draw(usable, sample_rows, max_languages))
+            .select("language", "draw", passage.alias("passage"))
+            .distinct()
             .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("draw")))
             .where(F.col("place") <= sample_rows)
         )
-        learned = checkpointed(
-            sample.groupBy("language").applyInArrow(_learn_language, "language string, size long, edges binary")
-        )
-        if (languages := learned.count()) > max_languages:
-            raise WearwatchError(f"The column {label} holds {languages} languages; the limit is {max_languages}.")
+        learned = sample.groupBy("language").applyInArrow(_learn_language, "language string, size long, edges binary")
         return cls(
             {
                 language: Automaton(size, *np.frombuffer(edges, np.int32).reshape(3, -1))
