@@ -62,6 +62,16 @@ def test_very_long_pre_tokens(codec, expected_ids):
     assert codec.decode_batch(codec.encode_batch(huge)).equals(huge.cast(pa.binary()))
 
 
+def test_every_character_splits_as_in_the_library():
+    # These ranks merge a letter, a digit or a sign with any next byte, unless a pre-token ends between them.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, start=256)}
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    probes = ["a{0} 1{0} !{0}".format(chr(point)) for point in points]
+    texts = [" ".join(part) for part in itertools.batched(probes, 64)]
+    assert BytePairCodec(ranks).encode_batch(pa.array(texts)).to_pylist() == list(map(library_encoder(ranks), texts))
+
+
 def test_odd_rows_encode_as_in_the_library_and_come_back(spark, codec, expected_ids):
     rows = odd_rows()
     docs = documents(spark, rows).withColumnRenamed("row", "token_ids")

@@ -7,7 +7,6 @@ queue about once and merged everywhere at once, so a pre-token of a million byte
 import base64
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import partial
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -26,6 +25,20 @@ from wearwatch.llm.documents import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_IDS = "token_ids"
 
+# The letters and digits that came after Unicode 16. The regex module knows them, but tiktoken takes them for signs.
+_RECENT_CHARACTERS = (
+    "[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    "\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U00016FF4-\U00016FF6\U000187F8-\U000187FF"
+    "\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    "\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    "\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    "\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    "\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+_ANY_SIGN = "\N{REPLACEMENT CHARACTER}"
+
 # Stands for no token, between pre-tokens and where one was merged away, and for the rank of a pair that never merges.
 _NONE = np.iinfo(np.int32).max
 _WORD_BITS = 64
@@ -121,7 +134,7 @@ class BytePairCodec:
         """Add ``token_ids``, in place of any column of that name, for each whole text. There are no special tokens.
 
         The ids are an array, or if ``packed`` a binary of little-endian 32-bit integers. A null or empty text
-        has no ids.
+        has no ids. Letters and digits are those of Unicode 16.
         """
         kernel, layout = (self._encode_packed, "binary") if packed else (self.encode_batch, "array<int>")
         return docs.withColumn(TOKEN_IDS, batches.sliced_function(kernel, layout, 4 * batches.MEBIBYTE)(whole_text()))
@@ -160,9 +173,18 @@ class BytePairCodec:
         return batches.binaries(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().astype(np.int64))
 
     def _pre_tokens(self, texts: pa.Array) -> batches.Words:
-        split = partial(regex.compile(self._pattern).findall, concurrent=False)
+        pattern = regex.compile(self._pattern)
+
+        def pre_tokens(text: pa.Scalar, has_recent: bool) -> list[str]:
+            text = text.as_py()
+            if not has_recent:
+                return pattern.findall(text, concurrent=False)
+            matches = pattern.finditer(regex.sub(_RECENT_CHARACTERS, _ANY_SIGN, text))
+            return [text[match.start() : match.end()] for match in matches]
+
         numbers = defaultdict(count().__next__)
-        found = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
+        splits = map(pre_tokens, texts, pc.match_substring_regex(texts, _RECENT_CHARACTERS).to_pylist())
+        found = [np.fromiter(map(numbers.__getitem__, parts), np.int32) for parts in splits]
         bounds = batches.bounds_of(list(map(len, found)))
         return batches.Words(np.concatenate(found), pa.array(list(numbers), pa.binary()), bounds)
 
