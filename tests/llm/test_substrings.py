@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,6 +37,21 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(before) > 200 and 1 <= len(before - after) <= 3
 
 
+@pytest.mark.parametrize("phrase", ["a", " ", "😀", "Der ", "buy it now ", "Ciónmenteueó. "])
+def test_a_repeated_phrase_falls_into_short_equal_chunks(phrase):
+    (chunks,) = chunks_of(phrase * 2000)
+    assert max(chunk["size"] for chunk in chunks) <= 80
+    assert len({chunk["digest"] for chunk in chunks}) <= 4
+    assert len(chunks) <= len(phrase.encode()) * 2000 / 20
+
+
+def test_a_passage_of_one_repeated_phrase_is_caught_in_any_surroundings(spark):
+    rows = [(n, f"{prose(n, 30)} {'buy it now ' * (40 + n)}{prose(f'after {n}', 30)}") for n in range(5)]
+    for row in RepeatedPassages().find(documents(spark, rows)).collect():
+        assert row.text.startswith(prose(row.doc_id, 30)) and row.text.endswith(prose(f"after {row.doc_id}", 30))
+        assert row.text.count("buy") <= 12
+
+
 def test_planted_passages_stay_only_where_they_come_first(spark):
     passages = [prose(f"passage {number}", 51) for number in range(150)]
     rows = [(n, f"{prose(n, n % 37)} {passages[n % 150]} {prose(f'after {n}', 30)}") for n in range(450)]

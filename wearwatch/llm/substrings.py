@@ -1,8 +1,9 @@
 """Removing passages that repeat in a corpus, by content-defined chunking with a gear rolling hash.
 
-A text is cut wherever the gear hash of the bytes before is lower than anywhere else nearby. Cuts thus depend on
-the surrounding bytes alone, and an insertion moves none but its neighbours. Chunks are matched by digest across
-the corpus, and a long enough run of repeated chunks is a repeated passage.
+A text is cut wherever the gear hash of the bytes before is the lowest nearby. Cuts thus depend on the surrounding
+bytes alone, and an insertion moves none but its neighbours. Where a short phrase repeats, the lowest hashes tie and
+a chunk takes a fixed number of periods. Chunks are matched by digest across the corpus, and a long enough run of
+repeated chunks is a repeated passage.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ GEAR_BYTES = 16
 GEAR = np.random.default_rng(0).integers(0, 1 << GEAR_BYTES, 256, dtype=np.uint16)
 
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_INSIDE_WORD, _INSIDE_CHARACTER = 1 << GEAR_BYTES, 2 << GEAR_BYTES
+_BETWEEN_TEXTS, _INSIDE_WORD, _INSIDE_CHARACTER = -1, 1 << GEAR_BYTES, 2 << GEAR_BYTES
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -35,13 +36,20 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def local_minima(values: np.ndarray, reach: int) -> np.ndarray:
-    """Where a value is lower than all others within ``reach`` on both sides."""
+    """Where no value within ``reach`` on either side is lower."""
     least, covered = np.pad(values, reach, constant_values=np.iinfo(values.dtype).max), 1
     while covered < reach:
         step = min(covered, reach - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return np.flatnonzero(values < np.minimum(least[: len(values)], least[reach + 1 :]))
+    return np.flatnonzero(values <= np.minimum(least[: len(values)], least[reach + 1 :]))
+
+
+def _thinned(cuts: np.ndarray, reach: int) -> np.ndarray:
+    """Of each train of cuts that follow within ``reach``, the first and then one about every ``2 * reach`` bytes."""
+    index, gaps = np.arange(len(cuts)), np.diff(cuts, prepend=-reach - 1)
+    place_in_train = index - np.maximum.accumulate(np.where(gaps > reach, index, 0))
+    return cuts[place_in_train % np.maximum(2 * reach // gaps, 1) == 0]
 
 
 def _runs(starts: np.ndarray, ends: np.ndarray, text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -86,11 +94,12 @@ class RepeatedPassages:
         spaced = np.insert(data, np.repeat(bounds, gap), 32)
         origins = bounds[:-1] + gap * np.arange(1, len(bounds))
         is_space = _IS_SPACE[spaced]
-        cost = np.roll(gear_hashes(spaced), 1).astype(np.uint32)
-        cost |= (is_space | ~np.roll(is_space, 1)) * np.uint32(_INSIDE_WORD)
+        cost = np.roll(gear_hashes(spaced), 1).astype(np.int32)
+        cost |= (is_space | ~np.roll(is_space, 1)) * np.int32(_INSIDE_WORD)
         cost[spaced & 0xC0 == 0x80] = _INSIDE_CHARACTER
-        cost[origins[:, None] - np.arange(gap + 1)] = cost[-gap:] = 0
+        cost[origins[:, None] - np.arange(gap + 1)] = cost[-gap:] = _BETWEEN_TEXTS
         cuts = local_minima(cost, self.reach)
+        cuts = _thinned(cuts[cost[cuts] != _BETWEEN_TEXTS], self.reach)
         cuts -= gap * np.searchsorted(origins, cuts, side="right")
         edges = np.union1d(cuts, bounds)
         of_text = np.searchsorted(edges, bounds)
