@@ -37,16 +37,21 @@ def greedy_phrases(text, sample):
     return count
 
 
+def phrases_of(texts, sample):
+    return Automaton.of(sample.encode()).phrases(*language.stretches_of(*batches.bytes_of(pa.array(texts)))).tolist()
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1, max_size=4))
 def test_phrases_are_the_longest_matches(sample, texts):
-    texts = [*texts, texts[0] * 40]
-    stretches, columns = language.stretches_of(*batches.bytes_of(pa.array(texts)))
-    expected = [
-        sum(greedy_phrases(text[at : at + language.STRETCH], sample) for at in range(0, len(text), language.STRETCH))
-        for text in texts
-    ]
-    assert batches.run_sums(Automaton.of(sample.encode()).phrases(stretches), columns).tolist() == expected
+    texts = [*texts, texts[0] * 100, "".join(texts) * 30]
+    assert phrases_of(texts, sample) == [greedy_phrases(text, sample) for text in texts]
+
+
+def test_a_phrase_may_be_of_any_length_but_ends_with_its_text():
+    sample = prose("sample", 1000)
+    whole_stretches = [sample[: language.STRETCH], "", sample[language.STRETCH : 3 * language.STRETCH]]
+    assert phrases_of([sample, *whole_stretches, f"{sample}?{sample}"], sample) == [1, 1, 0, 1, 3]
 
 
 def test_only_labelled_texts_with_letters_teach_and_layout_does_not_matter(spark, identifier):

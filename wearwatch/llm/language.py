@@ -18,7 +18,7 @@ from wearwatch.llm import batches
 from wearwatch.llm.documents import DOC_ID, boxed, unboxed, whole_text
 
 UNDETERMINED = "und"
-# Texts are parsed in stretches of this many bytes, thousands side by side. A phrase ends with its stretch.
+# Texts are parsed in stretches of this many bytes, thousands side by side. The result does not depend on it.
 STRETCH = 512
 # A phrase costs its place in the sample, and these bits for its length.
 LENGTH_BITS = 8
@@ -76,15 +76,38 @@ class Automaton(NamedTuple):
         edges = [(source, *move) for source, known in enumerate(moves) for move in known.items()]
         return cls(len(sample), *np.array(edges, np.int32).reshape(-1, 3).T)
 
-    def phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """How many longest matches each column of bytes falls into. An unknown byte is a phrase of its own."""
+    def phrases(self, stretches: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """How many longest matches each text of :func:`stretches_of` falls into. An unknown byte is one by itself.
+
+        Parses that begin at different places soon fall into step. So each stretch is entered in the state that the
+        end of the one before leads to by itself, and is parsed again in the few cases where that proves wrong.
+        """
         column_of, table = self._parsing_table()
-        entry = np.zeros(stretches.shape[1], np.int32)
-        count = np.zeros_like(entry)
-        for step in stretches:
-            entry = table.take((entry >> 1) + column_of.take(step))
-            count += entry & 1
-        return count
+
+        def parse(steps: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            count = np.zeros_like(entry)
+            for step in steps:
+                entry = table.take((entry >> 1) + column_of.take(step))
+                count += entry & 1
+            return count, entry
+
+        continues = np.ones(columns[-1] + 1, bool)
+        continues[columns] = False
+        _, guessed = parse(stretches[-STRETCH // 4 :], np.zeros(columns[-1], np.int32))
+        entries = np.roll(guessed, 1) * continues[:-1]
+        counts, exits = parse(stretches, entries)
+
+        moves = memoryview(table)
+        for at in np.flatnonzero(continues[:-1] & (entries != np.roll(exits, 1))).tolist():
+            while continues[at] and entries[at] != exits[at - 1]:
+                entries[at] = entry = int(exits[at - 1])
+                count = 0
+                for column in column_of[stretches[:, at]].tolist():
+                    entry = moves[(entry >> 1) + column]
+                    count += entry & 1
+                counts[at], exits[at] = count, entry
+                at += 1
+        return batches.run_sums(counts, columns)
 
     def _parsing_table(self) -> tuple[np.ndarray, np.ndarray]:
         """Each byte's column, and per state and column twice the next row's offset, plus 1 if a phrase begins."""
@@ -201,8 +224,7 @@ class LanguageIdentifier:
         lengths = np.maximum(np.diff(bounds), 1)
         bits = np.zeros((max(len(self.automata), 1), len(texts)))
         for row, automaton in enumerate(self.automata.values()):
-            phrases = batches.run_sums(automaton.phrases(stretches), columns)
-            bits[row] = phrases * (np.log2(automaton.sample_bytes) + LENGTH_BITS)
+            bits[row] = automaton.phrases(stretches, columns) * (np.log2(automaton.sample_bytes) + LENGTH_BITS)
         least = bits.min(axis=0)
         log_odds = (least - np.vstack([bits, FOREIGN_BITS * lengths])) / BITS_PER_LOG_ODDS
         judged = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & bool(self.automata)
