@@ -62,3 +62,13 @@ def test_named_weights_by_hand(spark):
     mixed = mixture.apply(documents(spark, rows)).collect()
     assert sorted(row.text for row in mixed if row.doc_id == 1) == ["a b", "a b c d", "a b c d"]
     assert [len(words(row.text)) for row in mixed if row.doc_id != 1] == [40]
+
+
+def test_the_readings_of_a_much_repeated_row_are_spread_over_the_tasks(spark):
+    text, other = prose("repeated", 10), prose("other", 10)
+    docs = documents(spark, [*[(None, text, "aa", "hot")] * 601, (1, other, "aa", "cold")])
+    mixed = Mixture(weights_by_name({"hot": 601, "cold": 1}), 1.5, 2, lot_words=100).apply(docs)
+    readings = Counter(row.text for row in assert_carries_columns(mixed, docs))
+    assert readings == {text: 901, " ".join(words(text)[:5]): 1, other: 1, " ".join(words(other)[:5]): 1}
+    tasks = Counter(row.task for row in mixed.selectExpr("spark_partition_id() AS task").collect())
+    assert max(tasks.values()) < 300

@@ -41,6 +41,19 @@ def _first_words(text: Column, count: Column) -> Column:
     return F.left(text, F.length(text) - F.length(rest))
 
 
+def _portions(total: Column, portion: Column) -> Column:
+    """Full portions and then the rest, which add up to a positive ``total``."""
+    return F.transform(F.sequence(total, F.lit(1), -portion), lambda left: F.least(left, portion))
+
+
+def _in_lots(rows: DataFrame, lot: Column) -> DataFrame:
+    """Each ``row`` once per ``lot`` of its ``taken`` words, spread over the tasks."""
+    lots = rows.select("row", "size", F.posexplode(_portions(F.col("taken"), lot)).alias("lot", "taken"))
+    # Lots are small until they are expanded, so without a count adaptive execution would put them together again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lots.repartition(tasks, "lot", "row.text").drop("lot")
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Sources share ``volume`` times the corpus's words by weight; none is read more than ``max_epochs`` times.
@@ -54,6 +67,7 @@ class Mixture:
     max_epochs: float = 1.0
     source: str = "source"
     seed: int = 0
+    lot_words: int = 1_000_000
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, its ``size`` in words, ``source_size``, ``target``, words ``taken`` and ``source``.
@@ -68,7 +82,8 @@ class Mixture:
         """The mix itself: each row once for every time that it is read, and no row without words.
 
         The one document per source in which the budget ends is cut after its last word taken. Rows equal in id,
-        text and source are represented by one of them.
+        text and source are represented by one of them. However many they are, their readings are spread over the
+        tasks in lots of about ``lot_words``.
         """
         taken, size = F.col("taken"), F.col("size")
         shares = (
@@ -78,9 +93,12 @@ class Mixture:
             .agg(F.max(size).alias("size"), F.sum(taken).alias("taken"))
         )
         slot = F.struct(document_key().alias("key"), F.col(self.source).alias("source"))
-        readings = F.transform(F.sequence(taken, F.lit(1), -size), lambda left: F.least(left, size))
-        rows = boxed(docs, slot=slot).dropDuplicates(["slot"]).join(shares, "slot")
-        rows = rows.select("row", "size", F.explode(readings).alias("words"))
+        shares = stored(shares, "shares")
+        rows = boxed(docs, slot=slot).dropDuplicates(["slot"]).join(shares, "slot").drop("slot")
+        lot = size * F.ceil(self.lot_words / size)
+        if not shares.where(taken > lot).isEmpty():
+            rows = rows.where(taken <= lot).unionByName(_in_lots(rows.where(taken > lot), lot))
+        rows = rows.select("row", size, F.explode(_portions(taken, size)).alias("words"))
         text, words = F.col("row.text"), F.col("words")
         return unboxed(rows, F.when(words < size, _first_words(text, words)).otherwise(text))
 
