@@ -57,6 +57,12 @@ def test_recall_holds_with_the_greatest_number_of_pivots():
     assert np.mean([len(set(one) & set(other)) >= index.min_shared for one, other in zip(*signatures)]) >= 0.9
 
 
+def test_lists_stay_within_one_block_as_the_index_grows():
+    index = PivotIndex()
+    for vectors in (10**3, 10**5, 10**6, 4 * 10**6):
+        assert index.nearest * vectors / index.pivot_count(vectors) < 0.8 * index.block_vectors
+
+
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     linked = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300]), (22, [1e-300, 2e-300])]

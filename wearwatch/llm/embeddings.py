@@ -47,8 +47,8 @@ class PivotIndex:
     """Links vectors whose cosine is at least ``threshold``, and never any below it.
 
     Pivots are seeded random directions, so the chance of finding a pair depends on its angle alone, and a crowd of
-    near copies cannot draw the pivots to itself. Their number grows with the root of the number of vectors, up to
-    ``max_pivots``. By default about 98 in 100 pairs right at 0.9 are found, and more of the closer ones.
+    near copies cannot draw the pivots to itself. Their number grows with the number of vectors, up to
+    ``max_pivots``. Of pairs right at 0.9, over 99 in 100 are found in a small index and about 97 in the largest.
     """
 
     threshold: float = 0.9
@@ -100,8 +100,13 @@ class PivotIndex:
         )
 
     def pivot_count(self, vectors: int) -> int:
-        """How many pivots an index of so many vectors has."""
-        return max(min(4 * math.isqrt(vectors), self.max_pivots), 4 * self.nearest)
+        """How many pivots an index of so many vectors has.
+
+        A vector is shuffled once for each block of each of its lists, so there are enough pivots for a list to fill
+        just three quarters of one block.
+        """
+        for_single_blocks = 4 * self.nearest * vectors // (3 * self.block_vectors)
+        return max(min(max(4 * math.isqrt(vectors), for_single_blocks), self.max_pivots), 4 * self.nearest)
 
     def signatures(self, pivot_count: int, vectors: pa.ListArray) -> pa.ListArray:
         """The pivots nearest to each vector, the nearest first. Each length of vector has pivots of its own."""
