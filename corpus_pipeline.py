@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given. Null, empty and repeated rows fare as each operator's docstring says.
+columns that they were given. In every stage a text counts whole however long it is, extra columns pass through
+whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,27 +26,40 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are not clearly in one of the languages labelled in ``docs``."""
+    """Drop the documents that have no letter, or are not clearly in one of the languages labelled in ``docs``.
+
+    Null and empty texts go. A row with a null label or id is judged like any other, and repeated rows fare alike.
+    """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    The smallest id stays, null ids coming last, and a repeated row stays once. Texts without words are in no group.
+    """
     return NearDuplicates().keep_one(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by markers. No document goes."""
+    """Replace personal data and secrets by markers. Every row stays, repeated ones too, and a null text stays null."""
     return _recounted(PersonalDataDetector.fit(planted_examples(docs)).redact(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target. A document that is read twice comes twice, under its own id."""
+    """Bring each source to its target. A document that is read twice comes twice, under its own id.
+
+    Null and empty texts go. Rows with a null source form one source, and repeated rows count each time.
+    """
     return _recounted(TRAINING_MIXTURE.apply(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids`` and ``n_tokens``. ``round_trips`` says that the ids decode to the text."""
+    """Replace each text by ``token_ids`` and ``n_tokens``. ``round_trips`` says that the ids decode to the text.
+
+    Every row stays, and a null or empty text has no ids. These columns replace any of their names, and a column
+    ``decoded`` goes.
+    """
     codec = BytePairCodec.from_file(tokenizer_file(RANK_FILE))
     round_trips = F.col("decoded") == F.coalesce(TEXT, F.lit("")).cast("binary")
     checked = codec.decode(codec.encode(docs)).withColumns(
