@@ -57,15 +57,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids`` and ``n_tokens``. ``round_trips`` says that the ids decode to the text.
 
-    Every row stays, and a null or empty text has no ids. These columns replace any of their names, and a column
-    ``decoded`` goes.
+    Every row stays, and a null or empty text has no ids. These columns replace any of their names.
     """
-    codec = BytePairCodec.from_file(tokenizer_file(RANK_FILE))
-    round_trips = F.col("decoded") == F.coalesce(TEXT, F.lit("")).cast("binary")
-    checked = codec.decode(codec.encode(docs)).withColumns(
-        {"n_tokens": F.size(TOKEN_IDS).cast("long"), "round_trips": round_trips}
-    )
-    return checked.drop(TEXT, "decoded")
+    encoded = BytePairCodec.from_file(tokenizer_file(RANK_FILE)).encode_verified(docs)
+    return encoded.withColumn("n_tokens", F.size(TOKEN_IDS).cast("long")).drop(TEXT)
 
 
 STAGES = [

@@ -79,6 +79,19 @@ def test_odd_rows_encode_as_in_the_library_and_come_back(spark, codec, expected_
     assert columns_of(codec.decode(codec.encode(docs)), "doc_id", "token_ids", "decoded") == unordered(expected)
 
 
+def test_verified_encoding_of_odd_rows_leaves_other_columns_alone(spark, codec, expected_ids):
+    rows = odd_rows()
+    docs = documents(spark, rows).withColumnsRenamed({"row": "token_ids", "key": "round_trips", "slot": "decoded"})
+    found = columns_of(codec.encode_verified(docs), "doc_id", "token_ids", "round_trips", "decoded")
+    assert found == unordered((doc_id, expected_ids(text or ""), True, "mine") for doc_id, text in rows)
+
+
+def test_verified_encoding_notices_a_pattern_that_loses_text(spark):
+    docs = documents(spark, [(1, "whole"), (2, "two words")])
+    encoded = BytePairCodec(BYTES, pattern="[a-z]+").encode_verified(docs)
+    assert columns_of(encoded, "doc_id", "round_trips") == [(1, True), (2, False)]
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark):
     codec = BytePairCodec(BYTES)
     listed = spark.createDataFrame([([65],), ([],), (None,), ([65, None],), ([256],), ([-1],)], "token_ids array<long>")

@@ -139,6 +139,17 @@ class BytePairCodec:
         kernel, layout = (self._encode_packed, "binary") if packed else (self.encode_batch, "array<int>")
         return docs.withColumn(TOKEN_IDS, batches.sliced_function(kernel, layout, 4 * batches.MEBIBYTE)(whole_text()))
 
+    def encode_verified(self, docs: DataFrame) -> DataFrame:
+        """Like :meth:`encode`, and add ``round_trips``: whether the ids decode to the text, a null one being empty.
+
+        The ids are decoded where they are made, so they pass between Python and the JVM once instead of twice.
+        """
+        layout, result = "ids array<int>, round_trips boolean", F.col(TOKEN_IDS)
+        verified = batches.sliced_function(self._encode_verified, layout, 4 * batches.MEBIBYTE)(whole_text())
+        return docs.withColumn(TOKEN_IDS, verified).withColumns(
+            {"round_trips": result.round_trips, TOKEN_IDS: result.ids}
+        )
+
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids`` in either form; null if they are null or any id is unknown."""
         ids = F.col(TOKEN_IDS)
@@ -172,6 +183,10 @@ class BytePairCodec:
         ids = self.encode_batch(texts)
         return batches.binaries(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().astype(np.int64))
 
+    def _encode_verified(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode_batch(texts)
+        return batches.record(ids=ids, round_trips=pc.equal(self.decode_batch(ids), texts.cast(pa.binary())))
+
     def _pre_tokens(self, texts: pa.Array) -> batches.Words:
         pattern = regex.compile(self._pattern)
 
