@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.errors import ModelUnavailableError
 from wearwatch.models.classifiers import Boosting
+from wearwatch.models.ensembles import Ensemble, Tree
 from wearwatch.models.trained import TrainedModel
 from wearwatch.models.training_set import with_feature_vector
 from wearwatch.schema import FAILURE, FEATURES, ID, PROBABILITY
@@ -52,32 +53,55 @@ class Leaf(NamedTuple):
         return table
 
 
-def _leaves(nodes: Mapping[int, Row], weight: float, node: Row, conditions: Mapping[int, Condition]) -> Iterator[Leaf]:
-    if node.leftChild < 0:
-        yield Leaf(weight * node.prediction, conditions)
+class Node(NamedTuple):
+    """A node's value and number of training rows, and its split if it has ``children``."""
+
+    value: float
+    rows: float
+    children: tuple[int, ...] = ()
+    feature: int = 0
+    limit: float = math.inf
+
+
+def _saved_node(saved: Row) -> Node:
+    if saved.leftChild < 0:
+        return Node(saved.prediction, saved.rawCount)
+    feature, limit = saved.split.featureIndex, saved.split.leftCategoriesOrThreshold[0]
+    return Node(saved.prediction, saved.rawCount, (saved.leftChild, saved.rightChild), feature, limit)
+
+
+def _nodes(tree: Tree) -> dict[int, Node]:
+    children = [() if left == number else (left, left + 1) for number, left in enumerate(tree.left.tolist())]
+    fields = tree.means.tolist(), tree.rows.tolist(), children, tree.feature.tolist(), tree.limit.tolist()
+    return dict(enumerate(map(Node, *fields)))
+
+
+def _leaves(nodes: dict[int, Node], weight: float, node: Node, conditions: Mapping[int, Condition]) -> Iterator[Leaf]:
+    if not node.children:
+        yield Leaf(weight * node.value, conditions)
         return
-    feature, limit = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-    above, up_to, share = conditions.get(feature, Condition())
-    sides = {node.leftChild: (above, min(up_to, limit)), node.rightChild: (max(above, limit), up_to)}
-    for child, bounds in sides.items():
-        narrowed = Condition(*bounds, share * nodes[child].rawCount / node.rawCount)
-        yield from _leaves(nodes, weight, nodes[child], {**conditions, feature: narrowed})
+    above, up_to, share = conditions.get(node.feature, Condition())
+    sides = (above, min(up_to, node.limit)), (max(above, node.limit), up_to)
+    for child, bounds in zip(node.children, sides):
+        narrowed = Condition(*bounds, share * nodes[child].rows / node.rows)
+        yield from _leaves(nodes, weight, nodes[child], {**conditions, node.feature: narrowed})
 
 
 class Explainer:
     """The leaves of a boosted model, whose number its rounds and depth bound."""
 
-    def __init__(self, leaves: list[Leaf]):
-        self._leaves = leaves
+    def __init__(self, trees: list[dict[int, Node]], tree_weights: list[float]):
+        """The log-odds are twice the weighted sum of the trees."""
+        weighted = zip(trees, tree_weights)
+        self._leaves = [leaf for nodes, weight in weighted for leaf in _leaves(nodes, 2 * weight, nodes[0], {})]
 
     @classmethod
     def load(cls, spark: SparkSession, saved_classifier: str, tree_weights: list[float]) -> "Explainer":
-        """Read the node table of a model that MLlib saved. Its log-odds are twice the weighted sum of its trees."""
-        trees: list[dict[int, Row]] = [{} for _ in tree_weights]
+        """Read the node table of a model that MLlib saved."""
+        trees: list[dict[int, Node]] = [{} for _ in tree_weights]
         for row in spark.read.parquet(f"{saved_classifier}/data").collect():
-            trees[row.treeID][row.nodeData.id] = row.nodeData
-        weighted = zip(trees, tree_weights)
-        return cls([leaf for nodes, weight in weighted for leaf in _leaves(nodes, 2 * weight, nodes[0], {})])
+            trees[row.treeID][row.nodeData.id] = _saved_node(row.nodeData)
+        return cls(trees, tree_weights)
 
     @property
     def base_value(self) -> float:
@@ -112,8 +136,11 @@ def explain(prepared: DataFrame, model: TrainedModel, parts: str) -> DataFrame:
         raise ModelUnavailableError(f"Only boosted trees can be explained, not a {classifier.settings.description}.")
     contributions, base_value = F.lit(None).cast("array<double>"), None
     if not isinstance(classifier.model, float):
-        saved = f"{parts}/classifiers/{FAILURE}"
-        explainer = Explainer.load(prepared.sparkSession, saved, classifier.model.treeWeights)
+        if isinstance(classifier.model, Ensemble):
+            explainer = Explainer([_nodes(tree) for tree in classifier.model.trees], classifier.model.weights)
+        else:
+            saved = f"{parts}/classifiers/{FAILURE}"
+            explainer = Explainer.load(prepared.sparkSession, saved, classifier.model.treeWeights)
         shapley_values = F.arrow_udf(lambda vectors: explainer.contributions(vectors), "array<double>")
         contributions, base_value = shapley_values(vector_to_array("features")), explainer.base_value
     vectors = with_feature_vector(prepared.withColumn("values", F.array(*FEATURES)), model.scaler)
