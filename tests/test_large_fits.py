@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import column
 from wearwatch.models import boosting, classifiers
-from wearwatch.models.classifiers import Boosting, Sample
+from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Ensemble
 from wearwatch.models.histograms import bin_rows, merged
 from wearwatch.models.tree_runs import BoostingRun
@@ -62,3 +62,13 @@ def test_boosting_is_the_same_across_checkpoints_and_leaves_nothing_cached(spark
     blocks = binned.blocks.values().collect()
     assert len(blocks) == 3 and len(set(merged(blocks).draws)) == ROWS
     assert list(map(as_lists, in_step)) == [as_lists(boosting.boost_block(run, merged(blocks))) for run in runs]
+
+
+def test_a_forest_spread_over_tasks_resembles_that_of_mllib(sample, monkeypatch):
+    settings = Forest(trees=100, min_leaf=100)
+    expected = settings.fit(sample)
+    lower_bounds(monkeypatch, ROWS // 3)
+    fitted = settings.fit(sample)
+    assert isinstance(fitted.model, Ensemble) and not isinstance(expected.model, Ensemble)
+    assert np.abs(probabilities(fitted, sample) - probabilities(expected, sample)).mean() < 0.02
+    assert fitted.importances() == pytest.approx(expected.importances(), abs=0.03)
