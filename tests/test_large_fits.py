@@ -1,5 +1,7 @@
 """How models are fitted on many rows. The bounds are lowered, so that a few made-up rows count as many."""
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +13,9 @@ from wearwatch.models import boosting, classifiers
 from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Ensemble
 from wearwatch.models.histograms import bin_rows, merged
-from wearwatch.models.tree_runs import BoostingRun
+from wearwatch.models.tree_folds import fold_scores
+from wearwatch.models.tree_runs import BoostingRun, ForestRun
+from wearwatch.models.trees import Cut
 from wearwatch.schema import FAILURE, FEATURES, PROBABILITY
 
 ROWS = 20_000
@@ -37,6 +41,16 @@ def probabilities(classifier, sample):
     return np.array(column(classifier.with_probability(sample.rows).select("id", PROBABILITY), PROBABILITY))
 
 
+def count_jobs(spark, work):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def as_lists(trees):
     return [[field.tolist() for field in tree] for tree in trees]
 
@@ -72,3 +86,10 @@ def test_a_forest_spread_over_tasks_resembles_that_of_mllib(sample, monkeypatch)
     assert isinstance(fitted.model, Ensemble) and not isinstance(expected.model, Ensemble)
     assert np.abs(probabilities(fitted, sample) - probabilities(expected, sample)).mean() < 0.02
     assert fitted.importances() == pytest.approx(expected.importances(), abs=0.03)
+
+
+def test_validation_takes_one_job_per_forest_and_one_per_level_of_all_boosted_folds(spark, sample):
+    forests = [ForestRun(fold, 1, 0.5, (Cut(10, 30, 2),)) for fold in range(3)]
+    boosted = [BoostingRun(fold, 0.1, 3, 1.0, (4,)) for fold in range(3)]
+    jobs = count_jobs(spark, lambda: fold_scores(sample.rows, F.col("id") % 3, forests + boosted, 2))
+    assert 3 + 4 * 3 <= jobs <= 3 + 4 * 3 + 8
