@@ -16,6 +16,7 @@ from wearwatch.models.histograms import bin_rows, merged
 from wearwatch.models.tree_folds import fold_scores
 from wearwatch.models.tree_runs import BoostingRun, ForestRun
 from wearwatch.models.trees import Cut
+from wearwatch.operators.scaling import fit_scaler
 from wearwatch.schema import FAILURE, FEATURES, PROBABILITY
 
 ROWS = 20_000
@@ -93,3 +94,12 @@ def test_validation_takes_one_job_per_forest_and_one_per_level_of_all_boosted_fo
     boosted = [BoostingRun(fold, 0.1, 3, 1.0, (4,)) for fold in range(3)]
     jobs = count_jobs(spark, lambda: fold_scores(sample.rows, F.col("id") % 3, forests + boosted, 2))
     assert 3 + 4 * 3 <= jobs <= 3 + 4 * 3 + 8
+
+
+def test_the_scaler_shrinks_only_columns_whose_squares_overflow(spark, monkeypatch):
+    rows = spark.createDataFrame([(1.0, 1e200, None), (5.0, -1e200, None)], "plain double, huge double, empty double")
+    asked, select = [], rows.selectExpr
+    monkeypatch.setattr(rows, "selectExpr", lambda *moments: asked.extend(moments) or select(*moments))
+    scaler = fit_scaler(rows, rows.columns)
+    assert scaler == {"plain": (3.0, 2.0), "huge": (0.0, pytest.approx(1e200)), "empty": (None, 1.0)}
+    assert [moments.rpartition(" AS ")[2] for moments in asked if "pow" in moments] == ["`huge`"]
