@@ -1,6 +1,7 @@
 """How models are fitted on many rows. The bounds are lowered, so that a few made-up rows count as many."""
 
 import uuid
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,16 +9,19 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.builders import column
+from tests.builders import column, frame, learnable, reading
+from wearwatch.errors import ModelUnavailableError
 from wearwatch.models import boosting, classifiers
 from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Ensemble
 from wearwatch.models.histograms import bin_rows, merged
+from wearwatch.models.trained import TrainedModel, current_parts
+from wearwatch.models.training_set import TrainingSet
 from wearwatch.models.tree_folds import fold_scores
 from wearwatch.models.tree_runs import BoostingRun, ForestRun
 from wearwatch.models.trees import Cut
 from wearwatch.operators.scaling import fit_scaler
-from wearwatch.schema import FAILURE, FEATURES, PROBABILITY
+from wearwatch.schema import FAILURE, FEATURES, PROBABILITY, WEAR
 
 ROWS = 20_000
 
@@ -103,3 +107,30 @@ def test_the_scaler_shrinks_only_columns_whose_squares_overflow(spark, monkeypat
     scaler = fit_scaler(rows, rows.columns)
     assert scaler == {"plain": (3.0, 2.0), "huge": (0.0, pytest.approx(1e200)), "empty": (None, 1.0)}
     assert [moments.rpartition(" AS ")[2] for moments in asked if "pow" in moments] == ["`huge`"]
+
+
+@pytest.fixture(scope="module")
+def data(spark):
+    return TrainingSet.build(frame(spark, "labelled_readings", learnable(900)))
+
+
+def saved_model(data, settings, monkeypatch, folder):
+    lower_bounds(monkeypatch, 400)
+    model = TrainedModel.of(data, "large", {FAILURE: data.fit(settings)})
+    assert isinstance(model.classifiers[FAILURE].model, Ensemble)
+    model.save(folder)
+    return model
+
+
+@pytest.mark.parametrize("settings", [Forest(trees=4), Boosting(rounds=3)])
+def test_a_saved_ensemble_scores_like_the_original_unless_incomplete(spark, data, monkeypatch, tmp_path, settings):
+    model = saved_model(data, settings, monkeypatch, str(tmp_path))
+    readings = frame(spark, "scoring_readings", [reading(1, **{WEAR: "240"}), reading(2), reading(3, tipo=None)])
+    loaded = TrainedModel.load(spark, str(tmp_path))
+    worn, fresh, unknown = risks = column(loaded.score(readings), PROBABILITY)
+    assert risks == column(model.score(readings), PROBABILITY) and worn > 0.5 > fresh and unknown is None
+    assert loaded.describe() == model.describe()
+    assert loaded.score(readings.where("id > 3")).collect() == []
+    Path(current_parts(spark, str(tmp_path)), f"classifiers/{FAILURE}/data/_SUCCESS").unlink()
+    with pytest.raises(ModelUnavailableError, match="classifier is missing"):
+        TrainedModel.load(spark, str(tmp_path))
