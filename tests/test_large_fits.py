@@ -14,6 +14,7 @@ from wearwatch.errors import ModelUnavailableError
 from wearwatch.models import boosting, classifiers
 from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Ensemble
+from wearwatch.models.explanations import Explainer
 from wearwatch.models.histograms import bin_rows, merged
 from wearwatch.models.trained import TrainedModel, current_parts
 from wearwatch.models.training_set import TrainingSet
@@ -109,6 +110,18 @@ def test_the_scaler_shrinks_only_columns_whose_squares_overflow(spark, monkeypat
     assert [moments.rpartition(" AS ")[2] for moments in asked if "pow" in moments] == ["`huge`"]
 
 
+def test_boosting_over_blocks_is_explained_like_that_of_mllib(spark, sample, monkeypatch, tmp_path):
+    settings = Boosting(rounds=3)
+    (model := settings.fit(sample).model).save(f"{tmp_path}/model")
+    expected = Explainer.load(spark, f"{tmp_path}/model", model.treeWeights)
+    lower_bounds(monkeypatch, ROWS // 3)
+    explainer = Explainer.of(settings.fit(sample).model)
+    vectors = pa.array(column(sample.rows.where("id < 50"), "values"))
+    found, wanted = (each.contributions(vectors).flatten().to_numpy() for each in (explainer, expected))
+    assert found == pytest.approx(wanted, abs=1e-6)
+    assert explainer.base_value == pytest.approx(expected.base_value, abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def data(spark):
     return TrainingSet.build(frame(spark, "labelled_readings", learnable(900)))

@@ -95,6 +95,11 @@ class Explainer:
         weighted = zip(trees, tree_weights)
         self._leaves = [leaf for nodes, weight in weighted for leaf in _leaves(nodes, 2 * weight, nodes[0], {})]
 
+    @classmethod
+    def of(cls, model: Ensemble) -> "Explainer":
+        """Take the nodes of a model that was boosted over blocks."""
+        return cls([_nodes(tree) for tree in model.trees], model.weights)
+
     @classmethod
     def load(cls, spark: SparkSession, saved_classifier: str, tree_weights: list[float]) -> "Explainer":
         """Read the node table of a model that MLlib saved."""
@@ -137,7 +142,7 @@ def explain(prepared: DataFrame, model: TrainedModel, parts: str) -> DataFrame:
     contributions, base_value = F.lit(None).cast("array<double>"), None
     if not isinstance(classifier.model, float):
         if isinstance(classifier.model, Ensemble):
-            explainer = Explainer([_nodes(tree) for tree in classifier.model.trees], classifier.model.weights)
+            explainer = Explainer.of(classifier.model)
         else:
             saved = f"{parts}/classifiers/{FAILURE}"
             explainer = Explainer.load(prepared.sparkSession, saved, classifier.model.treeWeights)
