@@ -9,8 +9,9 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.builders import column, frame, learnable, reading
+from tests.builders import add_file, column, frame, learnable, reading
 from wearwatch.errors import ModelUnavailableError
+from wearwatch.jobs import advising
 from wearwatch.models import boosting, classifiers
 from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Ensemble
@@ -23,6 +24,8 @@ from wearwatch.models.tree_runs import BoostingRun, ForestRun
 from wearwatch.models.trees import Cut
 from wearwatch.operators.scaling import fit_scaler
 from wearwatch.schema import FAILURE, FEATURES, PROBABILITY, WEAR
+from wearwatch.sources.tables import stream_table
+from wearwatch.streaming import scoring
 
 ROWS = 20_000
 
@@ -110,6 +113,25 @@ def test_the_scaler_shrinks_only_columns_whose_squares_overflow(spark, monkeypat
     assert [moments.rpartition(" AS ")[2] for moments in asked if "pow" in moments] == ["`huge`"]
 
 
+def test_a_forest_spread_over_tasks_keeps_its_limits_under_any_layout(sample, monkeypatch):
+    settings = Forest(trees=12, max_depth=7, min_leaf=4, min_split=40)
+    lower_bounds(monkeypatch, ROWS // 3)
+    trees = settings.fit(sample).model.trees
+    assert len({tree.rows.tobytes() for tree in trees}) == 12
+    assert all(tree.rows.min() >= 4 and tree.rows[tree.is_split].min() >= 40 for tree in trees)
+
+    def way(tree, row, node=0):
+        child = tree.left[node] + (row[tree.feature[node]] > tree.limit[node])
+        return [node] if tree.left[node] == node else [node, *way(tree, row, child)]
+
+    values = np.array(column(sample.rows.where("id < 300"), "values"))
+    ways = [[way(tree, row) for row in values] for tree in trees]
+    assert max(len(nodes) for own in ways for nodes in own) == 1 + 7
+    assert [tree.leaves_of(values).tolist() for tree in trees] == [[nodes[-1] for nodes in own] for own in ways]
+    lower_bounds(monkeypatch, ROWS // 2)
+    assert as_lists(settings.fit(sample._replace(rows=sample.rows.repartition(5))).model.trees) == as_lists(trees)
+
+
 def test_boosting_over_blocks_is_explained_like_that_of_mllib(spark, sample, monkeypatch, tmp_path):
     settings = Boosting(rounds=3)
     (model := settings.fit(sample).model).save(f"{tmp_path}/model")
@@ -147,3 +169,17 @@ def test_a_saved_ensemble_scores_like_the_original_unless_incomplete(spark, data
     Path(current_parts(spark, str(tmp_path)), f"classifiers/{FAILURE}/data/_SUCCESS").unlink()
     with pytest.raises(ModelUnavailableError, match="classifier is missing"):
         TrainedModel.load(spark, str(tmp_path))
+
+
+def test_a_saved_ensemble_scores_alike_in_a_batch_a_stream_and_an_explanation(spark, data, monkeypatch, tmp_path):
+    model = saved_model(data, Boosting(rounds=3), monkeypatch, model_dir := f"{tmp_path}/model")
+    rows = [reading(1, **{WEAR: "240"}), reading(2)]
+    readings = frame(spark, "scoring_readings", rows)
+    in_batch = column(model.score(readings), PROBABILITY)
+    add_file(tmp_path, "scoring_readings", rows)
+    stream = stream_table(spark, str(tmp_path), "scoring_readings")
+    scoring.score_readings_with_reload(stream, model_dir, f"{tmp_path}/live", None).awaitTermination()
+    assert column(scoring.read_scores(spark, f"{tmp_path}/live").accepted, PROBABILITY) == in_batch
+    explained = advising.explain_readings(spark, readings, model_dir, f"{tmp_path}/why")
+    summed = explained.groupBy("id").agg(F.expr("1 / (1 + exp(-sum(contribution) - max(base_value))) AS risk"))
+    assert column(summed, "risk") == pytest.approx(in_batch)
