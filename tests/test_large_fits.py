@@ -14,9 +14,9 @@ from wearwatch.errors import ModelUnavailableError
 from wearwatch.jobs import advising
 from wearwatch.models import boosting, classifiers
 from wearwatch.models.classifiers import Boosting, Forest, Sample
-from wearwatch.models.ensembles import Ensemble
+from wearwatch.models.ensembles import Ensemble, Tree
 from wearwatch.models.explanations import Explainer
-from wearwatch.models.histograms import bin_rows, merged
+from wearwatch.models.histograms import TREE_BINS, Block, bin_rows, merged
 from wearwatch.models.trained import TrainedModel, current_parts
 from wearwatch.models.training_set import TrainingSet
 from wearwatch.models.tree_folds import fold_scores
@@ -183,3 +183,22 @@ def test_a_saved_ensemble_scores_alike_in_a_batch_a_stream_and_an_explanation(sp
     explained = advising.explain_readings(spark, readings, model_dir, f"{tmp_path}/why")
     summed = explained.groupBy("id").agg(F.expr("1 / (1 + exp(-sum(contribution) - max(base_value))) AS risk"))
     assert column(summed, "risk") == pytest.approx(in_batch)
+
+
+def test_a_boosted_run_caches_only_the_rows_it_learns_from_in_records_of_its_own(sample):
+    runs = [BoostingRun(fold, rate, 2, 0.9, (2,)) for rate in (0.05, 0.1, 0.15) for fold in range(4)]
+    records = boosting._first_states(bin_rows(sample.rows, ROWS, FAILURE, F.col("id") % 4, 2), runs).collect()
+    margins = [sum(len(held) for number, held in records if number == run) for run in range(len(runs))]
+    assert margins == [ROWS * 3 // 4] * len(runs)
+
+
+@pytest.mark.parametrize("features", [1, 5, 12])
+def test_histograms_by_pairs_of_features_are_exact_at_the_largest_gradients(features):
+    random, size = np.random.default_rng(3), boosting._ROWS_PER_SUM + 1000
+    bins = random.integers(0, TREE_BINS, (features, size), np.uint8)
+    bins[0] = 7
+    for sign in (1, -1):
+        block, margins = Block(bins=bins, failed=np.full(size, sign > 0)), np.full(size, -50.0 * sign)
+        counts, sums = boosting._histograms(BoostingRun(0, 0.1, 1, 1.0, (2,)), 1, block, margins, Tree.root(), [0])
+        assert np.array_equal(counts[:, 0], [np.bincount(own, minlength=TREE_BINS) for own in bins])
+        assert np.array_equal(sums, 4 * sign * counts)
