@@ -23,7 +23,7 @@ from wearwatch.models.tree_folds import fold_scores
 from wearwatch.models.tree_runs import BoostingRun, ForestRun
 from wearwatch.models.trees import Cut
 from wearwatch.operators.scaling import fit_scaler
-from wearwatch.schema import FAILURE, FEATURES, PROBABILITY, WEAR
+from wearwatch.schema import FAILURE, FEATURES, MODES, PROBABILITY, WEAR
 from wearwatch.sources.tables import stream_table
 from wearwatch.streaming import scoring
 
@@ -198,7 +198,21 @@ def test_histograms_by_pairs_of_features_are_exact_at_the_largest_gradients(feat
     bins = random.integers(0, TREE_BINS, (features, size), np.uint8)
     bins[0] = 7
     for sign in (1, -1):
-        block, margins = Block(bins=bins, failed=np.full(size, sign > 0)), np.full(size, -50.0 * sign)
+        block, margins = Block(bins=bins, failed=np.full((1, size), sign > 0)), np.full(size, -50.0 * sign)
         counts, sums = boosting._histograms(BoostingRun(0, 0.1, 1, 1.0, (2,)), 1, block, margins, Tree.root(), [0])
         assert np.array_equal(counts[:, 0], [np.bincount(own, minlength=TREE_BINS) for own in bins])
         assert np.array_equal(sums, 4 * sign * counts)
+
+
+def test_boosted_labels_share_their_passes_and_equal_separate_fits(spark, sample, monkeypatch):
+    lower_bounds(monkeypatch, ROWS // 2)
+    labels = dict(zip(MODES, (F.col(FAILURE), F.expr("int(values[3] + id % 3 > 5)"), F.lit(0))))
+    rows = sample.rows.withColumns({**labels, "split": F.lit("train")})
+    counts = {"rows": ROWS, **rows.agg(*[F.sum(label).alias(label) for label in labels]).first().asDict()}
+    data, fitted = TrainingSet(None, None, rows, rows, {"train": counts}), {}
+    families = {"shallow": Boosting(rounds=2, max_depth=1), "deep": Boosting(rounds=2, learning_rate=0.3)}
+    assert count_jobs(spark, lambda: fitted.update(data.fit_each(families, list(labels)))) <= 2 * 3 + 4
+    for name, settings in families.items():
+        assert fitted[name][MODES[2]].model == 0.0
+        for label in MODES[:2]:
+            assert as_lists(fitted[name][label].model.trees) == as_lists(data.fit(settings, label).model.trees)
