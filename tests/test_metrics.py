@@ -116,3 +116,14 @@ def test_both_savings_formulas(spark):
     assert unalerted.roi_percent == 0
     assert costs.with_expected_savings(totals).first()[4:] == (3_815_000, 700)
     assert costs.with_expected_savings(totals, costs.Costs(100, 60, 0.5)).first().savings == -1090
+
+
+def test_the_area_by_bands_equals_the_ranked_one_and_stores_nothing(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = [(name, n % 2, shape(draw, n % 2)) for name, shape in SCORE_SHAPES.items() for n in range(400)]
+    odd = [(1, None), (0, float("nan")), (1, float("inf")), (None, 0.5), (2, 0.5), (1, -3.0), (0, -1.0), (0, 1e300)]
+    rows += [("smooth", *cells) for cells in odd] + [("one class", 1, 0.5), (None, 1, 1.0), (None, 0, 0.0)]
+    scores = spark.createDataFrame(rows, "name string, falha_maquina int, probabilidade_falha double")
+    expected = set(evaluation.roc_auc(scores, ["name"]).collect())
+    monkeypatch.setattr(type(scores), "checkpoint", None)
+    assert set(evaluation.probability_auc(scores, ["name"]).collect()) == expected
