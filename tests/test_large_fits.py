@@ -17,6 +17,7 @@ from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Ensemble, Tree
 from wearwatch.models.explanations import Explainer
 from wearwatch.models.histograms import TREE_BINS, Block, bin_rows, merged
+from wearwatch.models.selection import areas_by_model
 from wearwatch.models.trained import TrainedModel, current_parts
 from wearwatch.models.training_set import TrainingSet
 from wearwatch.models.tree_folds import fold_scores
@@ -216,3 +217,10 @@ def test_boosted_labels_share_their_passes_and_equal_separate_fits(spark, sample
         assert fitted[name][MODES[2]].model == 0.0
         for label in MODES[:2]:
             assert as_lists(fitted[name][label].model.trees) == as_lists(data.fit(settings, label).model.trees)
+
+
+def test_holdout_scores_are_graded_without_storing_them_again(spark, monkeypatch):
+    rows = [("sharp", 1, 0.9), ("sharp", 0, 0.1), ("tied", 1, 0.2), ("tied", 0, 0.2), ("tied", 0, 0.1), ("one", 0, 0.3)]
+    scores = spark.createDataFrame(rows, ["model_name", FAILURE, PROBABILITY])
+    monkeypatch.setattr(type(scores), "checkpoint", None)
+    assert areas_by_model(scores) == {"sharp": 1.0, "tied": 0.75, "one": None}
