@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.builders import add_file, column, frame, learnable, reading
 from wearwatch.errors import ModelUnavailableError
 from wearwatch.jobs import advising
-from wearwatch.models import boosting, classifiers
+from wearwatch.models import boosting, classifiers, forests
 from wearwatch.models.classifiers import Boosting, Forest, Sample
-from wearwatch.models.ensembles import Ensemble, Tree
+from wearwatch.models.ensembles import Descent, Ensemble, Tree
 from wearwatch.models.explanations import Explainer
 from wearwatch.models.histograms import TREE_BINS, Block, bin_rows, merged
 from wearwatch.models.selection import areas_by_model
@@ -224,3 +224,28 @@ def test_holdout_scores_are_graded_without_storing_them_again(spark, monkeypatch
     scores = spark.createDataFrame(rows, ["model_name", FAILURE, PROBABILITY])
     monkeypatch.setattr(type(scores), "checkpoint", None)
     assert areas_by_model(scores) == {"sharp": 1.0, "tied": 0.75, "one": None}
+
+
+@pytest.fixture(scope="module")
+def deep_trees():
+    """Trees grown on noise, with far more splits than can be busy ones, and a tree without any."""
+    random, size = np.random.default_rng(4), 3000
+    bins, draws = random.integers(0, TREE_BINS, (5, size), np.uint8), random.integers(0, 2**64, size, np.uint64)
+    block = Block(bins=bins, failed=random.random((1, size)) < 0.3, draws=draws)
+    trees = forests._grow_grove(ForestRun(0, 1, 1.0, (Cut(2, 30, 2),)), block, range(2))
+    assert all(tree.is_split.sum() > 255 for tree in trees)
+    return [*trees, forests.pruned(trees[0], Cut(1, 9, 10)), Tree.root()]
+
+
+def walk(tree, row):
+    node = 0
+    while tree.left[node] != node:
+        node = tree.left[node] + (row[tree.feature[node]] > tree.limit[node])
+    return node
+
+
+@pytest.mark.parametrize("size", [0, 1, 500])
+def test_deciding_busy_splits_by_column_ends_in_the_leaf_of_a_plain_walk(deep_trees, size):
+    bins = np.random.default_rng(6).integers(0, TREE_BINS, (5, size), np.uint8)
+    for tree in deep_trees:
+        assert Descent(tree).leaves(bins).tolist() == [walk(tree, row) for row in bins.T]
