@@ -249,3 +249,13 @@ def test_deciding_busy_splits_by_column_ends_in_the_leaf_of_a_plain_walk(deep_tr
     bins = np.random.default_rng(6).integers(0, TREE_BINS, (5, size), np.uint8)
     for tree in deep_trees:
         assert Descent(tree).leaves(bins).tolist() == [walk(tree, row) for row in bins.T]
+
+
+def test_a_forest_scores_over_bins_as_over_values_even_right_at_its_limits(deep_trees):
+    edges = [np.arange(TREE_BINS - 1.0)] * 5
+    trees = [tree.on_values(edges) for tree in deep_trees]
+    assert as_lists(tree.on_bins(edges) for tree in trees) == as_lists(deep_trees)
+    values = np.random.default_rng(8).integers(-4, 2 * TREE_BINS + 4, (300, 5)) / 2
+    for own in (trees, trees[2:], trees[3:]):
+        expected = sum(tree.means[[walk(tree, row) for row in values]] for tree in own) / len(own)
+        assert Ensemble(own).probabilities(values).tolist() == expected.tolist()
