@@ -1,6 +1,7 @@
 """How models are fitted on many rows. The bounds are lowered, so that a few made-up rows count as many."""
 
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.builders import add_file, column, frame, learnable, reading
 from wearwatch.errors import ModelUnavailableError
 from wearwatch.jobs import advising
-from wearwatch.models import boosting, classifiers, forests
+from wearwatch.jobs.retraining import continued_split
+from wearwatch.models import boosting, classifiers, forests, training_set
 from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Descent, Ensemble, Tree
 from wearwatch.models.explanations import Explainer
@@ -23,6 +25,7 @@ from wearwatch.models.training_set import TrainingSet
 from wearwatch.models.tree_folds import fold_scores
 from wearwatch.models.tree_runs import BoostingRun, ForestRun
 from wearwatch.models.trees import Cut
+from wearwatch.operators import splits
 from wearwatch.operators.scaling import fit_scaler
 from wearwatch.schema import FAILURE, FEATURES, MODES, PROBABILITY, WEAR
 from wearwatch.sources.tables import stream_table
@@ -259,3 +262,42 @@ def test_a_forest_scores_over_bins_as_over_values_even_right_at_its_limits(deep_
     for own in (trees, trees[2:], trees[3:]):
         expected = sum(tree.means[[walk(tree, row) for row in values]] for tree in own) / len(own)
         assert Ensemble(own).probabilities(values).tolist() == expected.tolist()
+
+
+def split_rows(table):
+    return Counter(table.select("id", FAILURE, "split").collect())
+
+
+@pytest.mark.parametrize("ids", ["id", "id div 20", "if(id % 2 = 0, id, NULL)"])
+def test_a_holdout_found_by_counting_equals_the_ranked_split(spark, monkeypatch, ids):
+    monkeypatch.setattr(splits, "_BAND_BITS", 4)
+    rows = spark.range(1003).selectExpr(f"{ids} AS id", f"int(nullif(id % 11 % 3, 2)) AS {FAILURE}")
+    assert split_rows(splits.stratified_holdout(rows)) == split_rows(splits.stratified_split(rows))
+
+
+def test_a_continued_split_is_read_without_joining_or_ranking_again(spark):
+    rows = spark.range(200).selectExpr("id", f"int(id % 9 = 0) AS {FAILURE}")
+    earlier, new = (splits.stratified_split(rows.where(part)) for part in ("id < 120", "id >= 120"))
+    continued = continued_split(rows, earlier.select("id", "split"))
+    assert count_jobs(spark, continued.collect) == 1
+    assert split_rows(continued) == split_rows(earlier) + split_rows(new)
+
+
+@pytest.fixture(scope="module")
+def unshuffled(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training_set, "MLLIB_BOOSTING_ROWS", 400)
+        patch.setattr(training_set, "pinned", None)
+        return TrainingSet.without_folds(frame(spark, "labelled_readings", learnable(900)))
+
+
+def test_many_rows_without_folds_keep_their_split_and_scaler(data, unshuffled):
+    assert unshuffled.counts == data.counts and split_rows(unshuffled.rows) == split_rows(data.rows)
+    assert unshuffled.scaler == {name: pytest.approx(scale, abs=1e-9) for name, scale in data.scaler.items()}
+
+
+def test_an_unbounded_forest_does_not_depend_on_how_unshuffled_rows_lie(data, unshuffled, monkeypatch):
+    settings = Forest(trees=2, max_depth=2, max_fit_rows=None)
+    expected = data.fit(settings).importances()
+    monkeypatch.setattr(classifiers, "MOST_DRAWN_ROWS", 400)
+    assert unshuffled.fit(settings).importances() == pytest.approx(expected)

@@ -10,8 +10,10 @@ from wearwatch.models.classifiers import CANDIDATES
 from wearwatch.models.selection import areas_by_model
 from wearwatch.models.trained import TrainedModel
 from wearwatch.models.training_set import TrainingSet
-from wearwatch.operators.splits import HOLDOUT, SPLIT, stratified_split
-from wearwatch.schema import FAILURE, ID, LABELLED_LAYOUT, PROBABILITY, READING_COLUMNS, REASON
+from wearwatch.operators.cleaning import parse_sensors
+from wearwatch.operators.splits import HOLDOUT, SPLIT, stratified_holdout
+from wearwatch.runtime import stored_numbers
+from wearwatch.schema import FAILURE, ID, LABELLED_LAYOUT, PROBABILITY, REASON, SENSORS, TYPE
 from wearwatch.sources import files
 from wearwatch.sources.csv_files import Source
 from wearwatch.sources.tables import write_table
@@ -20,8 +22,8 @@ from wearwatch.sources.uploads import Uploads
 
 def continued_split(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """Keep each id in the ``split`` that it had in ``earlier``, and split the new ones by class."""
-    known = rows.join(earlier, ID)
-    return known.unionByName(stratified_split(rows.join(earlier, ID, "left_anti")).select(*known.columns))
+    joined = stored_numbers(rows.join(earlier, ID, "left"), "continued-split")
+    return joined.where(F.isnotnull(SPLIT)).unionByName(stratified_holdout(joined.where(F.isnull(SPLIT))))
 
 
 def retrain_and_promote(
@@ -39,10 +41,10 @@ def retrain_and_promote(
     """
     incumbent = TrainedModel.load(spark, model_dir)
     merged = merge_uploads(spark, labelled, uploads, output_dir).select(*LABELLED_LAYOUT.names)
-    data = TrainingSet.build(merged, lambda rows: continued_split(rows, incumbent.splits()))
+    data = TrainingSet.without_folds(merged, lambda rows: continued_split(rows, incumbent.splits()))
     challenger = TrainedModel.of(data, family, {FAILURE: data.fit(CANDIDATES[family])})
 
-    scored = data.table.select(ID, FAILURE, SPLIT).join(merged.select(*READING_COLUMNS), ID)
+    scored = data.table.select(ID, FAILURE, SPLIT).join(parse_sensors(merged.select(ID, TYPE, *SENSORS)), ID)
     rivals = {"incumbent_probability": incumbent, "challenger_probability": challenger}
     for name, model in rivals.items():
         scored = model.score(scored).withColumnRenamed(PROBABILITY, name).drop(REASON)
