@@ -1,5 +1,6 @@
 """How models are fitted on many rows. The bounds are lowered, so that a few made-up rows count as many."""
 
+import gc
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -301,3 +302,15 @@ def test_an_unbounded_forest_does_not_depend_on_how_unshuffled_rows_lie(data, un
     expected = data.fit(settings).importances()
     monkeypatch.setattr(classifiers, "MOST_DRAWN_ROWS", 400)
     assert unshuffled.fit(settings).importances() == pytest.approx(expected)
+
+
+def test_a_pass_leaves_imported_modules_out_of_later_garbage_collections():
+    try:
+        assert len(gc.get_objects()) > boosting._OBJECTS_TO_SWEEP
+        boosting._set_modules_aside()
+        made_later = [[]]
+        boosting._set_modules_aside()
+        swept = gc.get_objects()
+        assert len(swept) < boosting._OBJECTS_TO_SWEEP and any(found is made_later for found in swept)
+    finally:
+        gc.unfreeze()
