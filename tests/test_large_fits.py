@@ -314,3 +314,10 @@ def test_a_pass_leaves_imported_modules_out_of_later_garbage_collections():
         assert len(swept) < boosting._OBJECTS_TO_SWEEP and any(found is made_later for found in swept)
     finally:
         gc.unfreeze()
+
+
+def test_cached_blocks_hold_only_what_a_pass_reads():
+    block = Block(bins=np.zeros((2, 4)), failed=np.zeros((1, 4)), folds=np.arange(4), draws=np.arange(4))
+    for subsample, expected in ((1.0, {"bins", "failed"}), (0.8, {"bins", "failed", "draws"})):
+        (_, cached), (_, margins) = boosting._begun({0: BoostingRun(0, 0.1, 3, subsample, (2,))}, block)
+        assert set(vars(cached)) == expected and len(margins) == 3
