@@ -321,3 +321,12 @@ def test_cached_blocks_hold_only_what_a_pass_reads():
     for subsample, expected in ((1.0, {"bins", "failed"}), (0.8, {"bins", "failed", "draws"})):
         (_, cached), (_, margins) = boosting._begun({0: BoostingRun(0, 0.1, 3, subsample, (2,))}, block)
         assert set(vars(cached)) == expected and len(margins) == 3
+
+
+def test_a_logistic_and_a_boosted_model_are_the_same_without_folds(data, unshuffled, monkeypatch):
+    lower_bounds(monkeypatch, 400)
+    families = {"logistic": classifiers.Logistic(max_iterations=5), "boosted": Boosting(rounds=2)}
+    expected, fitted = (own.fit_each(families, [FAILURE]) for own in (data, unshuffled))
+    for name in families:
+        found = probabilities(fitted[name][FAILURE], unshuffled)
+        assert found == pytest.approx(probabilities(expected[name][FAILURE], data), abs=1e-9)
