@@ -330,3 +330,14 @@ def test_a_logistic_and_a_boosted_model_are_the_same_without_folds(data, unshuff
     for name in families:
         found = probabilities(fitted[name][FAILURE], unshuffled)
         assert found == pytest.approx(probabilities(expected[name][FAILURE], data), abs=1e-9)
+
+
+def test_what_if_answers_of_a_saved_ensemble_build_no_vectors(spark, data, monkeypatch, tmp_path, capsys):
+    saved_model(data, Boosting(rounds=3), monkeypatch, str(tmp_path))
+    readings = frame(spark, "scoring_readings", [reading(1, **{WEAR: "240"}), reading(2)])
+    answers = advising.estimate_what_if(spark, readings, str(tmp_path))
+    answers.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "UDF(" not in plan
+    worn, fresh = column(answers, PROBABILITY)
+    assert worn > 0.5 > fresh
