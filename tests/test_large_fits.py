@@ -341,3 +341,12 @@ def test_what_if_answers_of_a_saved_ensemble_build_no_vectors(spark, data, monke
     assert "ArrowEvalPython" in plan and "UDF(" not in plan
     worn, fresh = column(answers, PROBABILITY)
     assert worn > 0.5 > fresh
+
+
+def test_boosted_trees_score_over_bins_as_a_plain_walk_does(deep_trees, monkeypatch):
+    monkeypatch.setattr(Tree, "rows_in", None)
+    shallow = forests.pruned(deep_trees[0], Cut(1, 5, 2))
+    trees = [tree.on_values([np.arange(TREE_BINS - 1.0)] * 5) for tree in (shallow, *deep_trees)]
+    model, values = Ensemble(trees, 0.1), np.random.default_rng(9).integers(-4, 2 * TREE_BINS + 4, (300, 5)) / 2
+    steps = [tree.means[[walk(tree, row) for row in values]] * weight for tree, weight in zip(trees, model.weights)]
+    assert model.probabilities(values).tolist() == (1 / (1 + np.exp(-2 * sum(steps)))).tolist()
