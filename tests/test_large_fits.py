@@ -350,3 +350,13 @@ def test_boosted_trees_score_over_bins_as_a_plain_walk_does(deep_trees, monkeypa
     model, values = Ensemble(trees, 0.1), np.random.default_rng(9).integers(-4, 2 * TREE_BINS + 4, (300, 5)) / 2
     steps = [tree.means[[walk(tree, row) for row in values]] * weight for tree, weight in zip(trees, model.weights)]
     assert model.probabilities(values).tolist() == (1 / (1 + np.exp(-2 * sum(steps)))).tolist()
+
+
+def test_shallow_boosting_caches_its_rows_every_few_trees_and_grows_the_same_ones(sample, monkeypatch):
+    binned, cached = bin_rows(sample.rows, ROWS, FAILURE, F.col("id") % 3, 2), []
+    persist = type(binned.blocks).persist
+    monkeypatch.setattr(type(binned.blocks), "persist", lambda *given: cached.append(given) or persist(*given))
+    runs = [BoostingRun(0, 0.2, 2, 0.8, (12,)), BoostingRun(0, 0.1, 3, 1.0, (7,))]
+    in_step, whole = boosting.boost_in_step(binned, runs), merged(binned.blocks.values().collect())
+    assert len(cached) == 3
+    assert list(map(as_lists, in_step)) == [as_lists(boosting.boost_block(run, whole)) for run in runs]
