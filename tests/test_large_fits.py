@@ -1,6 +1,7 @@
 """How models are fitted on many rows. The bounds are lowered, so that a few made-up rows count as many."""
 
 import gc
+import re
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -20,6 +21,7 @@ from wearwatch.models.classifiers import Boosting, Forest, Sample
 from wearwatch.models.ensembles import Descent, Ensemble, Tree
 from wearwatch.models.explanations import Explainer
 from wearwatch.models.histograms import TREE_BINS, Block, bin_rows, merged
+from wearwatch.models.linear import Linear
 from wearwatch.models.selection import areas_by_model
 from wearwatch.models.trained import TrainedModel, current_parts
 from wearwatch.models.training_set import TrainingSet
@@ -29,7 +31,7 @@ from wearwatch.models.trees import Cut
 from wearwatch.operators import splits
 from wearwatch.operators.scaling import fit_scaler
 from wearwatch.schema import FAILURE, FEATURES, MODES, PROBABILITY, WEAR
-from wearwatch.sources.tables import stream_table
+from wearwatch.sources.tables import load_table, stream_table
 from wearwatch.streaming import scoring
 
 ROWS = 20_000
@@ -360,3 +362,45 @@ def test_shallow_boosting_caches_its_rows_every_few_trees_and_grows_the_same_one
     in_step, whole = boosting.boost_in_step(binned, runs), merged(binned.blocks.values().collect())
     assert len(cached) == 3
     assert list(map(as_lists, in_step)) == [as_lists(boosting.boost_block(run, whole)) for run in runs]
+
+
+def test_shallow_boosting_hands_its_rows_over_in_small_records_and_grows_the_same_trees(sample, monkeypatch):
+    monkeypatch.setattr(boosting, "_SHALLOW_ROWS_PER_RECORD", 3000)
+    binned, run = bin_rows(sample.rows, ROWS, FAILURE, F.col("id") % 4, 2), BoostingRun(0, 0.2, 3, 0.8, (6,))
+    sizes = [len(held) for number, held in boosting._first_states(binned, [run]).collect() if number == 0]
+    assert max(sizes) <= 3000 and sum(sizes) == ROWS * 3 // 4
+    (trees,) = boosting.boost_in_step(binned, [run])
+    assert as_lists(trees) == as_lists(boosting.boost_block(run, merged(binned.blocks.values().collect())))
+
+
+@pytest.mark.parametrize("failed", [FAILURE, "int(values[0] + values[1] = 10)"])
+def test_a_large_logistic_fit_gives_the_model_of_mllib_in_few_passes(spark, sample, monkeypatch, failed):
+    correlated = F.expr("concat(slice(values, 1, 10), array(values[0] - values[1], 0D))")
+    rows = sample.rows.withColumns({FAILURE: F.expr(failed), "features": array_to_vector(correlated)})
+    positives = rows.where(F.col(FAILURE) == 1).count()
+    sample, settings = Sample(rows, FAILURE, positives, ROWS - positives), classifiers.Logistic(tolerance=1e-11)
+    expected, fitted = settings.fit(sample), []
+    monkeypatch.setattr(classifiers, "MLLIB_LOGISTIC_ROWS", ROWS // 2)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert count_jobs(spark, lambda: fitted.append(settings.fit(sample))) <= 15
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert probabilities(fitted[0], sample) == pytest.approx(probabilities(expected, sample), abs=1e-6)
+    assert list(fitted[0].model.coefficients) == pytest.approx(list(expected.model.coefficients), abs=1e-4)
+
+
+def test_a_saved_large_logistic_model_scores_like_the_original(spark, data, monkeypatch, tmp_path):
+    monkeypatch.setattr(classifiers, "MLLIB_LOGISTIC_ROWS", 400)
+    (model := TrainedModel.of(data, "large", {FAILURE: data.fit(classifiers.Logistic())})).save(str(tmp_path))
+    loaded = TrainedModel.load(spark, str(tmp_path))
+    assert isinstance(loaded.classifiers[FAILURE].model, Linear) and loaded.describe() == model.describe()
+    readings = frame(spark, "scoring_readings", [reading(1, **{WEAR: "240"}), reading(2), reading(3, tipo=None)])
+    worn, fresh, unknown = risks = column(loaded.score(readings), PROBABILITY)
+    assert risks == column(model.score(readings), PROBABILITY) and worn > fresh and unknown is None
+
+
+def test_scoring_screened_readings_needs_no_method_too_long_to_compile(spark, data, setting, tmp_path, capsys):
+    model = TrainedModel.of(data, "small", {FAILURE: data.fit(classifiers.Logistic(max_iterations=2))})
+    add_file(tmp_path, "scoring_readings", [reading(1)])
+    setting("spark.sql.adaptive.enabled", "false")
+    scoring._answered_readings(load_table(spark, str(tmp_path), "scoring_readings"), model).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
