@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,17 @@ def test_a_reading_scores_alike_in_a_batch_a_call_and_a_stream(spark, model, mod
     assert column(spark.read.parquet(f"{tmp_path}/quarantine"), "body", "request_id") == [c["body"] for c in refused]
 
 
+def test_answered_calls_are_kept_small_and_read_without_their_responses(spark, model_dir, tmp_path, capsys):
+    batches = [batch_call(number, [item(**{WEAR: wear}) for wear in range(250)]) for number in range(20)]
+    answers = serving.serve_calls_with_model(frame(spark, "api_requests", batches), model_dir, str(tmp_path))
+    kept = sum(Path(path.removeprefix("file:")).stat().st_size for path in answers.inputFiles())
+    assert 0 < kept < sum(path.stat().st_size for path in tmp_path.glob("responses/part-*")) / 4
+    written = column(spark.read.text(f"{tmp_path}/responses"), "value", "value")
+    assert len(written) == len(batches) and written == column(answers, "response", "response")
+    answers.select("status").explain()
+    assert "ReadSchema: struct<status:string>" in capsys.readouterr().out
+
+
 def test_what_if_keeps_to_the_form_and_uses_the_training_codes(spark, model_dir):
     outside = [{"tipo": "H"}, {HUMIDITY: "79.9"}, {TORQUE: None}, {WEAR: "301"}]
     rows = [reading(1, **{WEAR: "155"}), reading(2, tipo="M", **{WEAR: "300"}), *[reading(3, **c) for c in outside]]

@@ -14,7 +14,7 @@ from wearwatch.functions.records import record
 from wearwatch.models.releases import VERSION, current_release, release_probability
 from wearwatch.models.trained import TrainedModel
 from wearwatch.operators.validation import SERVICE_RULES, Rules
-from wearwatch.runtime import checkpointed, together
+from wearwatch.runtime import stored, together
 from wearwatch.schema import ADVICE, PREDICTED, PROBABILITY, REASON, RISK_LEVEL, SERVED_CLASS
 from wearwatch.sources import calls
 from wearwatch.sources.calls import REQUEST_ID
@@ -103,7 +103,8 @@ def _response(model: str) -> Column:
 def _respond(scored: DataFrame, model: str, output_dir: str, prefix: str) -> DataFrame:
     """Summarize and answer scored calls. Write one JSON line per response, and the rejected calls with their reason."""
     summarized = _with_summary(scored).withColumns({"timestamp": _timestamp(), "body": _body_if_refused()})
-    answered = checkpointed(summarized.withColumn("response", _response(model)))
+    # Responses are most of the bytes. In a column of their own they compress well, and other readers skip them.
+    answered = stored(summarized.withColumn("response", _response(model)), "answered")
     responses = answered.select("response").dropna()
     quarantine = answered.where("status = 'rejected'").select(REQUEST_ID, "received_at", "endpoint", "body", REASON)
     together(
